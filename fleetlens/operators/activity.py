@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 from fleetlens.functions.columns import idiv, minutes_between, round_to_minute, top_n
 from fleetlens.schemas import K
 from fleetlens.sources.tables import read_table
+from fleetlens.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 SESSION = (*K, "session_id")
 REQUEST = (*K, "session_id", "request_id")
