@@ -15,7 +15,7 @@ def duckdb_result(sql: str, root: str) -> pd.DataFrame:
     for path in glob.glob(os.path.join(root, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con.execute(sql).to_arrow_table().to_pandas()
 
 
 def _num(d: decimal.Decimal) -> str:
@@ -24,7 +24,7 @@ def _num(d: decimal.Decimal) -> str:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         if v != v:

@@ -1,0 +1,48 @@
+"""Each query with a reference SQL file beside its code must give the same rows in DuckDB."""
+
+import glob
+import os
+
+import pytest
+
+import fleetlens
+from fleetlens.operators import activity, backups, storage, waits
+from tests.oracle import assert_same
+
+QUERIES = {
+    "wait_pareto": waits.wait_pareto_from,
+    "signal_wait_share": waits.signal_wait_share_from,
+    "file_io_deltas": storage.file_io_deltas_from,
+    "drive_io_history": storage.drive_io_history_from,
+    "file_growth_daily": storage.file_growth_daily_from,
+    "server_uptime": activity.server_uptime_from,
+    "server_catalog": activity.server_catalog_from,
+    "replica_peers": activity.replica_peers_from,
+    "activity_counts": activity.activity_counts_from,
+    "client_programs": activity.client_programs_from,
+    "top_blockers": activity.top_blockers_from,
+    "completion_forecast": activity.completion_forecast_from,
+    "sql_text_catalog": activity.sql_text_catalog_from,
+    "wait_resource_pages": activity.wait_resource_pages_from,
+    "last_full_backup": backups.last_full_backup_from,
+    "nth_full_backup": backups.nth_full_backup_from,
+    "log_chain_breaks": backups.log_chain_breaks_from,
+    "backup_history": backups.backup_history_from,
+    "log_restore_chain": backups.log_restore_chain_from,
+}
+
+SQL_FILES = {os.path.basename(p)[:-4]: p for p in glob.glob(
+    os.path.join(os.path.dirname(fleetlens.__file__), "**", "*.sql"), recursive=True)}
+
+
+def test_every_sql_file_has_a_query():
+    assert set(SQL_FILES) <= set(QUERIES)
+
+
+@pytest.mark.parametrize("name", sorted(SQL_FILES))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_query_matches_reference_sql(spark, data_dir, name, scale):
+    root = os.path.join(data_dir, scale)
+    with open(SQL_FILES[name]) as fh:
+        sql = fh.read()
+    assert_same(QUERIES[name](spark, root), sql, root)
