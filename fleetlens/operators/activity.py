@@ -455,3 +455,82 @@ def blocking_report_from(spark: SparkSession, root: str) -> DataFrame:
 
 def long_transactions_from(spark: SparkSession, root: str) -> DataFrame:
     return long_transactions(*_t(spark, root, "requests", "servers"))
+
+
+# Labels of the transaction isolation level codes.
+ISOLATION_LEVELS = {0: "Unspecified", 1: "ReadUncommitted", 2: "ReadCommitted",
+                    3: "RepeatableRead", 4: "Serializable", 5: "Snapshot"}
+
+
+def isolation_label(col: str) -> F.Column:
+    out = F.lit(None).cast("string")
+    for code, name in ISOLATION_LEVELS.items():
+        out = F.when(F.col(col) == code, name).otherwise(out)
+    return out
+
+
+def running_requests(requests: DataFrame, sessions: DataFrame, sql_texts: DataFrame,
+                     servers: DataFrame, memory_grants: DataFrame | None = None,
+                     tempdb: DataFrame | None = None) -> DataFrame:
+    """User requests other than the collector's own: statement, CPU, I/O, wait, page class,
+    isolation, and memory grant and tempdb use when those exports are given.
+
+    Sorted by elapsed time, then logical reads, both descending.
+    """
+    collector = servers.select(*K, "collector_session_id").dropDuplicates(list(K))
+    req = requests.join(collector, list(K), "left").where(
+        (F.col("session_id") > 50)
+        & (F.col("session_id") != F.coalesce("collector_session_id", F.lit(-1))))
+    stmts = request_statements(req, sql_texts).select(*REQUEST, "statement")
+    pages = wait_resource_pages(req).select(*REQUEST, "page_kind")
+    ses = sessions.select(*SESSION, "login_name", "host_name", "program_name",
+                          F.col("transaction_isolation_level").alias("_s_iso"))
+    out = req.join(ses, list(SESSION), "left").join(stmts, list(REQUEST), "left") \
+        .join(pages, list(REQUEST), "left")
+    iso = F.when(F.col("transaction_isolation_level") > 0, F.col("transaction_isolation_level")) \
+        .otherwise(F.col("_s_iso"))
+    out = out.withColumn("_iso", iso)
+    cols = [*REQUEST, "login_name", "host_name", "program_name", "status", "command",
+            "database_id", "statement",
+            (F.col("cpu_time") / 1000.0).alias("cpu_s"),
+            (F.col("total_elapsed_time") / 1000.0).alias("elapsed_s"),
+            "logical_reads", "reads", "writes",
+            ((F.col("reads") + F.col("writes")) * 8 / 1024.0).alias("io_mb"),
+            "wait_type", "wait_time", "wait_resource", "page_kind", "blocking_session_id",
+            isolation_label("_iso").alias("isolation_level")]
+    if memory_grants is not None:
+        g = memory_grants.select(*REQUEST, "requested_memory_kb", "granted_memory_kb",
+                                 "request_time", "grant_time", "wait_time_ms")
+        out = out.join(g, list(REQUEST), "left")
+        cols += ["requested_memory_kb", "granted_memory_kb",
+                 F.coalesce("wait_time_ms", F.expr(
+                     "timestampdiff(MILLISECOND, request_time, grant_time)")).alias("grant_wait_ms")]
+    if tempdb is not None:
+        out = out.join(tempdb, list(SESSION), "left")
+        cols += ["user_objects_mb", "internal_objects_mb"]
+    return out.select(*cols).orderBy(F.col("elapsed_s").desc(), F.col("logical_reads").desc())
+
+
+def tempdb_usage(session_space: DataFrame, task_space: DataFrame) -> DataFrame:
+    """Per session, tempdb MB held by user and internal objects (session plus task allocations).
+
+    NULL when the session has no task rows: task usage is aggregated per
+    session before the join, as (alloc − dealloc) × 8 div 1024.
+    """
+    cols = ["user_objects_alloc_page_count", "user_objects_dealloc_page_count",
+            "internal_objects_alloc_page_count", "internal_objects_dealloc_page_count"]
+    tasks = task_space.groupBy(*SESSION).agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    out = session_space.join(tasks, list(SESSION), "left")
+
+    def mb(kind):
+        held = (F.col(f"{kind}_objects_alloc_page_count") + F.col(f"_t_{kind}_objects_alloc_page_count")
+                - F.col(f"{kind}_objects_dealloc_page_count")
+                - F.col(f"_t_{kind}_objects_dealloc_page_count"))
+        return idiv(held * 8, F.lit(1024)).cast("long")
+
+    return out.select(*SESSION, mb("user").alias("user_objects_mb"),
+                      mb("internal").alias("internal_objects_mb"))
+
+
+def running_requests_from(spark: SparkSession, root: str) -> DataFrame:
+    return running_requests(*_t(spark, root, "requests", "sessions", "sql_texts", "servers"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import quote_name
+from fleetlens.functions.columns import hex0x, quote_name
 from fleetlens.operators.security import login_drift, normalized
 from fleetlens.sources.tables import read_table, stable_name, work_dir
 
@@ -128,3 +128,75 @@ def login_sync_from(spark: SparkSession, root: str) -> DataFrame:
     return login_sync(spark, read_table(spark, root, "sql_logins"),
                       read_table(spark, root, "servers"),
                       work_dir(spark, stable_name("login_sync", root)))
+
+
+# Accounts audited by default: the built-in administrator.
+ADMIN_ACCOUNTS = ("sa",)
+
+
+def admin_login_audit(sql_logins: DataFrame, accounts=ADMIN_ACCOUNTS) -> DataFrame:
+    """For each server and listed account, the action due or why it is skipped.
+
+    Uses each server's latest login capture.  An enabled account is due for a
+    password rotation; a disabled one is skipped; a missing one is reported
+    absent.  Names match without case.  The account list is expanded per
+    server as an array, so no join with the list is needed.
+    """
+    latest = sql_logins.groupBy("server_name").agg(F.max("captured_at").alias("captured_at"))
+    current = sql_logins.join(latest, ["server_name", "captured_at"], "left_semi")
+    wanted = latest.select("server_name", F.explode(F.array(
+        *[F.lit(a) for a in accounts])).alias("account"))
+    found = current.select("server_name", normalized("name").alias("_n"), "name", "is_disabled",
+                           "create_date", "modify_date").dropDuplicates(["server_name", "_n"])
+    out = wanted.join(found, (wanted.server_name == found.server_name)
+                      & (normalized(wanted.account) == found._n), "left").drop(found.server_name)
+    action = (F.when(F.col("name").isNull(), "skip: absent")
+              .when(F.col("is_disabled"), "skip: already disabled")
+              .otherwise("rotate password"))
+    return out.select("server_name", "account", F.col("name").alias("login_name"), "is_disabled",
+                      "create_date", "modify_date", action.alias("action"))
+
+
+def permission_scripts(sql_logins: DataFrame, grants: DataFrame | None = None) -> DataFrame:
+    """One ordered create-and-grant script per SQL login of each server's latest capture.
+
+    The script re-creates the login with its hash and SID, disables it if it
+    is disabled, then lists its grants (``grants``: ``server_name, login,
+    section, database_name, line``) with databases in name order.  Lines are
+    ordered in one array sort per login, which is bounded by that login's grants.
+    """
+    latest = sql_logins.groupBy("server_name").agg(F.max("captured_at").alias("captured_at"))
+    cur = sql_logins.join(latest, ["server_name", "captured_at"], "left_semi").where(
+        (F.col("type") == "S") & ~F.col("name").startswith("##"))
+    name = quote_name("name")
+    create = F.concat(F.lit("CREATE LOGIN ["), name, F.lit("] WITH PASSWORD = "),
+                      F.coalesce(hex0x("password_hash"), F.lit("NULL")), F.lit(" HASHED, SID = "),
+                      hex0x("sid"), F.lit(", CHECK_EXPIRATION = "), _on_off("is_expiration_checked"),
+                      F.lit(", CHECK_POLICY = "), _on_off("is_policy_checked"), F.lit(";"))
+    header = F.concat(F.lit("-- Login: "), F.col("name"), F.lit(" (scripted from capture "),
+                      F.date_format("captured_at", "yyyy-MM-dd HH:mm:ss"), F.lit(")"))
+    def line(section: int, text: F.Column) -> F.Column:
+        return F.struct(F.lit(section).alias("section"), F.lit("").alias("database_name"),
+                        F.lit(0).alias("n"), text.alias("line"))
+
+    disable = F.when(F.col("is_disabled"),
+                     F.concat(F.lit("ALTER LOGIN ["), name, F.lit("] DISABLE;")))
+    lines = cur.select("server_name", F.col("name").alias("login"), F.explode(F.array(
+        line(0, header), line(1, create), line(2, disable))).alias("l"))
+    lines = lines.select("server_name", "login", "l.*").where(F.col("line").isNotNull())
+    if grants is not None:
+        g = grants.select("server_name", "login", (F.col("section") + 3).alias("section"),
+                          "database_name", F.lit(0).alias("n"), "line")
+        lines = lines.unionByName(g.join(cur.select("server_name", F.col("name").alias("login")),
+                                         ["server_name", "login"], "left_semi"))
+    return lines.groupBy("server_name", "login").agg(F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct("section", "database_name", "n", "line"))),
+        lambda x: x["line"]), "\n").alias("script"))
+
+
+def admin_login_audit_from(spark: SparkSession, root: str) -> DataFrame:
+    return admin_login_audit(read_table(spark, root, "sql_logins"))
+
+
+def permission_scripts_from(spark: SparkSession, root: str) -> DataFrame:
+    return permission_scripts(read_table(spark, root, "sql_logins"))
