@@ -738,3 +738,19 @@ xe_query_store_from = _typed_from(xe_query_store)
 xe_memory_changes_from = _typed_from(xe_memory_changes)
 xe_sequence_usage_from = _typed_from(xe_sequence_usage)
 xe_checkpoint_stats_from = _typed_from(xe_checkpoint_stats)
+
+
+def xe_target_catalog(xe_sessions: DataFrame, xe_targets: DataFrame,
+                      session: str | None = None, target: str | None = None) -> DataFrame:
+    """Every event target with its session (NULL if none) and its file path, if it writes files."""
+    s = xe_sessions.select("server_name", F.col("address").alias("event_session_address"),
+                           F.col("name").alias("session_name"))
+    t = xe_targets
+    if target is not None:
+        t = t.where(F.col("target_name") == target)
+    out = s.join(t, ["server_name", "event_session_address"], "right")
+    if session is not None:
+        out = out.where(F.col("session_name") == session)
+    file_name = parse_xml("target_data", {"File": {"@name": None}})
+    return out.select("server_name", "session_name", "target_name", "target_package_guid",
+                      F.get(file_name.getField("File"), 0).getField("_name").alias("file_path"))
