@@ -123,3 +123,76 @@ def event_nested(parsed: Column, name: str, path: str) -> Column:
 def event_text(parsed: Column, name: str, kind: str = "data") -> Column:
     """Text label (``text``) of the entry (first occurrence)."""
     return F.get(event_entry(parsed, name, kind).getField("text"), 0)
+
+
+# SQL-text forms of the accessors.  A wide typed table builds all of its fields as
+# SQL text and projects them with one ``selectExpr``, which costs a single call
+# to the JVM instead of several per field.
+
+def sql_ident(name: str) -> str:
+    """A quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_literal(value: str) -> str:
+    """A quoted SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def xfirst_sql(root: str, path: str) -> str:
+    """SQL for :func:`xfirst` below the parsed struct column ``root``."""
+    expr = sql_ident(root)
+    for part in path.split("/"):
+        if part.startswith("@"):
+            expr = f"{expr}.{sql_ident('_' + part[1:])}"
+        elif part == "#text":
+            expr = f"{expr}.`_VALUE`"
+        else:
+            expr = f"get({expr}.{sql_ident(part)}, 0)"
+    return expr
+
+
+def xcount_sql(root: str, path: str) -> str:
+    """SQL for :func:`xcount`."""
+    parent, _, leaf = path.rpartition("/")
+    base = xfirst_sql(root, parent) if parent else sql_ident(root)
+    return f"coalesce(array_size({base}.{sql_ident(leaf)}), 0)"
+
+
+def xwhere_sql(root: str, path: str, attr: str, value: str, field: str | None = None) -> str:
+    """SQL for :func:`xwhere`, optionally reading one field of the element found."""
+    parent, _, leaf = path.rpartition("/")
+    base = xfirst_sql(root, parent) if parent else sql_ident(root)
+    key = sql_ident("_" + attr.lstrip("@"))
+    expr = f"get(filter({base}.{sql_ident(leaf)}, e -> e.{key} = {sql_literal(value)}), 0)"
+    return f"{expr}.{sql_ident(field)}" if field else expr
+
+
+def event_entry_sql(root: str, name: str, kind: str = "data") -> str:
+    return f"get(filter({sql_ident(root)}.{sql_ident(kind)}, e -> e.`_name` = {sql_literal(name)}), 0)"
+
+
+def event_value_sql(root: str, name: str, kind: str = "data", nested: bool = False) -> str:
+    first = f"get({event_entry_sql(root, name, kind)}.`value`, 0)"
+    return f"{first}.`_VALUE`" if nested else first
+
+
+def event_text_sql(root: str, name: str, kind: str = "data") -> str:
+    return f"get({event_entry_sql(root, name, kind)}.`text`, 0)"
+
+
+def event_nested_sql(root: str, name: str, path: str) -> str:
+    """SQL for an element nested in the value of the named data entry."""
+    expr = f"get({event_entry_sql(root, name)}.`value`, 0)"
+    for part in path.split("/"):
+        if part.startswith("@"):
+            expr = f"{expr}.{sql_ident('_' + part[1:])}"
+        else:
+            expr = f"get({expr}.{sql_ident(part)}, 0)"
+    return expr
+
+
+def typed_sql(expr: str, dtype: str, alias: str) -> str:
+    """``try_cast`` SQL with an alias (strings are passed through)."""
+    body = expr if dtype == "string" else f"try_cast({expr} AS {dtype})"
+    return f"{body} AS {sql_ident(alias)}"

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.xml import parse_xml, typed, xcount, xfirst, xwhere
+from fleetlens.functions.xml import (
+    parse_xml, typed, typed_sql, xcount_sql, xfirst, xfirst_sql, xwhere_sql,
+)
 from fleetlens.schemas import K
 from fleetlens.sources.tables import read_table
 
@@ -45,7 +47,7 @@ def ring_typed(ring_buffers: DataFrame, servers: DataFrame, ring_type: str, spec
                fields: list[tuple[str, object, str]]) -> DataFrame:
     """Records of one type with typed payload fields.
 
-    ``fields`` lists ``(column, path or Column builder, type)``; a path is read
+    ``fields`` lists ``(column, path or SQL builder, type)``; a path is read
     as its first occurrence and converted with ``try_cast``, so a missing or
     non-numeric field is NULL on its own and malformed XML nulls them all.
     ``type_row_num`` numbers the records of a capture newest first.
@@ -55,13 +57,9 @@ def ring_typed(ring_buffers: DataFrame, servers: DataFrame, ring_type: str, spec
     w = Window.partitionBy(*K).orderBy(*_record_order())
     parsed = recs.select(*K, F.row_number().over(w).alias("type_row_num"), "event_time",
                          "record_id", "timestamp", parse_xml("record", spec).alias("_p"))
-    p = F.col("_p")
-    cols = []
-    for name, path, dtype in fields:
-        value = path(p) if callable(path) else xfirst(p, path)
-        cols.append(typed(value, dtype).alias(name) if dtype != "string"
-                    else value.cast("string").alias(name))
-    return parsed.select(*K, "type_row_num", "event_time", "record_id", *cols)
+    exprs = [typed_sql(path("_p") if callable(path) else xfirst_sql("_p", path), dtype, name)
+             for name, path, dtype in fields]
+    return parsed.selectExpr(*K, "type_row_num", "event_time", "record_id", *exprs)
 
 
 def _kb_to(col: str, div: int) -> F.Column:
@@ -88,7 +86,7 @@ RESOURCE_MONITOR_SPEC = {
 
 
 def _effect(kind: str, part: str):
-    return lambda p: xwhere(p, "ResourceMonitor/Effect", "@type", kind).getField(part)
+    return lambda p: xwhere_sql(p, "ResourceMonitor/Effect", "@type", kind, part)
 
 
 def ring_resource_monitor(ring_buffers: DataFrame, servers: DataFrame) -> DataFrame:
@@ -226,7 +224,7 @@ EXCEPTION_SPEC = {"@id": None, "Exception": {"Task": {"@address": None}, "Error"
 
 
 def _frame(i: int):
-    return lambda p: xwhere(p, "Stack/frame", "@id", str(i)).getField("_VALUE")
+    return lambda p: xwhere_sql(p, "Stack/frame", "@id", str(i), "_VALUE")
 
 
 def ring_exceptions(ring_buffers: DataFrame, servers: DataFrame,
@@ -241,7 +239,7 @@ def ring_exceptions(ring_buffers: DataFrame, servers: DataFrame,
         ("state", "Exception/State", "int"), ("user_defined", "Exception/UserDefined", "int"),
         ("origin", "Exception/Origin", "int"), ("task_address", "Exception/Task/@address", "string"),
         *[(f"frame_{i}", _frame(i), "string") for i in range(5)],
-        ("frame_count", lambda p: xcount(p, "Stack/frame"), "int"),
+        ("frame_count", lambda p: xcount_sql(p, "Stack/frame"), "int"),
     ])
     if messages is None:
         t = t.withColumn("message", F.lit(None).cast("string"))
@@ -453,7 +451,7 @@ ring_query_memory = _simple(
     [*_leaves(_QM, {"CountReserved": "count_reserved", "Outstanding": "outstanding"}, "int"),
      *_leaves(_QM, {"Operation": "operation", "Result": "result"}, "string"),
      *[(f"frame_{i}", _frame(i), "string") for i in range(5)],
-     ("frame_count", lambda p: xcount(p, "Stack/frame"), "int")])
+     ("frame_count", lambda p: xcount_sql(p, "Stack/frame"), "int")])
 ring_query_memory.__doc__ = "Query-memory buffer-pool reservations with their first five stack frames."
 
 _HT = "HostTask"

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import top_n
 from fleetlens.functions.xml import (
-    event_entry, event_nested, event_spec, event_text, event_value, parse_xml, typed, xml_time,
+    event_entry_sql, event_nested_sql, event_spec, event_text_sql, event_value_sql, parse_xml,
+    sql_literal, typed, typed_sql, xml_time,
 )
 from fleetlens.sources.tables import read_table, stable_name, work_dir
 
@@ -88,25 +89,26 @@ def xe_typed(xe_events: DataFrame, object_name: str, fields: list[tuple[str, obj
 
     ``fields`` lists ``(column, source, type)`` where the source is a data
     entry name (its value), ``name.text`` (its label), ``@action_name``
-    (an action's value) or a function of the parsed event.
+    (an action's value) or a function from the parsed column's name to SQL.
+    All fields are projected in one ``selectExpr``.
     """
     events = distinct_events(xe_events, [object_name])
     nested = value_spec is not None
     parsed = events.select(*EVENT_KEY, "event_data", *extra,
                            parse_xml("event_data", event_spec(value_spec)).alias("_p"))
-    p = F.col("_p")
-    cols = [xml_time(p.getField("_timestamp")).alias("event_timestamp_utc")]
+    exprs = [f"try_cast(regexp_replace(`_p`.`_timestamp`, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', '') "
+             f"AS timestamp_ntz) AS event_timestamp_utc"]
     for name, src, dtype in fields:
         if callable(src):
-            v = src(p)
+            v = src("_p")
         elif src.startswith("@"):
-            v = event_value(p, src[1:], "action")
+            v = event_value_sql("_p", src[1:], "action")
         elif src.endswith(".text"):
-            v = event_text(p, src[: -len(".text")])
+            v = event_text_sql("_p", src[: -len(".text")])
         else:
-            v = event_value(p, src, nested=nested)
-        cols.append((v if dtype == "string" else typed(v, dtype)).alias(name))
-    return parsed.select(*EVENT_KEY, *cols, *(["event_data"] if keep_xml else []), *extra)
+            v = event_value_sql("_p", src, nested=nested)
+        exprs.append(typed_sql(v, dtype, name))
+    return parsed.selectExpr(*EVENT_KEY, *exprs, *(["event_data"] if keep_xml else []), *extra)
 
 
 def xe_errors(xe_events: DataFrame) -> DataFrame:
@@ -281,7 +283,7 @@ DIAGNOSTICS_VALUE = {
 
 
 def _diag(path: str):
-    return lambda p: event_nested(p, "data", path)
+    return lambda p: event_nested_sql(p, "data", path)
 
 
 def _state_fields():
@@ -366,20 +368,15 @@ MEMORY_MANAGER = ("VM Reserved", "VM Committed", "Locked Pages Allocated",
 
 
 def _report_entry(report: str, description: str):
-    def get(p):
-        value = F.get(event_nested_array(p, "resource"), 0)
-        reports = value.getField("memoryReport")
-        rep = F.get(F.filter(reports, lambda r: r.getField("_name") == F.lit(report)), 0)
-        ent = F.get(F.filter(rep.getField("entry"),
-                             lambda e: e.getField("_description") == F.lit(description)), 0)
-        return ent.getField("_value")
+    """SQL reading one entry of a named memory report in a RESOURCE component result."""
+    def get(p: str) -> str:
+        res = f"get(get({event_entry_sql(p, 'data')}.`value`, 0).`resource`, 0)"
+        rep = f"get(filter({res}.`memoryReport`, r -> r.`_name` = {sql_literal(report)}), 0)"
+        return (f"get(filter({rep}.`entry`, x -> x.`_description` = "
+                f"{sql_literal(description)}), 0).`_value`")
     return get
 
 
-def event_nested_array(p, element: str):
-    return F.get(event_entry(p, "data").getField("value"), 0).getField(element)
-
-
 def xe_diagnostic_resource(xe_events: DataFrame) -> DataFrame:
     """RESOURCE component results: memory notification, out-of-memory flags and memory reports.
 

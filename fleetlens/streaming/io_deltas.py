@@ -11,8 +11,7 @@ delta table as a stream and aggregates one-minute tumbling windows per drive.
 
 from __future__ import annotations
 
-import json
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ _OUT = [o for _, o in COUNTERS]
 DELTA_STATE = T.StructType(
     [T.StructField("has_last", T.BooleanType()), T.StructField("last_us", T.LongType())]
     + [T.StructField(f"last_{i}", T.LongType()) for i in range(len(_CNT))]
-    + [T.StructField("pending", T.StringType())])
+    + [T.StructField("pending", T.BinaryType())])
 
 RAW_DELTA = T.StructType(
     [T.StructField("server_name", T.StringType()), T.StructField("database_id", T.IntegerType()),
@@ -39,6 +38,9 @@ RAW_DELTA = T.StructType(
      T.StructField("prev_at", T.TimestampNTZType())]
     + [T.StructField(o, T.LongType()) for o in _OUT])
 
+# A pending sample is one int64 row: event ms, sample time in µs, then the counters.
+_WIDTH = 2 + len(_CNT)
+
 
 def _advance(key, pdfs, state):
     """Per file: buffer samples, emit deltas for those the watermark has passed."""
@@ -46,42 +48,45 @@ def _advance(key, pdfs, state):
     if state.exists:
         st = state.get
         has_last, last_us = bool(st[0]), st[1]
-        last = list(st[2:2 + len(_CNT)])
-        pending = json.loads(st[-1])
+        last = np.array(st[2:2 + len(_CNT)], dtype=np.int64)
+        pending = np.frombuffer(st[-1], dtype=np.int64).reshape(-1, _WIDTH)
     else:
-        has_last, last_us, last, pending = False, None, [None] * len(_CNT), []
+        has_last, last_us = False, None
+        last = np.zeros(len(_CNT), dtype=np.int64)
+        pending = np.empty((0, _WIDTH), dtype=np.int64)
+    parts = [pending]
     for pdf in pdfs:
-        at_us = pdf["captured_at"].astype("datetime64[us]").astype("int64")
-        cols = [pdf[c].astype("int64") for c in _CNT]
-        for i in range(len(pdf)):
-            ev = int(pdf["_event_ms"].iat[i])
-            if ev < wm:
-                continue
-            pending.append([ev, int(at_us.iat[i]), *[int(c.iat[i]) for c in cols]])
-    uniq = {}
-    for p in pending:
-        uniq.setdefault(p[1], p)
-    pending = sorted(uniq.values(), key=lambda p: p[1])
-    final = [p for p in pending if p[0] < wm]
-    rest = [p for p in pending if p[0] >= wm]
-    out = []
-    for p in final:
-        if has_last and p[1] == last_us:
-            continue
-        vals = p[2:]
-        if has_last and all(v >= lv for v, lv in zip(vals, last)):
-            out.append((*key, p[1], last_us, *[v - lv for v, lv in zip(vals, last)]))
-        has_last, last_us, last = True, p[1], vals
-    state.update((has_last, last_us, *last, json.dumps(rest)))
-    if rest:
-        state.setTimeoutTimestamp(min(p[0] for p in rest) + 1)
-    if not out:
-        return
-    frame = pd.DataFrame(out, columns=["server_name", "database_id", "file_id", "_at", "_prev",
-                                       *_OUT])
-    frame["captured_at"] = pd.to_datetime(frame.pop("_at"), unit="us")
-    frame["prev_at"] = pd.to_datetime(frame.pop("_prev"), unit="us")
-    yield frame[[f.name for f in RAW_DELTA.fields]]
+        block = np.column_stack([
+            pdf["_event_ms"].to_numpy(dtype=np.int64),
+            pdf["captured_at"].to_numpy(dtype="datetime64[us]").astype(np.int64),
+            *[pdf[c].to_numpy(dtype=np.int64) for c in _CNT]])
+        parts.append(block[block[:, 0] >= wm])
+    rows = np.concatenate(parts)
+    _, first = np.unique(rows[:, 1], return_index=True)
+    rows = rows[first]
+    final, rest = rows[rows[:, 0] < wm], rows[rows[:, 0] >= wm]
+    if has_last:
+        final = final[final[:, 1] != last_us]
+    out = None
+    if len(final):
+        counters = final[:, 2:]
+        prev = np.vstack([last[None, :], counters[:-1]])
+        prev_at = np.concatenate([[last_us if has_last else 0], final[:-1, 1]])
+        keep = np.all(counters >= prev, axis=1)
+        if not has_last:
+            keep[0] = False
+        if keep.any():
+            d = (counters - prev)[keep]
+            out = pd.DataFrame({"server_name": key[0], "database_id": key[1], "file_id": key[2],
+                                "captured_at": pd.to_datetime(final[keep, 1], unit="us"),
+                                "prev_at": pd.to_datetime(prev_at[keep], unit="us"),
+                                **{o: d[:, i] for i, o in enumerate(_OUT)}})
+        has_last, last_us, last = True, int(final[-1, 1]), counters[-1]
+    state.update((has_last, last_us, *[int(v) for v in last], rest.tobytes()))
+    if len(rest):
+        state.setTimeoutTimestamp(int(rest[:, 0].min()) + 1)
+    if out is not None:
+        yield out
 
 
 def stream_io_deltas(stream: DataFrame, master_files: DataFrame,
