@@ -52,31 +52,50 @@ def file_io_deltas(file_stats: DataFrame, master_files: DataFrame) -> DataFrame:
     which any counter falls (a service restart) is dropped.  ``drive`` is the
     upper-cased first letter of the path in the file's latest catalogue row.
 
-    One shuffle by file feeds both windows (the repeat check and the deltas):
-    the filter between them keeps the partitioning and the sort order.
+    A file's history is split into day buckets, so even a file holding a large
+    share of all samples spreads over many tasks: one shuffle of the samples by
+    (file, day) feeds the repeat check and the in-bucket deltas, and a small
+    per-day summary (the last sample of each day, aggregated map-side from the
+    scan) supplies the previous sample of each day's first row.
     """
-    w = Window.partitionBy(*FILE).orderBy("captured_at")
     cols = [c for c, _ in COUNTERS]
-    samples = file_stats.select(*FILE, "captured_at", *cols)
+    samples = file_stats.select(*FILE, "captured_at", *cols) \
+        .withColumn("_day", F.to_date("captured_at"))
+    in_day = Window.partitionBy(*FILE, "_day").orderBy("captured_at")
     samples = samples.withColumn(
-        "_new", F.coalesce(F.lag("captured_at").over(w) != F.col("captured_at"), F.lit(True))) \
-        .where("_new").drop("_new")
+        "_new", F.coalesce(F.lag("captured_at").over(in_day) != F.col("captured_at"),
+                           F.lit(True))).where("_new").drop("_new")
     lagged = samples.select(
-        *FILE, "captured_at", *cols,
-        F.lag("captured_at").over(w).alias("_prev_at"),
-        *[F.lag(c).over(w).alias(f"_p_{c}") for c in cols])
+        *FILE, "_day", "captured_at", *cols,
+        F.lag("captured_at").over(in_day).alias("_prev_at"),
+        *[F.lag(c).over(in_day).alias(f"_p_{c}") for c in cols])
+    # Built from the scan, not from the shuffled rows: repeats are exact copies, and the
+    # aggregate combines map-side, so only one row per (file, day, task) is shuffled.
+    last_of_day = file_stats.groupBy(*FILE, F.to_date("captured_at").alias("_day")).agg(
+        F.max_by(F.struct("captured_at", *cols), "captured_at").alias("_last"))
+    by_file = Window.partitionBy(*FILE).orderBy("_day")
+    drives = latest_files(master_files).select(*FILE, "drive")
+    # The drive rides on the small per-day table, so the delta rows never move again.
+    carry = last_of_day.select(*FILE, "_day", F.lag("_last").over(by_file).alias("_carry")) \
+        .join(drives, list(FILE), "left")
+    first_rows = F.col("_prev_at").isNull()
+    lagged = lagged.join(carry, [*FILE, "_day"], "left").select(
+        *FILE, "captured_at", "drive", *cols,
+        F.when(first_rows, F.col("_carry.captured_at")).otherwise(F.col("_prev_at"))
+        .alias("_prev_at"),
+        *[F.when(first_rows, F.col(f"_carry.{c}")).otherwise(F.col(f"_p_{c}")).alias(f"_p_{c}")
+          for c in cols])
     fell = F.lit(False)
     for c in cols:
         fell = fell | (F.col(c) < F.col(f"_p_{c}"))
     deltas = lagged.where(F.col("_prev_at").isNotNull() & ~fell).select(
-        *FILE, "captured_at",
+        *FILE, "captured_at", "drive",
         trunc_minute("captured_at").alias("minute"),
         trunc_minute("_prev_at").alias("prev_minute"),
         *[(F.col(c) - F.col(f"_p_{c}")).alias(out) for c, out in COUNTERS])
     deltas = deltas.withColumn(
         "interval_s", F.expr("timestampdiff(SECOND, prev_minute, minute)"))
-    drives = latest_files(master_files).select(*FILE, "drive")
-    return deltas.join(drives, list(FILE), "left").select(*DELTA_COLUMNS)
+    return deltas.select(*DELTA_COLUMNS)
 
 
 def drive_io_history(deltas: DataFrame) -> DataFrame:

@@ -108,8 +108,24 @@ def test_per_database_status(spark):
     assert got == {5: (1, "rejected: 1"), 6: (0, "OK")}
 
 
-def test_deltas_plan_shuffles_file_stats_once(spark, data_dir):
-    plan = storage.file_io_deltas_from(spark, f"{data_dir}/sf0.001")._jdf.queryExecution() \
-        .executedPlan().toString()
+def test_deltas_plan_shuffles_samples_once(spark, data_dir):
+    """Only one exchange carries every sample; the rest carry per-day or per-file summaries."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = storage.file_io_deltas_from(spark, f"{data_dir}/sf0.001")
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "CartesianProduct" not in plan
-    assert plan.count("hashpartitioning(server_name") <= 2
+    lines = plan.split("\n")
+    raw_exchanges = 0
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" not in line:
+            continue
+        for below in lines[i + 1:]:
+            if "Aggregate" in below or "Exchange" in below:
+                break
+            if "FileScan parquet" in below:
+                raw_exchanges += "num_of_reads" in below
+                break
+    assert raw_exchanges == 1
