@@ -19,7 +19,7 @@ from fleetlens.functions.xml import (
     event_entry_sql, event_nested_sql, event_spec, event_text_sql, event_value_sql, parse_xml,
     sql_literal, typed, typed_sql, xml_time,
 )
-from fleetlens.sources.tables import read_table, stable_name, work_dir
+from fleetlens.sources.tables import new_run_path, read_table, stable_name, work_dir
 
 EVENT_KEY = ("server_name", "file_name", "file_offset")
 
@@ -66,9 +66,9 @@ def load_xe_events(xe_events: DataFrame, packages=None) -> DataFrame:
 
 
 def write_event_table(events: DataFrame, path: str, time_col: str = "timestamp_utc") -> None:
-    """Write an event table partitioned by event date, replacing what was there."""
+    """Write an event table partitioned by event date to a new folder."""
     events.withColumn("event_date", F.to_date(time_col)) \
-        .write.mode("overwrite").partitionBy("event_date").parquet(path)
+        .write.partitionBy("event_date").parquet(path)
 
 
 def recent_xe_events(xe_events: DataFrame, as_of, days: int = 2,
@@ -507,27 +507,30 @@ SHREDDED_TABLES = {
 def shred_xe_events(xe_events: DataFrame, out_root: str) -> DataFrame:
     """The whole shredding job: one typed table per event kind, each partitioned by event date.
 
-    Tables are replaced on every run, so a rerun over the same input writes
-    the same rows.  Returns the per-server, per-kind summary of what was read.
+    Every run writes its tables below a new ``out_root/run=<time>-<id>``
+    folder (the newest run is current; nothing earlier is deleted), so a rerun
+    over the same input writes the same rows.  Returns the per-server, per-kind
+    summary of what was read.
     """
+    run = new_run_path(out_root)
     for name, (build, time_col) in SHREDDED_TABLES.items():
-        write_event_table(build(xe_events), f"{out_root.rstrip('/')}/{name}", time_col)
+        write_event_table(build(xe_events), f"{run}/{name}", time_col)
     return event_summary(xe_events)
 
 
 def deadlock_graph_files(xe_events: DataFrame, out_root: str) -> DataFrame:
     """Write each deadlock graph to a file of its own, for a desktop deadlock viewer.
 
-    Files land below ``out_root/graph=<server>_<file>_<offset>/``; the result
-    lists every written file with the event it came from.
+    Files land below a new ``out_root/run=<time>-<id>/graph=<server>_<file>_<offset>/``
+    folder; the result lists every written file with the event it came from.
     """
+    out_root = new_run_path(out_root)
     graphs = deadlock_reports(xe_events).where(F.col("deadlock_xml").isNotNull())
     graph_id = F.regexp_replace(
         F.concat_ws("_", "server_name", "file_name", F.col("file_offset").cast("string")),
         r"[^A-Za-z0-9_.-]", "_")
     graphs = graphs.withColumn("graph", graph_id)
-    graphs.select("graph", "deadlock_xml").write.mode("overwrite").partitionBy("graph") \
-        .text(out_root)
+    graphs.select("graph", "deadlock_xml").write.partitionBy("graph").text(out_root)
     spark = xe_events.sparkSession
     written = spark.read.text(out_root).select(
         "graph", F.col("_metadata.file_path").alias("graph_file"),
@@ -657,7 +660,7 @@ def _xe(spark, root):
 
 def load_xe_events_from(spark: SparkSession, root: str) -> DataFrame:
     """Load, deduplicate and write the event table partitioned by event date; return it."""
-    out = work_dir(spark, stable_name("xe_event_table", root))
+    out = new_run_path(work_dir(spark, stable_name("xe_event_table", root)))
     write_event_table(load_xe_events(_xe(spark, root)), out)
     return spark.read.parquet(out).drop("event_date")
 

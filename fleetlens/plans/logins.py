@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import hex0x, quote_name
 from fleetlens.operators.security import login_drift, normalized
-from fleetlens.sources.tables import read_table, stable_name, work_dir
+from fleetlens.sources.tables import new_run_path, read_table, stable_name, work_dir
 
 
 def _newest_peer(drift: DataFrame) -> DataFrame:
@@ -100,12 +100,14 @@ def login_sync(spark: SparkSession, sql_logins: DataFrame, servers: DataFrame, p
                step_id: int = 0) -> DataFrame:
     """The whole synchronisation job: compare every replica with its peers and write the plan.
 
-    The plan table at ``plan_path`` is replaced on every run, so a rerun over
-    the same input writes the same plan.  No statement is executed.
+    Every run writes a new version of the plan below ``plan_path``
+    (``run=<time>-<id>``); the newest version replaces the previous plan and
+    older ones stay for audit.  A rerun over the same input writes the same
+    rows.  No statement is executed.
     """
-    login_sync_plan(login_drift(sql_logins, servers), step_id) \
-        .write.mode("overwrite").parquet(plan_path)
-    return spark.read.parquet(plan_path)
+    out = new_run_path(plan_path)
+    login_sync_plan(login_drift(sql_logins, servers), step_id).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def _drift(spark, root):

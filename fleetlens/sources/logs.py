@@ -38,6 +38,9 @@ def cluster_log_matches(lines: DataFrame, pattern: str) -> DataFrame:
 
 
 def write_log_extracts(lines: DataFrame, root: str) -> None:
-    """One UTF-8 text output per input log, sorted by time, under ``root/node=<node>/``."""
+    """One UTF-8 text output per input log, sorted by time, under ``root/node=<node>/``.
+
+    ``root`` must not exist yet; the job never deletes anything.
+    """
     lines.repartition("node").sortWithinPartitions("node", "time") \
-        .select("node", "line").write.mode("overwrite").partitionBy("node").text(root)
+        .select("node", "line").write.partitionBy("node").text(root)

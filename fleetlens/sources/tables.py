@@ -63,3 +63,26 @@ def stable_name(*parts: str) -> str:
 
     digest = hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:16]
     return f"{parts[0]}-{digest}"
+
+
+def new_run_path(base: str) -> str:
+    """A folder for one run's output below ``base``: ``run=<UTC time>-<id>``.
+
+    Jobs that replace a table write each run to a folder of its own and never
+    delete earlier runs; the newest run folder is the current table.
+    """
+    import datetime as _dt
+
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return posixpath.join(base.rstrip("/"), f"run={stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        spark.read.format("binaryFile").load(posixpath.join(path, "_SUCCESS")).limit(1).count()
+        return True
+    except AnalysisException:
+        return False

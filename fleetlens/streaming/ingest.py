@@ -15,7 +15,7 @@ from pyspark.sql.utils import AnalysisException
 from fleetlens.functions.columns import trunc_minute
 from fleetlens.schemas import FILE_STATS
 from fleetlens.sources.streams import read_table_stream
-from fleetlens.sources.tables import stable_name, work_dir
+from fleetlens.sources.tables import committed, stable_name, work_dir
 
 SAMPLE_KEY = ("server_name", "database_id", "file_id", "captured_at")
 CUMULATIVE = ("sample_ms", "num_of_reads", "num_of_bytes_read", "io_stall_read_ms",
@@ -41,8 +41,10 @@ def append_batch(batch: DataFrame, batch_id: int, history: str, quarantine: str)
     for c in CUMULATIVE:
         bad = bad | F.coalesce(F.col(c) < 0, F.lit(False))
     tagged = batch.withColumn("_bad", bad)
-    tagged.where("_bad").drop("_bad").write.mode("overwrite") \
-        .parquet(f"{quarantine.rstrip('/')}/batch_id={batch_id}")
+    # A replayed batch finds its quarantine folder already committed and leaves it as is.
+    held = f"{quarantine.rstrip('/')}/batch_id={batch_id}"
+    if not committed(spark, held):
+        tagged.where("_bad").drop("_bad").write.mode("append").parquet(held)
     good = tagged.where(~F.col("_bad")).drop("_bad")
     others = [c for c in FILE_STATS.fieldNames() if c not in SAMPLE_KEY]
     first = good.groupBy(*SAMPLE_KEY).agg(
