@@ -1,4 +1,4 @@
-"""Each query with a reference SQL file beside its code must give the same rows in DuckDB."""
+"""Each query with an SQL file beside its code must give the same rows in DuckDB."""
 
 import glob
 import os
@@ -58,7 +58,7 @@ def test_every_sql_file_has_a_query():
 
 @pytest.mark.parametrize("name", sorted(SQL_FILES))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_query_matches_reference_sql(spark, data_dir, name, scale):
+def test_query_matches_its_sql(spark, data_dir, name, scale):
     root = os.path.join(data_dir, scale)
     with open(SQL_FILES[name]) as fh:
         sql = fh.read()
