@@ -73,3 +73,22 @@ def login_drift(sql_logins: DataFrame, servers: DataFrame,
 
 def login_drift_from(spark: SparkSession, root: str) -> DataFrame:
     return login_drift(read_table(spark, root, "sql_logins"), read_table(spark, root, "servers"))
+
+
+def replica_links(servers: DataFrame, linked_servers: DataFrame) -> DataFrame:
+    """Each peer replica with the linked-server name to reach it by.
+
+    The link is the shortest linked-server name of the local server that
+    starts with the peer's name (ties: the smallest name), else the peer's own
+    name.  Candidates are only the local server's own links, so the join is
+    bounded by links per server.
+    """
+    peers = replica_peers(servers)
+    links = linked_servers.select("server_name", F.col("name").alias("link"))
+    cand = peers.join(links, "server_name", "left").withColumn(
+        "link", F.when(F.upper("link").startswith(F.upper("peer_name")), F.col("link")))
+    best = cand.groupBy("server_name", "availability_group", "peer_name").agg(
+        F.min_by("link", F.when(F.col("link").isNotNull(),
+                                F.struct(F.length("link"), F.col("link")))).alias("_link"))
+    return best.select("server_name", "availability_group", "peer_name",
+                       F.coalesce("_link", "peer_name").alias("link_name"))

@@ -89,3 +89,13 @@ def test_newest_peer_wins_one_action(spark):
     assert [(r.seq, r.step, r.login) for r in plan] == [(1, 1, "App "), (2, 2, "App "),
                                                        (3, 3, "only_peer")]
     assert drift.where("server_name = 'd'").count() == 0
+
+
+def test_replica_links_prefer_shortest_prefix(spark):
+    servers = spark.createDataFrame([server("a", "ag"), server("b", "ag"), server("c", "ag")],
+                                    SERVERS)
+    linked = spark.createDataFrame([("a", "B.corp.example"), ("a", "b.corp"), ("a", "x")],
+                                   "server_name string, name string")
+    got = {r.peer_name: r.link_name for r in
+           security.replica_links(servers, linked).where("server_name = 'a'").collect()}
+    assert got == {"b": "b.corp", "c": "c"}
