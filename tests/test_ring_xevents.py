@@ -140,3 +140,9 @@ def test_wait_summary_groups_null_type(spark):
     assert (out["LCK_M_X"].events, out["LCK_M_X"].total_duration_ms,
             out["LCK_M_X"].max_duration_ms, out["LCK_M_X"].total_signal_ms) == (2, 40, 30, None)
     assert out[None].events == 1
+
+
+def test_event_summary_counts_malformed(spark):
+    rows = [event(1, "wait_info", ""), ("s1", C, "f.xel", 2, "wait_info", "0", C, "<event name=")]
+    r = xevents.event_summary(spark.createDataFrame(rows, XE_EVENTS)).first()
+    assert (r.events, r.unparsed) == (2, 1)

@@ -6,7 +6,7 @@ import os
 import pytest
 
 import fleetlens
-from fleetlens.operators import activity, backups, security, storage, waits
+from fleetlens.operators import activity, backups, security, storage, waits, xevents
 from fleetlens.plans import logins
 from fleetlens.sources import archive
 from fleetlens.streaming import ingest
@@ -34,6 +34,10 @@ QUERIES = {
     "log_chain_breaks": backups.log_chain_breaks_from,
     "backup_history": backups.backup_history_from,
     "log_restore_chain": backups.log_restore_chain_from,
+    "xe_scheduler_health": xevents.xe_scheduler_health_from,
+    "xe_wait_summary": xevents.xe_wait_summary_from,
+    "xe_errors": xevents.xe_errors_from,
+    "xe_diagnostic_states": xevents.xe_diagnostic_states_from,
     "user_requests": activity.user_requests_from,
     "top_blocker_requests": activity.top_blocker_requests_from,
     "request_status": activity.request_status_from,
