@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import idiv
 from fleetlens.schemas import K
+from fleetlens.sources.tables import read_table
 
 # Counter type codes and their names.
 COUNTER_TYPES = {65792: "PERF_COUNTER_RAWCOUNT", 537003264: "PERF_COUNTER_LARGE_RAWCOUNT",
@@ -103,3 +104,47 @@ def procedure_stats(proc_stats: DataFrame, sql_texts: DataFrame, query_plans: Da
     return out.select(*K, "database_id", "database_name", "object_id", "object_name", "type_desc",
                       "cached_time", "last_execution_time", "execution_count", *avgs, *keep,
                       "procedure_text", "query_plan")
+
+
+def observed_procedure_stats(requests: DataFrame, sql_texts: DataFrame) -> DataFrame:
+    """Per procedure seen running: executions, integer averages and totals of elapsed time,
+    CPU, reads, writes and logical reads, from the request snapshots.
+
+    A procedure is a batch text with an object id.  Request counters are
+    cumulative, so one execution (session, request, start time, batch) counts
+    with its latest sample.  Executions are summed per batch handle before the
+    texts are joined, so one very busy procedure reaches the join as one row
+    per handle instead of one row per execution.
+    """
+    cols = ["total_elapsed_time", "cpu_time", "reads", "writes", "logical_reads"]
+    execution = ["server_name", "session_id", "request_id", "start_time", "sql_handle"]
+    runs = requests.where(F.col("sql_handle").isNotNull()).groupBy(*execution).agg(
+        F.max("captured_at").alias("last_seen"), *[F.max(c).alias(c) for c in cols])
+    per_handle = runs.groupBy("server_name", "sql_handle").agg(
+        F.count(F.lit(1)).alias("executions"), F.max("last_seen").alias("last_seen"),
+        *[F.sum(c).alias(c) for c in cols])
+    procs = sql_texts.where(F.col("objectid").isNotNull()).groupBy("server_name", "sql_handle") \
+        .agg(F.min(F.struct("captured_at", "dbid", "objectid", "text")).alias("t")) \
+        .select("server_name", "sql_handle", F.col("t.dbid").alias("database_id"),
+                F.col("t.objectid").alias("object_id"), F.col("t.text").alias("batch_text"))
+    per_proc = per_handle.join(procs, ["server_name", "sql_handle"]).groupBy(
+        "server_name", "database_id", "object_id").agg(
+        F.sum("executions").alias("executions"), F.max("last_seen").alias("last_seen"),
+        F.count(F.lit(1)).alias("batch_handles"),
+        F.min(F.struct(F.hex("sql_handle"), "batch_text"))["batch_text"].alias("batch_text"),
+        *[F.sum(c).alias(c) for c in cols])
+    n = F.col("executions")
+    return per_proc.select(
+        "server_name", "database_id", "object_id", "executions", "batch_handles", "last_seen",
+        idiv("total_elapsed_time", n).alias("avg_elapsed_ms"),
+        idiv("cpu_time", n).alias("avg_cpu_ms"), idiv("reads", n).alias("avg_reads"),
+        idiv("writes", n).alias("avg_writes"), idiv("logical_reads", n).alias("avg_logical_reads"),
+        F.col("total_elapsed_time").alias("total_elapsed_ms"),
+        F.col("cpu_time").alias("total_cpu_ms"), F.col("reads").alias("total_reads"),
+        F.col("writes").alias("total_writes"), "batch_text")
+
+
+def procedure_stats_from(spark: SparkSession, root: str) -> DataFrame:
+    """Procedure statistics from the exported request snapshots and batch texts."""
+    return observed_procedure_stats(read_table(spark, root, "requests"),
+                                    read_table(spark, root, "sql_texts"))

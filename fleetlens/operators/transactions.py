@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import minutes_between, top_n
+from fleetlens.operators.activity import batch_texts, isolation_label
 from fleetlens.schemas import K
+from fleetlens.sources.tables import read_table
 
 # Labels of transaction type and state codes.
 TRANSACTION_TYPES = {1: "Read/write", 2: "Read-only", 3: "System", 4: "Distributed"}
@@ -32,7 +34,7 @@ def active_transactions(transactions: DataFrame, database_transactions: DataFram
     t = transactions.join(database_transactions.select(*K, "transaction_id", "database_id"),
                           [*K, "transaction_id"])
     owner = session_transactions.select(*K, "transaction_id", "session_id")
-    ses = sessions.select(*K, "session_id", "login_name", "host_name", "program_name")
+    ses = sessions.select(*K, "session_id", "login_name", "host_name", "program_name").distinct()
     t = t.join(owner, [*K, "transaction_id"], "left").join(ses, [*K, "session_id"], "left")
     if databases is not None:
         t = t.join(databases.select(*K, "database_id", F.col("name").alias("database_name")),
@@ -56,13 +58,18 @@ def oldest_transactions(transactions: DataFrame, n: int = 30) -> DataFrame:
     return top_n(rows, list(K), [F.col("transaction_begin_time"), F.col("transaction_id")], n)
 
 
-def longest_task_waits(waiting_tasks: DataFrame) -> DataFrame:
+def longest_task_waits(waiting_tasks: DataFrame, per_capture: bool = True) -> DataFrame:
     """The longest wait of each waiting task (ties: lower blocker id).
 
+    With ``per_capture`` a task is its address within one capture, as the
+    server reports it; otherwise the task is followed over every capture it
+    was seen waiting in, which needs an address that is stable over time.
     Aggregating to one row per task before any join keeps later joins small.
     """
-    w = Window.partitionBy(*K, "waiting_task_address").orderBy(
-        F.col("wait_duration_ms").desc(), F.col("blocking_session_id").asc_nulls_last())
+    keys = [*K] if per_capture else ["server_name"]
+    w = Window.partitionBy(*keys, "waiting_task_address").orderBy(
+        F.col("wait_duration_ms").desc(), F.col("blocking_session_id").asc_nulls_last(),
+        F.col("captured_at").desc(), F.col("wait_type"), F.col("resource_description"))
     return waiting_tasks.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
@@ -102,3 +109,98 @@ def lock_details(locks: DataFrame, partitions: DataFrame, sessions: DataFrame,
                       "object_name", "resource_type", "request_mode", "last_sql", "login_name",
                       "host_name", "transaction_id", "transaction_name", "transaction_begin_time",
                       "auth_scheme")
+
+
+# Views derived from request snapshots, for exports without the transaction,
+# lock or waiting-task views.  Every derived row is a fact the request rows
+# state; what they cannot state is NULL.
+
+def waiting_tasks_from_requests(requests: DataFrame) -> DataFrame:
+    """Waiting tasks seen through requests: each request with a current wait is one task.
+
+    The task address is the request's identity (session, request id and start
+    time), so it is stable over captures; a blocker id of 0 or less is no blocker.
+    """
+    address = F.concat_ws(":", F.col("session_id").cast("string"),
+                          F.col("request_id").cast("string"),
+                          F.date_format("start_time", "yyyyMMddHHmmssSSSSSS"))
+    return requests.where(F.col("wait_type").isNotNull()).select(
+        *K, address.alias("waiting_task_address"), "session_id", "request_id", "start_time",
+        F.col("wait_time").alias("wait_duration_ms"), "wait_type",
+        F.when(F.col("blocking_session_id") > 0, F.col("blocking_session_id"))
+        .alias("blocking_session_id"),
+        F.col("wait_resource").alias("resource_description"))
+
+
+def transactions_from_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Transaction, database-transaction and session-transaction views seen through requests.
+
+    A transaction with a running request is active (state 2); its begin time
+    is taken as the earliest start of its requests in that capture, a lower
+    bound of its age.  Its name and type are not in the request rows.
+    """
+    rows = requests.where(F.col("transaction_id").isNotNull() & (F.col("transaction_id") > 0))
+    transactions = rows.groupBy(*K, "transaction_id").agg(
+        F.min("start_time").alias("transaction_begin_time")).select(
+        *K, "transaction_id", F.lit(None).cast("string").alias("name"),
+        "transaction_begin_time", F.lit(None).cast("int").alias("transaction_type"),
+        F.lit(2).alias("transaction_state"), F.lit(None).cast("string").alias("transaction_uow"))
+    per_db = rows.select(*K, "transaction_id", "database_id").distinct()
+    owners = rows.select(*K, "transaction_id", "session_id").distinct()
+    return transactions, per_db, owners
+
+
+def lock_wait_details(requests: DataFrame, sessions: DataFrame, sql_texts: DataFrame) -> DataFrame:
+    """Each lock request seen through lock waits, with its object, mode, SQL, login, host and
+    transaction, beside the session holding the lock.
+
+    The waiter asks for the mode in its wait type (``LCK_M_<mode>``) on the
+    resource it names (``KEY: db:hobt``, ``OBJECT: db:object``,
+    ``PAGE``/``RID: db:file:...``); the entity is the second number.
+    """
+    res = F.trim("wait_resource")
+    body = F.regexp_extract(res, r"^[A-Za-z_]+:\s*(\d+):(\d+)", 0)
+    waits = requests.where(F.col("wait_type").startswith("LCK_M_")).select(
+        *K, F.col("session_id").alias("request_session_id"), "request_id", "transaction_id",
+        "sql_handle", "wait_time", "wait_resource",
+        F.nullif(F.upper(F.regexp_extract(res, r"^([A-Za-z_]+):", 1)), F.lit(""))
+        .alias("resource_type"),
+        F.regexp_extract(body, r"(\d+):(\d+)", 1).try_cast("int").alias("resource_database_id"),
+        F.regexp_extract(body, r"(\d+):(\d+)", 2).try_cast("bigint")
+        .alias("resource_entity_id"),
+        F.substring("wait_type", 7, 32).alias("request_mode"),
+        F.when(F.col("blocking_session_id") > 0, F.col("blocking_session_id"))
+        .alias("blocking_session_id"),
+        isolation_label("transaction_isolation_level").alias("isolation_level"))
+    ses = sessions.select(*K, "session_id", "login_name", "host_name").distinct()
+    waiter = ses.select(*K, F.col("session_id").alias("request_session_id"), "login_name",
+                        "host_name")
+    holder = ses.select(*K, F.col("session_id").alias("blocking_session_id"),
+                        F.col("login_name").alias("blocking_login_name"),
+                        F.col("host_name").alias("blocking_host_name"))
+    out = waits.join(batch_texts(sql_texts), [*K, "sql_handle"], "left") \
+        .join(waiter, [*K, "request_session_id"], "left") \
+        .join(holder, [*K, "blocking_session_id"], "left")
+    return out.select(*K, "request_session_id", "request_id", "resource_database_id",
+                      "resource_entity_id", "resource_type", "request_mode", "wait_resource",
+                      "wait_time", F.col("text").alias("last_sql"), "login_name", "host_name",
+                      "transaction_id", "isolation_level", "blocking_session_id",
+                      "blocking_login_name", "blocking_host_name")
+
+
+def longest_task_waits_from(spark: SparkSession, root: str) -> DataFrame:
+    """The longest wait of every request-level task over all captures it was seen waiting in."""
+    tasks = waiting_tasks_from_requests(read_table(spark, root, "requests"))
+    return longest_task_waits(tasks, per_capture=False)
+
+
+def active_transactions_from(spark: SparkSession, root: str) -> DataFrame:
+    """Active transactions per capture and database, with their owners, from request snapshots."""
+    t, per_db, owners = transactions_from_requests(read_table(spark, root, "requests"))
+    return active_transactions(t, per_db, owners, read_table(spark, root, "sessions"))
+
+
+def lock_details_from(spark: SparkSession, root: str) -> DataFrame:
+    """Lock requests seen through lock waits, with holder, login, host and last SQL."""
+    return lock_wait_details(*[read_table(spark, root, n)
+                               for n in ("requests", "sessions", "sql_texts")])

@@ -6,7 +6,9 @@ import os
 import pytest
 
 import fleetlens
-from fleetlens.operators import activity, backups, security, storage, waits, xevents
+from fleetlens.operators import (
+    activity, backups, counters, security, storage, transactions, waits, xevents,
+)
 from fleetlens.plans import logins
 from fleetlens.sources import archive
 from fleetlens.streaming import ingest
@@ -52,6 +54,10 @@ QUERIES = {
     "trim_history": storage.trim_history_from,
     "archive_snapshot": archive.archive_snapshot_from,
     "ingest_file_stats": ingest.ingest_file_stats_from,
+    "procedure_stats": counters.procedure_stats_from,
+    "longest_task_waits": transactions.longest_task_waits_from,
+    "active_transactions": transactions.active_transactions_from,
+    "lock_details": transactions.lock_details_from,
 }
 
 SQL_FILES = {os.path.basename(p)[:-4]: p for p in glob.glob(
