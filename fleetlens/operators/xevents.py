@@ -475,11 +475,11 @@ def explode_xe_buffer(xe_sessions: DataFrame, xe_targets: DataFrame,
         F.col("name").alias("session_name"))
     t = xe_targets.where(F.col("target_name") == "ring_buffer")
     rows = t.join(s, ["server_name", "event_session_address"])
-    ex = rows.select("server_name", "session_name", F.posexplode(
+    ex = rows.select("server_name", "session_name", "event_session_address", F.posexplode(
         F.regexp_extract_all("target_data", F.lit(_EVENT_FRAGMENT), 0)).alias("event_no",
                                                                              "event_data"))
     head = parse_xml("event_data", {"@name": None, "@package": None, "@timestamp": None})
-    return ex.select("server_name", "session_name", "event_no",
+    return ex.select("server_name", "session_name", "event_session_address", "event_no",
                      head.getField("_name").alias("event_name"),
                      head.getField("_package").alias("event_package"),
                      xml_time(head.getField("_timestamp")).alias("event_timestamp"), "event_data")
