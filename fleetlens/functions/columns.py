@@ -6,6 +6,7 @@ JVM and inside whole-stage code generation.
 
 from __future__ import annotations
 
+import decimal
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,19 +29,30 @@ def div0(num, den) -> Column:
 
 
 def div_half_up(num, den, scale: int, precision: int = 38) -> Column:
-    """Exact ``num / den`` rounded half up (away from zero) to ``scale`` digits.
+    """Exact ``num / den`` of two integers rounded half up (away from zero) to ``scale`` digits.
 
-    Works in 38-digit integers, so there is no double rounding: the result is
-    what a decimal cast of the exact quotient gives.  NULL when ``den`` is 0 or
-    either operand is NULL.
+    There is no double rounding: the result is what a decimal cast of the
+    exact quotient gives.  NULL when ``den`` is 0 or either operand is NULL.
+    While no intermediate can pass 2^62 the quotient is found in 64-bit
+    integers and only the final value becomes a decimal (one decimal operation
+    per row); larger operands take the same steps in 38-digit decimals.
     """
-    num = _c(num).cast("decimal(38,0)")
-    den = _c(den).cast("decimal(38,0)")
-    scaled = F.abs(num) * F.lit(10 ** scale).cast("decimal(38,0)")
-    q = idiv(scaled * 2 + F.abs(den), F.abs(den) * 2).cast("decimal(38,0)")
-    signed = F.when(F.signum(num) * F.signum(den) < 0, -q).otherwise(q)
-    value = signed / F.lit(10 ** scale).cast(f"decimal({scale + 1},0)")
-    return F.when(den != 0, value.cast(f"decimal({precision},{scale})"))
+    num, den = _c(num), _c(den)
+    unit = F.lit(decimal.Decimal(1).scaleb(-scale))
+    lnum, lden = num.cast("long"), den.cast("long")
+    bound = (1 << 62) // (2 * 10 ** scale)
+    small = lnum.between(-bound, bound) & lden.between(-(1 << 61), 1 << 61)
+    q = idiv(F.abs(lnum) * (2 * 10 ** scale) + F.abs(lden), F.abs(lden) * 2)
+    signed = F.when((lnum < 0) != (lden < 0), -q).otherwise(q)
+    fast = (signed.cast("decimal(20,0)") * unit).cast(f"decimal({precision},{scale})")
+    dnum, dden = num.cast("decimal(38,0)"), den.cast("decimal(38,0)")
+    top = F.abs(dnum) * F.lit(2 * 10 ** scale).cast("decimal(38,0)") + F.abs(dden)
+    bottom = F.abs(dden) * 2
+    # Exact integer quotient of decimals: subtract the remainder, then divide.
+    dq = ((top - top % bottom) / bottom).cast("decimal(38,0)")
+    dsigned = F.when(F.signum(dnum) * F.signum(dden) < 0, -dq).otherwise(dq)
+    slow = (dsigned * unit).cast(f"decimal({precision},{scale})")
+    return F.when(den != 0, F.when(small, fast).otherwise(slow))
 
 
 def ratio_or_zero(num, den, scale: int = 2, precision: int = 12) -> Column:
