@@ -28,6 +28,24 @@ def div0(num, den) -> Column:
     return F.when(den == 0, F.lit(0).cast("long")).otherwise(idiv(num, den).cast("long"))
 
 
+def _div_half_up_sql(num: str, den: str, scale: int, precision: int) -> str:
+    unit = format(decimal.Decimal(1).scaleb(-scale), "f") + "BD"
+    n, d = f"CAST(({num}) AS BIGINT)", f"CAST(({den}) AS BIGINT)"
+    bound = (1 << 62) // (2 * 10 ** scale)
+    small = f"({n} BETWEEN {-bound} AND {bound} AND {d} BETWEEN {-(1 << 61)} AND {1 << 61})"
+    q = f"((abs({n}) * {2 * 10 ** scale} + abs({d})) div (abs({d}) * 2))"
+    fast = (f"CAST(CAST(CASE WHEN ({n} < 0) != ({d} < 0) THEN -{q} ELSE {q} END AS DECIMAL(20,0))"
+            f" * {unit} AS DECIMAL({precision},{scale}))")
+    dn, dd = f"CAST(({num}) AS DECIMAL(38,0))", f"CAST(({den}) AS DECIMAL(38,0))"
+    top = f"(abs({dn}) * CAST({2 * 10 ** scale} AS DECIMAL(38,0)) + abs({dd}))"
+    bottom = f"(abs({dd}) * 2)"
+    # Exact integer quotient of decimals: subtract the remainder, then divide.
+    dq = f"CAST(({top} - {top} % {bottom}) / {bottom} AS DECIMAL(38,0))"
+    slow = (f"CAST(CASE WHEN signum({dn}) * signum({dd}) < 0 THEN -{dq} ELSE {dq} END * {unit}"
+            f" AS DECIMAL({precision},{scale}))")
+    return f"CASE WHEN ({den}) != 0 THEN CASE WHEN {small} THEN {fast} ELSE {slow} END END"
+
+
 def div_half_up(num, den, scale: int, precision: int = 38) -> Column:
     """Exact ``num / den`` of two integers rounded half up (away from zero) to ``scale`` digits.
 
@@ -36,7 +54,12 @@ def div_half_up(num, den, scale: int, precision: int = 38) -> Column:
     While no intermediate can pass 2^62 the quotient is found in 64-bit
     integers and only the final value becomes a decimal (one decimal operation
     per row); larger operands take the same steps in 38-digit decimals.
+
+    ``num`` and ``den`` are SQL expressions (a column name is one) or Columns;
+    with two expressions the whole result is one parsed expression.
     """
+    if isinstance(num, str) and isinstance(den, str):
+        return F.expr(_div_half_up_sql(num, den, scale, precision))
     num, den = _c(num), _c(den)
     unit = F.lit(decimal.Decimal(1).scaleb(-scale))
     lnum, lden = num.cast("long"), den.cast("long")
@@ -57,8 +80,7 @@ def div_half_up(num, den, scale: int, precision: int = 38) -> Column:
 
 def ratio_or_zero(num, den, scale: int = 2, precision: int = 12) -> Column:
     """Half-up rounded ratio, 0 when the divisor is 0."""
-    den = _c(den)
-    return F.when(den == 0, F.lit(0).cast(f"decimal({precision},{scale})")).otherwise(
+    return F.when(_c(den) == 0, F.lit(0).cast(f"decimal({precision},{scale})")).otherwise(
         div_half_up(num, den, scale, precision))
 
 

@@ -112,10 +112,10 @@ def drive_io_history(deltas: DataFrame) -> DataFrame:
         F.sum("stall_ms").alias("_s"))
     return agg.select(
         "server_name", "drive", "minute", "interval_s", "reads", "writes",
-        div_half_up("_br", F.lit(MB), 2, 12).alias("read_mb"),
-        div_half_up("_bw", F.lit(MB), 2, 12).alias("write_mb"),
-        div_half_up("_br", F.col("interval_s") * MB, 2, 12).alias("read_mb_per_s"),
-        div_half_up("_bw", F.col("interval_s") * MB, 2, 12).alias("write_mb_per_s"),
+        div_half_up("_br", str(MB), 2, 12).alias("read_mb"),
+        div_half_up("_bw", str(MB), 2, 12).alias("write_mb"),
+        div_half_up("_br", f"interval_s * {MB}", 2, 12).alias("read_mb_per_s"),
+        div_half_up("_bw", f"interval_s * {MB}", 2, 12).alias("write_mb_per_s"),
         div0("_sr", "reads").alias("read_latency_ms"),
         div0("_sw", "writes").alias("write_latency_ms"),
         div0("_s", F.col("reads") + F.col("writes")).alias("latency_ms"))

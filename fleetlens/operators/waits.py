@@ -71,19 +71,19 @@ def _rank_and_cut(waits: DataFrame, snapshot: list[str], threshold: int, benign:
             .withColumn("_before", F.coalesce(F.sum("wait_time_ms").over(before), F.lit(0)))
             .where((F.col("_before").cast("decimal(38,0)") * 100)
                    < (F.col("_total").cast("decimal(38,0)") * threshold)))
-    ms, sig, n = F.col("wait_time_ms"), F.col("signal_wait_time_ms"), F.col("waiting_tasks_count")
-    res = ms - sig
+    ms, sig, n = "wait_time_ms", "signal_wait_time_ms", "waiting_tasks_count"
+    res = f"{ms} - {sig}"
     return rows.select(
         *snapshot,
         "rank", "wait_type",
-        div_half_up(ms, F.lit(1000), 2, 16).alias("wait_s"),
-        div_half_up(res, F.lit(1000), 2, 16).alias("resource_s"),
-        div_half_up(sig, F.lit(1000), 2, 16).alias("signal_s"),
-        n.cast("long").alias("waiting_tasks_count"),
-        div_half_up(ms * 100, F.col("_total"), 2, 5).alias("percentage"),
-        div_half_up(ms, n * 1000, 4, 16).alias("avg_wait_s"),
-        div_half_up(res, n * 1000, 4, 16).alias("avg_resource_s"),
-        div_half_up(sig, n * 1000, 4, 16).alias("avg_signal_s"),
+        div_half_up(ms, "1000", 2, 16).alias("wait_s"),
+        div_half_up(res, "1000", 2, 16).alias("resource_s"),
+        div_half_up(sig, "1000", 2, 16).alias("signal_s"),
+        F.col(n).cast("long").alias("waiting_tasks_count"),
+        div_half_up(f"{ms} * 100", "_total", 2, 5).alias("percentage"),
+        div_half_up(ms, f"{n} * 1000", 4, 16).alias("avg_wait_s"),
+        div_half_up(res, f"{n} * 1000", 4, 16).alias("avg_resource_s"),
+        div_half_up(sig, f"{n} * 1000", 4, 16).alias("avg_signal_s"),
         F.concat(F.lit(url_prefix), F.col("wait_type")).alias("help_url"),
     )
 
@@ -149,7 +149,7 @@ def signal_wait_share(wait_stats: DataFrame, limit_pct: float = 15) -> DataFrame
     """
     agg = wait_stats.groupBy(*K).agg(F.sum("wait_time_ms").alias("total_wait_ms"),
                                      F.sum("signal_wait_time_ms").alias("signal_wait_ms"))
-    pct = div_half_up(F.col("signal_wait_ms") * 100, F.col("total_wait_ms"), 2, 5)
+    pct = div_half_up("signal_wait_ms * 100", "total_wait_ms", 2, 5)
     return agg.select(
         *K, "total_wait_ms", "signal_wait_ms", pct.alias("signal_pct"),
         F.when(pct.isNotNull(), pct > F.lit(limit_pct)).alias("over_limit"))

@@ -4,6 +4,7 @@ import decimal
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import div_half_up, ratio_or_zero
 
@@ -29,9 +30,11 @@ def operands():
 
 
 @pytest.mark.parametrize("scale", [2, 4])
-def test_matches_exact_decimal_rounding(spark, scale):
+@pytest.mark.parametrize("as_sql", [True, False])
+def test_matches_exact_decimal_rounding(spark, scale, as_sql):
     df = spark.createDataFrame(operands(), "n long, d long")
-    got = df.select("n", "d", div_half_up("n", "d", scale).alias("r")).collect()
+    args = ("n", "d") if as_sql else (F.col("n"), F.col("d"))
+    got = df.select("n", "d", div_half_up(*args, scale).alias("r")).collect()
     wrong = [(r.n, r.d, r.r) for r in got if r.r != exact(r.n, r.d, scale)]
     assert wrong == []
 
