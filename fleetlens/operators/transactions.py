@@ -137,7 +137,8 @@ def transactions_from_requests(requests: DataFrame) -> tuple[DataFrame, DataFram
 
     A transaction with a running request is active (state 2); its begin time
     is taken as the earliest start of its requests in that capture, a lower
-    bound of its age.  Its name and type are not in the request rows.
+    bound of its age.  Its name and type are not in the request rows.  Each
+    view is a column-pruned aggregation of the requests that combines map-side.
     """
     rows = requests.where(F.col("transaction_id").isNotNull() & (F.col("transaction_id") > 0))
     transactions = rows.groupBy(*K, "transaction_id").agg(
@@ -172,13 +173,21 @@ def lock_wait_details(requests: DataFrame, sessions: DataFrame, sql_texts: DataF
         F.when(F.col("blocking_session_id") > 0, F.col("blocking_session_id"))
         .alias("blocking_session_id"),
         isolation_label("transaction_isolation_level").alias("isolation_level"))
-    ses = sessions.select(*K, "session_id", "login_name", "host_name").distinct()
+    # Only sessions and texts that some lock wait names are joined: the key sets
+    # come from the (few) lock waits, so the large tables are filtered by a
+    # semi join, which adaptive execution can broadcast, before they are joined.
+    wanted = waits.select(*K, F.col("request_session_id").alias("session_id")).unionByName(
+        waits.select(*K, F.col("blocking_session_id").alias("session_id"))).distinct()
+    ses = sessions.select(*K, "session_id", "login_name", "host_name") \
+        .join(wanted, [*K, "session_id"], "left_semi").distinct()
+    texts = batch_texts(sql_texts).join(waits.select(*K, "sql_handle").distinct(),
+                                        [*K, "sql_handle"], "left_semi")
     waiter = ses.select(*K, F.col("session_id").alias("request_session_id"), "login_name",
                         "host_name")
     holder = ses.select(*K, F.col("session_id").alias("blocking_session_id"),
                         F.col("login_name").alias("blocking_login_name"),
                         F.col("host_name").alias("blocking_host_name"))
-    out = waits.join(batch_texts(sql_texts), [*K, "sql_handle"], "left") \
+    out = waits.join(texts, [*K, "sql_handle"], "left") \
         .join(waiter, [*K, "request_session_id"], "left") \
         .join(holder, [*K, "blocking_session_id"], "left")
     return out.select(*K, "request_session_id", "request_id", "resource_database_id",
