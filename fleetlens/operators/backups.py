@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import idiv, quote_literal, quote_name, top_n
+from fleetlens.functions.columns import div_half_up, idiv, quote_literal, quote_name, top_n
 from fleetlens.sources.tables import read_table
 
 DB = ("server_name", "database_name")
@@ -148,6 +148,63 @@ def log_chain_breaks(backup_sets: DataFrame) -> DataFrame:
         (F.col("first_lsn") - F.col("prev_last_lsn")).cast("decimal(26,0)").alias("gap"))
 
 
+# Longest expected time between two regular backups of one kind, in minutes:
+# full backups daily (with an hour of slack), differentials twice a day, logs hourly.
+BACKUP_INTERVAL_LIMITS = {"D": 1500, "I": 720, "L": 60}
+
+
+def _regular(backup_sets: DataFrame, types: Sequence[str]) -> DataFrame:
+    """Backups of the given kinds that belong to the schedule (copy-only backups do not)."""
+    return backup_sets.where(F.col("type").isin(list(types)) & ~F.col("is_copy_only"))
+
+
+def backup_gaps(backup_sets: DataFrame, limits: dict[str, int] | None = None) -> DataFrame:
+    """Regular backups that started later after the previous backup of the same kind and
+    database than that kind's limit allows: a missed or late schedule.
+
+    ``gap_minutes`` is the whole minutes between the two starts.  The first
+    backup of a kind is never a gap.  One window per (database, kind): a
+    database's backup history is metadata, a few rows per hour at most.
+    """
+    limits = dict(BACKUP_INTERVAL_LIMITS if limits is None else limits)
+    limit = F.lit(None).cast("int")
+    for kind, minutes in limits.items():
+        limit = F.when(F.col("type") == kind, F.lit(minutes)).otherwise(limit)
+    w = Window.partitionBy(*DB, "type").orderBy("backup_start_date", "backup_set_id")
+    rows = _regular(backup_sets, list(limits)).select(
+        *DB, "type", "backup_set_id", "backup_start_date",
+        F.lag("backup_set_id").over(w).alias("prev_backup_set_id"),
+        F.lag("backup_start_date").over(w).alias("prev_backup_start_date"))
+    gap = idiv(F.expr("timestampdiff(MICROSECOND, prev_backup_start_date, backup_start_date)"),
+               F.lit(60_000_000))
+    rows = rows.withColumn("gap_minutes", gap.cast("long")).withColumn("limit_minutes", limit)
+    return rows.where(F.col("gap_minutes") > F.col("limit_minutes")).select(
+        *DB, _type_label().alias("backup_type"), "prev_backup_set_id", "backup_set_id",
+        "prev_backup_start_date", "backup_start_date", "gap_minutes", "limit_minutes")
+
+
+def full_backup_growth(backup_sets: DataFrame) -> DataFrame:
+    """Each regular full backup of a database beside the one before it: size, growth in MB
+    and percent, duration and throughput.
+
+    MB are 2^20 bytes, rounded half up to two places from exact values; growth
+    is NULL for a database's first full backup, the percentage also when the
+    previous size is 0, and throughput when the backup took no time.
+    """
+    w = Window.partitionBy(*DB).orderBy("backup_start_date", "backup_set_id")
+    rows = _regular(backup_sets, ["D"]).select(
+        *DB, "backup_set_id", "backup_start_date", "backup_size",
+        F.lag("backup_size").over(w).alias("prev_size"), _duration_ms().alias("duration_ms"))
+    mb = 1 << 20
+    return rows.select(
+        *DB, "backup_set_id", "backup_start_date",
+        div_half_up("backup_size", str(mb), 2, 18).alias("size_mb"),
+        div_half_up("backup_size - prev_size", str(mb), 2, 18).alias("growth_mb"),
+        div_half_up("(backup_size - prev_size) * 100", "prev_size", 2, 12).alias("growth_pct"),
+        "duration_ms",
+        div_half_up("backup_size * 1000", f"duration_ms * {mb}", 2, 18).alias("mb_per_s"))
+
+
 def backup_history_from(spark: SparkSession, root: str) -> DataFrame:
     return backup_history(read_table(spark, root, "backup_sets"),
                           read_table(spark, root, "backup_media"))
@@ -168,3 +225,11 @@ def log_restore_chain_from(spark: SparkSession, root: str) -> DataFrame:
 
 def log_chain_breaks_from(spark: SparkSession, root: str) -> DataFrame:
     return log_chain_breaks(read_table(spark, root, "backup_sets"))
+
+
+def backup_gaps_from(spark: SparkSession, root: str) -> DataFrame:
+    return backup_gaps(read_table(spark, root, "backup_sets"))
+
+
+def full_backup_growth_from(spark: SparkSession, root: str) -> DataFrame:
+    return full_backup_growth(read_table(spark, root, "backup_sets"))

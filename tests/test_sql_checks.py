@@ -36,6 +36,8 @@ QUERIES = {
     "log_chain_breaks": backups.log_chain_breaks_from,
     "backup_history": backups.backup_history_from,
     "log_restore_chain": backups.log_restore_chain_from,
+    "backup_gaps": backups.backup_gaps_from,
+    "full_backup_growth": backups.full_backup_growth_from,
     "xe_scheduler_health": xevents.xe_scheduler_health_from,
     "xe_wait_summary": xevents.xe_wait_summary_from,
     "xe_errors": xevents.xe_errors_from,
