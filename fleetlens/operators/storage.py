@@ -121,6 +121,38 @@ def drive_io_history(deltas: DataFrame) -> DataFrame:
         div0("_s", F.col("reads") + F.col("writes")).alias("latency_ms"))
 
 
+def drive_latency_daily(deltas: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per server, drive and day: active minutes, operations, the day's latency as a ratio of
+    sums, and the median, 95th percentile and worst of the per-minute read and write latency.
+
+    A minute's latency is its stall over its operations (minutes without
+    reads, or without writes, do not count for that side).  Percentiles come
+    from Spark's mergeable quantile sketch: the returned minute is within
+    ``1/accuracy`` of the day's minutes of the exact rank, and a drive-day
+    never gathers its minutes in one place.  Minutes are summed map-side per
+    (drive, minute) first, so a busy drive spreads over its minutes.
+    """
+    per_min = deltas.where(F.col("drive").isNotNull()).groupBy(
+        "server_name", "drive", "minute").agg(
+        F.sum("reads").alias("reads"), F.sum("writes").alias("writes"),
+        F.sum("stall_read_ms").alias("_sr"), F.sum("stall_write_ms").alias("_sw"))
+    r_lat = F.when(F.col("reads") > 0, F.col("_sr") / F.col("reads"))
+    w_lat = F.when(F.col("writes") > 0, F.col("_sw") / F.col("writes"))
+    q = F.array(F.lit(0.5), F.lit(0.95))
+    per_day = per_min.groupBy("server_name", "drive", F.to_date("minute").alias("day")).agg(
+        F.count(F.lit(1)).alias("minutes"), F.sum("reads").alias("reads"),
+        F.sum("writes").alias("writes"), F.sum("_sr").alias("_sr"), F.sum("_sw").alias("_sw"),
+        F.percentile_approx(r_lat, q, accuracy).alias("_rq"), F.max(r_lat).alias("_rmax"),
+        F.percentile_approx(w_lat, q, accuracy).alias("_wq"), F.max(w_lat).alias("_wmax"))
+    return per_day.select(
+        "server_name", "drive", "day", "minutes", "reads", "writes",
+        div0("_sr", "reads").alias("read_latency_ms"), div0("_sw", "writes").alias("write_latency_ms"),
+        F.round(F.col("_rq")[0], 2).alias("read_p50_ms"), F.round(F.col("_rq")[1], 2)
+        .alias("read_p95_ms"), F.round("_rmax", 2).alias("read_max_ms"),
+        F.round(F.col("_wq")[0], 2).alias("write_p50_ms"), F.round(F.col("_wq")[1], 2)
+        .alias("write_p95_ms"), F.round("_wmax", 2).alias("write_max_ms"))
+
+
 def io_latency_between(file_stats: DataFrame, master_files: DataFrame, before, after,
                        min_database_id: int = 5) -> DataFrame:
     """Per file, I/O between the samples in force at two moments, worst combined latency first.
@@ -292,6 +324,10 @@ def drive_io_history_from(spark: SparkSession, root: str) -> DataFrame:
     return drive_io_history(file_io_deltas_from(spark, root))
 
 
+def drive_latency_daily_from(spark: SparkSession, root: str) -> DataFrame:
+    return drive_latency_daily(file_io_deltas_from(spark, root))
+
+
 def io_latency_breaches_from(spark: SparkSession, root: str) -> DataFrame:
     return io_latency_breaches(file_io_deltas_from(spark, root),
                                read_table(spark, root, "master_files"))
