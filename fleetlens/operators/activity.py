@@ -137,17 +137,23 @@ def request_statements(requests: DataFrame, sql_texts: DataFrame) -> DataFrame:
     """
     req = requests.select(*REQUEST, "statement_start_offset", "statement_end_offset", "sql_handle")
     out = req.join(batch_texts(sql_texts), [*K, "sql_handle"], "left")
-    units = F.encode("text", "UTF-16LE")
-    start = idiv("statement_start_offset", F.lit(2))
-    end = F.when(F.col("statement_end_offset") == -1, F.lit(None)).otherwise(
-        idiv("statement_end_offset", F.lit(2)))
-    length_bytes = F.when(end.isNull(), F.octet_length(units)).otherwise((end - start + 1) * 2)
-    cut = F.when(length_bytes <= 0, F.lit(""))\
-        .otherwise(F.decode(F.substring(units, start * 2 + 1, length_bytes), "UTF-16LE"))
     return out.select(
         *REQUEST, "statement_start_offset", "statement_end_offset",
         F.regexp_replace("text", _CONTROL, "?").alias("batch_text"),
-        F.when(F.col("text").isNotNull(), F.regexp_replace(cut, _CONTROL, "?")).alias("statement"))
+        statement_text("text", "statement_start_offset", "statement_end_offset")
+        .alias("statement"))
+
+
+def statement_text(text: str, start_offset: str, end_offset: str) -> F.Column:
+    """The statement cut from a batch text by UTF-16 byte offsets (end inclusive, -1 = to the
+    end), with control characters shown as '?'; NULL without a text."""
+    units = F.encode(text, "UTF-16LE")
+    start = idiv(start_offset, F.lit(2))
+    end = F.when(F.col(end_offset) == -1, F.lit(None)).otherwise(idiv(end_offset, F.lit(2)))
+    length_bytes = F.when(end.isNull(), F.octet_length(units)).otherwise((end - start + 1) * 2)
+    cut = F.when(length_bytes <= 0, F.lit(""))\
+        .otherwise(F.decode(F.substring(units, start * 2 + 1, length_bytes), "UTF-16LE"))
+    return F.when(F.col(text).isNotNull(), F.regexp_replace(cut, _CONTROL, "?"))
 
 
 def completion_forecast(requests: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import idiv
+from fleetlens.functions.columns import idiv, top_n
+from fleetlens.operators.activity import statement_text
 from fleetlens.schemas import K
 from fleetlens.sources.tables import read_table
 
@@ -144,6 +145,51 @@ def observed_procedure_stats(requests: DataFrame, sql_texts: DataFrame) -> DataF
         F.col("writes").alias("total_writes"), "batch_text")
 
 
+STATEMENT = ("server_name", "sql_handle", "statement_start_offset", "statement_end_offset")
+
+
+def top_statements(requests: DataFrame, sql_texts: DataFrame, n: int = 20) -> DataFrame:
+    """Per server, the ``n`` statements seen using the most CPU, with executions, CPU, elapsed
+    time, reads and writes, and the statement cut from its batch.
+
+    A statement is a batch handle with its start and end offsets.  Request
+    counters are cumulative, so one execution of a statement (session,
+    request, start time) counts with its latest sample.  Totals are summed
+    map-side per statement, only the top ``n`` per server survive each task
+    before the per-server ranking, and only their texts are looked up.
+    """
+    cols = ["cpu_time", "total_elapsed_time", "reads", "writes", "logical_reads"]
+    runs = requests.where(F.col("sql_handle").isNotNull()).groupBy(
+        *STATEMENT, "session_id", "request_id", "start_time").agg(
+        F.max("captured_at").alias("last_seen"), *[F.max(c).alias(c) for c in cols])
+    per_stmt = runs.groupBy(*STATEMENT).agg(
+        F.count(F.lit(1)).alias("executions"), F.max("last_seen").alias("last_seen"),
+        *[F.sum(c).alias(c) for c in cols])
+    top = top_n(per_stmt, ["server_name"],
+                [F.col("cpu_time").desc(), F.hex("sql_handle"), F.col("statement_start_offset"),
+                 F.col("statement_end_offset")], n)
+    texts = sql_texts.join(top.select("server_name", "sql_handle").distinct(),
+                           ["server_name", "sql_handle"], "left_semi") \
+        .groupBy("server_name", "sql_handle").agg(
+            F.min(F.struct("captured_at", "text"))["text"].alias("text"))
+    out = top.join(texts, ["server_name", "sql_handle"], "left")
+    e = F.col("executions")
+    return out.select(
+        "server_name", "rank", "sql_handle", "statement_start_offset", "statement_end_offset",
+        "executions", "last_seen", F.col("cpu_time").alias("total_cpu_ms"),
+        idiv("cpu_time", e).alias("avg_cpu_ms"),
+        idiv("total_elapsed_time", e).alias("avg_elapsed_ms"),
+        F.col("reads").alias("total_reads"), F.col("writes").alias("total_writes"),
+        F.col("logical_reads").alias("total_logical_reads"),
+        statement_text("text", "statement_start_offset", "statement_end_offset")
+        .alias("statement"))
+
+
+def top_statements_from(spark: SparkSession, root: str) -> DataFrame:
+    """The top-CPU statements of each server from the request snapshots and batch texts."""
+    return top_statements(read_table(spark, root, "requests"), read_table(spark, root, "sql_texts"))
+
+
 def procedure_stats_from(spark: SparkSession, root: str) -> DataFrame:
     """Procedure statistics from the exported request snapshots and batch texts."""
     return observed_procedure_stats(read_table(spark, root, "requests"),

@@ -108,3 +108,27 @@ def test_procedure_figures_count_each_execution_once(spark):
     assert (r.total_cpu_ms, r.avg_cpu_ms) == (451, 150)
     assert (r.total_elapsed_ms, r.avg_elapsed_ms) == (850, 283)
     assert (r.avg_reads, r.avg_writes, r.batch_text) == (11, 2, "EXEC dbo.p")
+
+
+def test_top_statements_rank_cpu_per_server_and_cut_the_statement(spark):
+    h, g = b"\x21", b"\x22"
+    batch = "\U0001F600;SELECT 1;SELECT 2"      # the emoji is two UTF-16 units
+
+    def stmt(sid, cap, handle, start, end, cpu, server="s1"):
+        r = list(req(sid, cap, handle=handle, cpu=cpu, elapsed=2 * cpu, reads=1))
+        r[0], r[25], r[26] = server, start, end
+        return tuple(r)
+
+    rows = [stmt(51, C1, h, 6, 21, 100), stmt(51, C2, h, 6, 21, 400),    # one run, latest 400
+            stmt(52, C2, h, 6, 21, 50),
+            stmt(53, C2, h, 24, -1, 300),
+            stmt(54, C2, g, 0, -1, 10),
+            stmt(55, C2, g, 0, -1, 999, server="s2")]
+    texts = [("s1", C1, h, 5, None, batch), ("s1", C2, h, 5, None, batch),
+             ("s1", C2, g, 5, None, "x\x07y"), ("s2", C2, g, 5, None, "z")]
+    out = counters.top_statements(spark.createDataFrame(rows, REQUESTS),
+                                  spark.createDataFrame(texts, SQL_TEXTS), n=2).collect()
+    got = sorted((r.server_name, r.rank, r.executions, r.total_cpu_ms, r.avg_cpu_ms, r.statement)
+                 for r in out)
+    assert got == [("s1", 1, 2, 450, 225, "SELECT 1"), ("s1", 2, 1, 300, 300, "SELECT 2"),
+                   ("s2", 1, 1, 999, 999, "z")]
