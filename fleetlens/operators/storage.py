@@ -153,6 +153,31 @@ def drive_latency_daily(deltas: DataFrame, accuracy: int = 10000) -> DataFrame:
         .alias("write_p95_ms"), F.round("_wmax", 2).alias("write_max_ms"))
 
 
+def database_io_share(deltas: DataFrame) -> DataFrame:
+    """Per server, day and database: operations, MB read and written, stall, latency, and the
+    database's share of the server's I/O stall and bytes that day.
+
+    Shares are percentages rounded half up from exact values (NULL when the
+    server did nothing that day).  Deltas are summed map-side per (server,
+    day, database) first; the day totals are a window over those few rows.
+    """
+    per_db = deltas.groupBy("server_name", F.to_date("minute").alias("day"), "database_id").agg(
+        F.sum("reads").alias("reads"), F.sum("writes").alias("writes"),
+        F.sum("bytes_read").alias("_br"), F.sum("bytes_written").alias("_bw"),
+        F.sum("stall_ms").alias("stall_ms"))
+    day = Window.partitionBy("server_name", "day")
+    per_db = per_db.withColumn("_bytes", F.col("_br") + F.col("_bw")) \
+        .withColumn("_day_stall", F.sum("stall_ms").over(day)) \
+        .withColumn("_day_bytes", F.sum("_bytes").over(day))
+    return per_db.select(
+        "server_name", "day", "database_id", "reads", "writes",
+        div_half_up("_br", str(MB), 2, 18).alias("read_mb"),
+        div_half_up("_bw", str(MB), 2, 18).alias("write_mb"), "stall_ms",
+        div0("stall_ms", F.col("reads") + F.col("writes")).alias("latency_ms"),
+        div_half_up("stall_ms * 100", "_day_stall", 2, 5).alias("stall_share_pct"),
+        div_half_up("_bytes * 100", "_day_bytes", 2, 5).alias("bytes_share_pct"))
+
+
 def io_latency_between(file_stats: DataFrame, master_files: DataFrame, before, after,
                        min_database_id: int = 5) -> DataFrame:
     """Per file, I/O between the samples in force at two moments, worst combined latency first.
@@ -324,6 +349,10 @@ def drive_io_history_from(spark: SparkSession, root: str) -> DataFrame:
     return drive_io_history(file_io_deltas_from(spark, root))
 
 
+def database_io_share_from(spark: SparkSession, root: str) -> DataFrame:
+    return database_io_share(file_io_deltas_from(spark, root))
+
+
 def drive_latency_daily_from(spark: SparkSession, root: str) -> DataFrame:
     return drive_latency_daily(file_io_deltas_from(spark, root))
 

@@ -20,6 +20,7 @@ QUERIES = {
     "wait_interval_pareto": waits.wait_interval_pareto_from,
     "file_io_deltas": storage.file_io_deltas_from,
     "drive_io_history": storage.drive_io_history_from,
+    "database_io_share": storage.database_io_share_from,
     "io_latency_between": storage.io_latency_between_from,
     "file_growth_daily": storage.file_growth_daily_from,
     "server_uptime": activity.server_uptime_from,
