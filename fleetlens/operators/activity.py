@@ -191,6 +191,37 @@ def top_blockers(requests: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select(*K, "rank", "session_id", "blocked_count")
 
 
+def blocking_episodes(requests: DataFrame, servers: DataFrame, sessions: DataFrame) -> DataFrame:
+    """How long each session kept blocking others: runs of consecutive captures of its server
+    in which it blocked at least one request.
+
+    Captures are numbered per server (from the server snapshots and the
+    requests); a blocker's run breaks at the first capture in which it blocks
+    nobody.  A blocker is a session id with its login time (from the session
+    snapshot, the earliest if repeated), so a reused id starts a new run.  Per
+    run: first and last capture, number of captures, most requests blocked at
+    once and the longest wait among them.  Blocked rows are summed map-side per
+    (capture, blocker) first, so the windows see one row per blocker and capture.
+    """
+    blocked = requests.where((F.col("blocking_session_id") > 0)
+                             & (F.col("blocking_session_id") != F.col("session_id")))
+    per_cap = blocked.groupBy(*K, "blocking_session_id").agg(
+        F.count(F.lit(1)).alias("blocked"), F.max("wait_time").alias("max_wait"))
+    captures = servers.select(*K).unionByName(requests.select(*K)).distinct()
+    numbered = captures.withColumn("_no", F.row_number().over(
+        Window.partitionBy("server_name").orderBy("captured_at")))
+    logins = sessions.groupBy(*K, F.col("session_id").alias("blocking_session_id")).agg(
+        F.min("login_time").alias("login_time"))
+    rows = per_cap.join(numbered, list(K)).join(logins, [*K, "blocking_session_id"], "left")
+    blocker = ["server_name", "blocking_session_id", "login_time"]
+    run = F.col("_no") - F.row_number().over(Window.partitionBy(*blocker).orderBy("_no"))
+    return rows.withColumn("_run", run).groupBy(*blocker, "_run").agg(
+        F.min("captured_at").alias("first_captured_at"),
+        F.max("captured_at").alias("last_captured_at"),
+        F.count(F.lit(1)).alias("captures"), F.max("blocked").alias("max_blocked_requests"),
+        F.max("max_wait").alias("max_wait_ms")).drop("_run")
+
+
 def top_blocker_requests(requests: DataFrame, sessions: DataFrame, sql_texts: DataFrame,
                          n: int = 10) -> DataFrame:
     """The user-request detail of the requests run by each capture's top blocking sessions."""
@@ -431,6 +462,10 @@ def request_status_from(spark: SparkSession, root: str) -> DataFrame:
     return request_status(*_t(spark, root, "requests", "sessions", "sql_texts"))
 
 
+def blocking_episodes_from(spark: SparkSession, root: str) -> DataFrame:
+    return blocking_episodes(*_t(spark, root, "requests", "servers", "sessions"))
+
+
 def top_blockers_from(spark: SparkSession, root: str) -> DataFrame:
     return top_blockers(*_t(spark, root, "requests"))
 

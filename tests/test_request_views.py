@@ -132,3 +132,26 @@ def test_top_statements_rank_cpu_per_server_and_cut_the_statement(spark):
                  for r in out)
     assert got == [("s1", 1, 2, 450, 225, "SELECT 1"), ("s1", 2, 1, 300, 300, "SELECT 2"),
                    ("s2", 1, 1, 999, 999, "z")]
+
+
+def test_blocking_episodes_break_on_a_capture_without_blocking(spark):
+    from fleetlens.operators import activity
+    from fleetlens.schemas import SERVERS
+
+    caps = [C1 + dt.timedelta(minutes=i) for i in range(5)]
+    servers = [("s1", c, "i", "16", C1, 1, 8, 1, False, False, None, "c", 60, None) for c in caps]
+    rows = [req(60, caps[0], blocker=70, wait=10), req(61, caps[0], blocker=70, wait=50),
+            req(60, caps[1], blocker=70, wait=20),
+            req(62, caps[2]),                                     # 70 blocks nobody here
+            req(60, caps[3], blocker=70, wait=5),
+            req(63, caps[4], blocker=80, wait=7), req(64, caps[4], blocker=64, wait=9)]
+    sessions = [ses(70, c) for c in caps[:2]] + \
+        [("s1", caps[3], 70, C2, "h1", "prog", "iface", "app", "app", "dom", "usr", "running",
+          True, 2, 2, C1, 1)]                                     # id 70 reused by a new login
+    out = activity.blocking_episodes(spark.createDataFrame(rows, REQUESTS),
+                                     spark.createDataFrame(servers, SERVERS),
+                                     spark.createDataFrame(sessions, SESSIONS)).collect()
+    got = sorted((r.blocking_session_id, r.first_captured_at, r.captures, r.max_blocked_requests,
+                  r.max_wait_ms, r.login_time) for r in out)
+    assert got == [(70, caps[0], 2, 2, 50, C1), (70, caps[3], 1, 1, 5, C2),
+                   (80, caps[4], 1, 1, 7, None)]
