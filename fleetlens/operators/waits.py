@@ -110,6 +110,18 @@ def wait_interval_pareto(wait_stats: DataFrame, threshold: int = 95,
     from 0).  An interval in which any wait type's count or time falls (a
     service restart) is dropped whole.
     """
+    diff = wait_intervals(wait_stats)
+    out = _rank_and_cut(diff, [*K, "prev_captured_at"], threshold, benign, url_prefix)
+    return out.select(*K, "prev_captured_at", *PARETO_COLUMNS)
+
+
+def wait_intervals(wait_stats: DataFrame) -> DataFrame:
+    """Per server, each pair of consecutive captures and wait type: the waits accrued between
+    them (current minus previous; a wait type new in the later capture counts from 0).
+
+    An interval in which any wait type's count or time falls (a service
+    restart) is dropped whole.
+    """
     snaps = wait_stats.select(*K).distinct()
     order = Window.partitionBy("server_name").orderBy("captured_at")
     pairs = snaps.withColumn("prev_captured_at", F.lag("captured_at").over(order))
@@ -137,8 +149,32 @@ def wait_interval_pareto(wait_stats: DataFrame, threshold: int = 95,
     interval = Window.partitionBy(*K)
     diff = diff.withColumn("_fell", F.max("_fell").over(interval)).where(~F.col("_fell")) \
         .drop("_fell")
-    out = _rank_and_cut(diff, [*K, "prev_captured_at"], threshold, benign, url_prefix)
-    return out.select(*K, "prev_captured_at", *PARETO_COLUMNS)
+    return diff
+
+
+def wait_daily(wait_stats: DataFrame, benign: Iterable[str] = BENIGN_WAITS) -> DataFrame:
+    """Per server, day and wait type: the waits accrued over the day's capture intervals, ranked
+    by wait time, with seconds and the share of the day's non-benign wait time.
+
+    An interval belongs to the day of its later capture; intervals spanning a
+    restart are left out.  Benign wait types and types that did not wait that
+    day give no row.  Seconds are ``decimal(18,2)``, the share ``decimal(5,2)``,
+    rounded half up from exact values.
+    """
+    diff = wait_intervals(wait_stats).where(~F.col("wait_type").isin(list(benign)))
+    per_day = diff.groupBy("server_name", F.to_date("captured_at").alias("day"), "wait_type").agg(
+        F.count(F.lit(1)).alias("intervals"),
+        F.sum("waiting_tasks_count").alias("waiting_tasks_count"),
+        F.sum("wait_time_ms").alias("wait_time_ms"),
+        F.sum("signal_wait_time_ms").alias("signal_wait_time_ms")).where("wait_time_ms > 0")
+    day = Window.partitionBy("server_name", "day")
+    ranked = per_day.withColumn("_total", F.sum("wait_time_ms").over(day)).withColumn(
+        "rank", F.row_number().over(day.orderBy(F.col("wait_time_ms").desc(), "wait_type")))
+    return ranked.select(
+        "server_name", "day", "rank", "wait_type", "intervals", "waiting_tasks_count",
+        div_half_up("wait_time_ms", "1000", 2, 18).alias("wait_s"),
+        div_half_up("signal_wait_time_ms", "1000", 2, 18).alias("signal_s"),
+        div_half_up("wait_time_ms * 100", "_total", 2, 5).alias("percentage"))
 
 
 def signal_wait_share(wait_stats: DataFrame, limit_pct: float = 15) -> DataFrame:
@@ -163,5 +199,9 @@ def wait_interval_pareto_from(spark: SparkSession, root: str) -> DataFrame:
     return wait_interval_pareto(read_table(spark, root, "wait_stats"))
 
 
+def wait_daily_from(spark: SparkSession, root: str) -> DataFrame:
+    return wait_daily(read_table(spark, root, "wait_stats"))
+
+
 def signal_wait_share_from(spark: SparkSession, root: str) -> DataFrame:
     return signal_wait_share(read_table(spark, root, "wait_stats"))

@@ -67,3 +67,21 @@ def test_wait_pareto_matches_sql(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     sql = open(os.path.join(SQL_DIR, "wait_pareto.sql")).read()
     assert_same(waits.wait_pareto_from(spark, root), sql, root)
+
+
+def test_daily_waits_sum_intervals_skip_restarts_and_benign(spark):
+    day2 = T0 + dt.timedelta(days=1)
+    c = [T0, T0 + dt.timedelta(hours=1), day2, day2 + dt.timedelta(hours=1)]
+    rows = [("A", 1, 100, 10, c[0]), ("B", 1, 50, 0, c[0]), ("WAITFOR", 1, 1000, 0, c[0]),
+            ("A", 3, 400, 40, c[1]), ("B", 2, 150, 0, c[1]), ("WAITFOR", 2, 9000, 0, c[1]),
+            ("A", 4, 900, 90, c[2]), ("B", 2, 150, 0, c[2]), ("C", 1, 100, 0, c[2]),
+            ("A", 1, 10, 0, c[3]), ("B", 3, 999, 0, c[3])]       # A fell: a restart
+    out = {(r.day.day, r.wait_type): r for r in waits.wait_daily(_waits(spark, rows)).collect()}
+    # Day 1 has one interval (c0 -> c1): A 300 ms, B 100 ms; WAITFOR is benign.
+    assert (out[(2, "A")].rank, out[(2, "A")].wait_s, out[(2, "A")].percentage) == \
+        (1, Decimal("0.30"), Decimal("75.00"))
+    assert (out[(2, "B")].rank, out[(2, "B")].signal_s) == (2, Decimal("0.00"))
+    # Day 2: c1 -> c2 counts (A 500, C new from 0: 100, B idle); c2 -> c3 is a restart.
+    assert (out[(3, "A")].wait_s, out[(3, "A")].intervals, out[(3, "C")].wait_s) == \
+        (Decimal("0.50"), 1, Decimal("0.10"))
+    assert (3, "B") not in out and (2, "WAITFOR") not in out
