@@ -71,6 +71,37 @@ def login_drift(sql_logins: DataFrame, servers: DataFrame,
         "max_peer_modify_date")
 
 
+def login_activity(sessions: DataFrame) -> DataFrame:
+    """Per server, day and login: the user sessions seen, from how many hosts and programs,
+    the most at once, and when the login was first and last seen that day.
+
+    A session is its id with its login time, so a reused id counts again.
+    Distinct counts are planned by Spark as an aggregation on the login and
+    the counted value first, so a login with very many sessions spreads over
+    many tasks.
+    """
+    rows = sessions.where(F.col("is_user_process"))
+    day = ["server_name", F.to_date("captured_at").alias("day"), "login_name"]
+    per_day = rows.groupBy(*day).agg(
+        F.count_distinct("session_id", "login_time").alias("sessions"),
+        F.count_distinct("host_name").alias("hosts"),
+        F.count_distinct("program_name").alias("programs"),
+        F.min("captured_at").alias("first_seen"), F.max("captured_at").alias("last_seen"))
+    at_once = rows.groupBy("server_name", "captured_at", "login_name").agg(
+        F.count_distinct("session_id").alias("_n")).groupBy(*day).agg(
+        F.max("_n").alias("max_concurrent"))
+    at_once = at_once.withColumnRenamed("login_name", "_login")
+    # A login without a name is still a login: match names NULL-safely.
+    same = (F.col("login_name").eqNullSafe(F.col("_login")))
+    return per_day.join(at_once, ["server_name", "day"]).where(same).select(
+        "server_name", "day", "login_name", "sessions", "max_concurrent", "hosts", "programs",
+        "first_seen", "last_seen")
+
+
+def login_activity_from(spark: SparkSession, root: str) -> DataFrame:
+    return login_activity(read_table(spark, root, "sessions"))
+
+
 def login_drift_from(spark: SparkSession, root: str) -> DataFrame:
     return login_drift(read_table(spark, root, "sql_logins"), read_table(spark, root, "servers"))
 

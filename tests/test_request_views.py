@@ -155,3 +155,24 @@ def test_blocking_episodes_break_on_a_capture_without_blocking(spark):
                   r.max_wait_ms, r.login_time) for r in out)
     assert got == [(70, caps[0], 2, 2, 50, C1), (70, caps[3], 1, 1, 5, C2),
                    (80, caps[4], 1, 1, 7, None)]
+
+
+def test_login_activity_counts_sessions_hosts_and_peak(spark):
+    from fleetlens.operators import security
+
+    def s(sid, cap, login, host, login_time=C1, user=True):
+        r = list(ses(sid, cap, login=login, host=host))
+        r[3], r[12] = login_time, user
+        return tuple(r)
+
+    later = C1 + dt.timedelta(minutes=30)
+    rows = [s(51, C1, "app", "h1"), s(52, C1, "app", "h2"), s(52, C1, "app", "h2"),   # repeat
+            s(51, C2, "app", "h1"),
+            s(51, C2 + dt.timedelta(hours=1), "app", "h1", login_time=later),      # id reused
+            s(60, C1, None, "h3"), s(1, C1, "sa", None, user=False)]
+    out = {r.login_name: r for r in security.login_activity(
+        spark.createDataFrame(rows, SESSIONS)).collect()}
+    assert set(out) == {"app", None}
+    a = out["app"]
+    assert (a.sessions, a.max_concurrent, a.hosts, a.first_seen) == (3, 2, 2, C1)
+    assert (out[None].sessions, out[None].hosts) == (1, 1)

@@ -52,6 +52,7 @@ QUERIES = {
     "io_latency_breaches": storage.io_latency_breaches_from,
     "per_database_status": storage.per_database_status_from,
     "login_drift": security.login_drift_from,
+    "login_activity": security.login_activity_from,
     "login_password_plan": logins.login_password_plan_from,
     "login_state_plan": logins.login_state_plan_from,
     "login_create_plan": logins.login_create_plan_from,
