@@ -42,3 +42,33 @@ def test_another_server_never_changes_a_servers_ranking(spark, rows):
     alone = waits.wait_pareto(table(["s1"])).collect()
     both = waits.wait_pareto(table(["s1", "s2"])).where("server_name = 's1'").collect()
     assert sorted(alone) == sorted(both)
+
+
+def test_reports_of_one_server_do_not_depend_on_other_servers(spark, data_dir, tmp_path):
+    """Each per-server report gives a server the same rows whether or not other servers'
+    rows are in the export."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from fleetlens.operators import activity, backups, counters, security
+    from fleetlens.sources.tables import read_table
+    from tests.oracle import rows_of
+
+    root = os.path.join(data_dir, "sf0.01")
+    tables = ["wait_stats", "file_stats", "master_files", "requests", "sessions", "servers",
+              "sql_texts", "backup_sets"]
+    server = read_table(spark, root, "servers").select(F.min("server_name")).first()[0]
+    alone = str(tmp_path / "alone")
+    for t in tables:
+        read_table(spark, root, t).where(F.col("server_name") == server) \
+            .write.parquet(f"{alone}/{t}.parquet")
+    reports = [waits.wait_daily_from, storage.database_io_share_from,
+               storage.drive_latency_daily_from, activity.blocking_episodes_from,
+               security.login_activity_from, counters.top_statements_from,
+               backups.full_backup_growth_from, backups.backup_gaps_from]
+    for report in reports:
+        full = report(spark, root).where(F.col("server_name") == server)
+        single = report(spark, alone)
+        assert rows_of(full.toPandas(), full.columns) == rows_of(single.toPandas(), full.columns), \
+            report.__name__
