@@ -123,6 +123,22 @@ def xe_errors(xe_events: DataFrame) -> DataFrame:
     ], keep_xml=True)
 
 
+def xe_error_daily(errors: DataFrame) -> DataFrame:
+    """Per server, day, error number and severity: how many reports, the first and last report
+    time, and the message of the first report in file order.
+
+    Reads the typed error table of :func:`xe_errors`; the aggregation combines
+    map-side, so an error repeated millions of times moves as one row per task.
+    Events without a readable time fall on a NULL day.
+    """
+    return errors.groupBy(
+        "server_name", F.to_date("event_timestamp_utc").alias("day"), "error_number", "severity"
+    ).agg(F.count(F.lit(1)).alias("events"),
+          F.min("event_timestamp_utc").alias("first_utc"),
+          F.max("event_timestamp_utc").alias("last_utc"),
+          F.min_by("message", F.struct("file_name", "file_offset")).alias("first_message"))
+
+
 def xe_scheduler_health(xe_events: DataFrame) -> DataFrame:
     """Scheduler health events: CPU, idle, user and kernel time, faults, working set and memory."""
     return xe_typed(xe_events, "scheduler_monitor_system_health_ring_buffer_recorded", [
@@ -754,3 +770,7 @@ def xe_target_catalog(xe_sessions: DataFrame, xe_targets: DataFrame,
     file_name = parse_xml("target_data", {"File": {"@name": None}})
     return out.select("server_name", "session_name", "target_name", "target_package_guid",
                       F.get(file_name.getField("File"), 0).getField("_name").alias("file_path"))
+
+
+def xe_error_daily_from(spark: SparkSession, root: str) -> DataFrame:
+    return xe_error_daily(xe_errors_from(spark, root))

@@ -44,6 +44,7 @@ QUERIES = {
     "xe_scheduler_health": xevents.xe_scheduler_health_from,
     "xe_wait_summary": xevents.xe_wait_summary_from,
     "xe_errors": xevents.xe_errors_from,
+    "xe_error_daily": xevents.xe_error_daily_from,
     "xe_diagnostic_states": xevents.xe_diagnostic_states_from,
     "user_requests": activity.user_requests_from,
     "top_blocker_requests": activity.top_blocker_requests_from,
