@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import div0, div_half_up, trunc_minute
+from fleetlens.functions.columns import div0, div_half_up, epoch_micros, trunc_minute
 from fleetlens.sources.tables import read_table, work_dir
 
 FILE = ("server_name", "database_id", "file_id")
@@ -253,6 +253,43 @@ def file_growth_daily(file_stats: DataFrame) -> DataFrame:
     return agg.withColumn("growth_bytes", F.col("last_bytes") - F.col("first_bytes"))
 
 
+def file_fill_forecast(file_stats: DataFrame, master_files: DataFrame) -> DataFrame:
+    """Per file: how fast its on-disk size grows (least-squares bytes per day over its whole
+    history) and, at that pace, how many days are left until it reaches its maximum size.
+
+    The slope is Spark's ``regr_slope`` aggregate, which combines map-side, so
+    a file's history never gathers in one place.  The limit comes from the
+    file's latest catalogue row (``max_size`` in 8 KB pages; -1 is unlimited
+    and gives no forecast).  A file that is not growing gives no forecast; a
+    file already at its limit gives 0 days.
+    """
+    day_us = 86_400_000_000
+    # One point per sample (a repeated sample counts once; the larger size if copies
+    # differ).  This first aggregation shuffles by (file, sample time), so even a file
+    # holding a large share of all samples spreads over many tasks; the fit below then
+    # moves one partial row per file and task.
+    points = file_stats.where(F.col("size_on_disk_bytes").isNotNull()) \
+        .groupBy(*FILE, "captured_at").agg(F.max("size_on_disk_bytes").alias("_bytes")) \
+        .withColumn("_day", epoch_micros("captured_at") / F.lit(day_us))
+    fit = points.groupBy(*FILE).agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.min("captured_at").alias("first_sample"), F.max("captured_at").alias("last_sample"),
+        F.max_by("_bytes", "captured_at").alias("size_bytes"),
+        F.regr_slope(F.col("_bytes").cast("double"), "_day").alias("_slope"))
+    files = latest_files(master_files).select(
+        *FILE, "drive", "type",
+        F.when(F.col("max_size") > 0, F.col("max_size") * 8192).alias("max_size_bytes"))
+    out = fit.join(files, list(FILE), "left")
+    left = F.col("max_size_bytes") - F.col("size_bytes")
+    days = F.when(F.col("max_size_bytes").isNull(), F.lit(None)) \
+        .when(left <= 0, F.lit(0.0)) \
+        .when(F.col("_slope") > 0, left / F.col("_slope"))
+    return out.select(
+        *FILE, "drive", "type", "samples", "first_sample", "last_sample", "size_bytes",
+        F.round("_slope", 0).cast("long").alias("growth_bytes_per_day"), "max_size_bytes",
+        F.round(days, 1).alias("days_to_max_size"))
+
+
 def per_database_status(master_files: DataFrame, file_stats: DataFrame,
                         min_database_id: int = 5) -> DataFrame:
     """For every user database of each catalogue capture, OK or how many file-stats rows were rejected.
@@ -378,6 +415,11 @@ def io_latency_between_from(spark: SparkSession, root: str, before=None, after=N
                               min_database_id)
 
 
+def file_fill_forecast_from(spark: SparkSession, root: str) -> DataFrame:
+    return file_fill_forecast(read_table(spark, root, "file_stats"),
+                              read_table(spark, root, "master_files"))
+
+
 def file_growth_daily_from(spark: SparkSession, root: str) -> DataFrame:
     return file_growth_daily(read_table(spark, root, "file_stats"))
 

@@ -66,7 +66,8 @@ def test_reports_of_one_server_do_not_depend_on_other_servers(spark, data_dir, t
     reports = [waits.wait_daily_from, storage.database_io_share_from,
                storage.drive_latency_daily_from, activity.blocking_episodes_from,
                security.login_activity_from, counters.top_statements_from,
-               backups.full_backup_growth_from, backups.backup_gaps_from]
+               backups.full_backup_growth_from, backups.backup_gaps_from,
+               storage.file_fill_forecast_from]
     for report in reports:
         full = report(spark, root).where(F.col("server_name") == server)
         single = report(spark, alone)
