@@ -305,6 +305,13 @@ def cpu_load_history(ring_buffers: DataFrame, servers: DataFrame) -> DataFrame:
     A record seen in several overlapping captures appears once, from its
     earliest capture; the aggregation that picks it combines map-side.
     """
+    return cpu_records(ring_buffers, servers).orderBy(F.col("record_id").desc(),
+                                                      F.col("server_name"))
+
+
+def cpu_records(ring_buffers: DataFrame, servers: DataFrame) -> DataFrame:
+    """The rows of :func:`cpu_load_history` without its final ordering, for reports that
+    aggregate them (a global sort there would only add a range shuffle)."""
     rows = ring_buffers.where((F.col("ring_buffer_type") == "RING_BUFFER_SCHEDULER_MONITOR")
                               & F.col("record").contains("SystemHealth"))
     rows = rows.join(_server_ticks(servers), list(K))
@@ -326,7 +333,7 @@ def cpu_load_history(ring_buffers: DataFrame, servers: DataFrame) -> DataFrame:
         F.col("_r.sql_cpu").alias("sql_cpu"), F.col("_r.system_idle").alias("system_idle"))
     out = out.withColumn("other_cpu", (F.lit(100) - F.col("sql_cpu") - F.col("system_idle"))
                          .cast("int"))
-    return out.orderBy(F.col("record_id").desc(), F.col("server_name"))
+    return out
 
 
 def dedupe_captures(ring_buffers: DataFrame) -> DataFrame:
@@ -535,6 +542,30 @@ def ring_connectivity_from(spark: SparkSession, root: str) -> DataFrame:
     return ring_connectivity(read_table(spark, root, "ring_buffers"))
 
 
+def cpu_load_daily(history: DataFrame, busy_pct: int = 80, accuracy: int = 10000) -> DataFrame:
+    """Per server and day of the CPU history: records, average, 95th percentile and peak of the
+    engine's CPU, average and peak of other processes, and the records whose total CPU was at
+    or over ``busy_pct``.
+
+    Reads the rows of :func:`cpu_load_history` (one per record, about one a minute).
+    The percentile is Spark's mergeable quantile sketch (rank error at most
+    ``1/accuracy`` of the day's records); every figure combines map-side.
+    """
+    total = F.col("sql_cpu") + F.col("other_cpu")
+    return history.groupBy("server_name", F.to_date("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.round(F.avg("sql_cpu"), 2).alias("avg_sql_cpu"),
+        F.percentile_approx("sql_cpu", 0.95, accuracy).alias("p95_sql_cpu"),
+        F.max("sql_cpu").alias("max_sql_cpu"),
+        F.round(F.avg("other_cpu"), 2).alias("avg_other_cpu"),
+        F.max("other_cpu").alias("max_other_cpu"),
+        F.count_if(total >= busy_pct).alias("busy_records"))
+
+
+def cpu_load_daily_from(spark: SparkSession, root: str) -> DataFrame:
+    return cpu_load_daily(cpu_records(*_rs(spark, root)))
+
+
 def cpu_load_history_from(spark: SparkSession, root: str) -> DataFrame:
     return cpu_load_history(*_rs(spark, root))
 
