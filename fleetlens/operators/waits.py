@@ -177,6 +177,82 @@ def wait_daily(wait_stats: DataFrame, benign: Iterable[str] = BENIGN_WAITS) -> D
         div_half_up("wait_time_ms * 100", "_total", 2, 5).alias("percentage"))
 
 
+# Wait categories as the server's documentation groups wait types for query-store
+# wait statistics, as SQL LIKE patterns; the first category with a matching
+# pattern wins, and anything else is "Other".
+WAIT_CATEGORIES = (
+    ("CPU", ("SOS_SCHEDULER_YIELD",)),
+    ("Worker Thread", ("THREADPOOL",)),
+    ("Lock", ("LCK_M_%",)),
+    ("Latch", ("LATCH_%",)),
+    ("Buffer Latch", ("PAGELATCH_%",)),
+    ("Buffer IO", ("PAGEIOLATCH_%",)),
+    ("Compilation", ("RESOURCE_SEMAPHORE_QUERY_COMPILE",)),
+    ("SQL CLR", ("CLR%", "SQLCLR%")),
+    ("Mirroring", ("DBMIRROR%",)),
+    ("Transaction", ("XACT%", "DTC%", "TRAN_MARKLATCH_%", "MSQL_XACT_%", "TRANSACTION_MUTEX")),
+    ("Idle", ("SLEEP_%", "LAZYWRITER_SLEEP", "SQLTRACE_BUFFER_FLUSH",
+              "SQLTRACE_INCREMENTAL_FLUSH_SLEEP", "SQLTRACE_WAIT_ENTRIES", "FT_IFTS_SCHEDULER_IDLE_WAIT",
+              "XE_DISPATCHER_WAIT", "REQUEST_FOR_DEADLOCK_SEARCH", "LOGMGR_QUEUE", "ONDEMAND_TASK_QUEUE",
+              "CHECKPOINT_QUEUE", "XE_TIMER_EVENT")),
+    ("Preemptive", ("PREEMPTIVE_%",)),
+    ("Service Broker", ("BROKER_%",)),
+    ("Tran Log IO", ("LOGMGR", "LOGBUFFER", "LOGMGR_RESERVE_APPEND", "LOGMGR_FLUSH",
+                     "LOGMGR_PMM_LOG", "CHKPT", "WRITELOG")),
+    ("Network IO", ("ASYNC_NETWORK_IO", "NET_WAITFOR_PACKET", "PROXY_NETWORK_IO",
+                    "EXTERNAL_SCRIPT_NETWORK_IOF")),
+    ("Parallelism", ("CXPACKET", "CXCONSUMER", "EXCHANGE", "HT%", "BMP%", "BP%")),
+    ("Memory", ("RESOURCE_SEMAPHORE", "CMEMTHREAD", "CMEMPARTITIONED", "EE_PMOLOCK",
+                "MEMORY_ALLOCATION_EXT", "RESERVED_MEMORY_ALLOCATION_EXT", "MEMORY_GRANT_UPDATE")),
+    ("User Wait", ("WAITFOR", "WAIT_FOR_RESULTS", "BROKER_RECEIVE_WAITFOR")),
+    ("Tracing", ("TRACEWRITE", "SQLTRACE_LOCK", "SQLTRACE_FILE_BUFFER", "SQLTRACE_FILE_WRITE_IO_COMPLETION",
+                 "SQLTRACE_FILE_READ_IO_COMPLETION", "SQLTRACE_PENDING_BUFFER_WRITERS",
+                 "SQLTRACE_SHUTDOWN", "QUERY_TRACEOUT", "TRACE_EVTNOTIF")),
+    ("Full Text Search", ("FT_RESTART_CRAWL", "FULLTEXT GATHERER", "MSSEARCH", "FT_METADATA_MUTEX",
+                          "FT_IFTSHC_MUTEX", "FT_IFTSISM_MUTEX", "FT_IFTS_RWLOCK",
+                          "FT_COMPROWSET_RWLOCK", "FT_MASTER_MERGE", "FT_PROPERTYLIST_CACHE",
+                          "FT_MASTER_MERGE_COORDINATOR", "PWAIT_RESOURCE_SEMAPHORE_FT_PARALLEL_QUERY_SYNC")),
+    ("Other Disk IO", ("ASYNC_IO_COMPLETION", "IO_COMPLETION", "BACKUPIO", "WRITE_COMPLETION",
+                       "IO_QUEUE_LIMIT", "IO_RETRY")),
+    ("Log Rate Governor", ("LOG_RATE_GOVERNOR", "POOL_LOG_RATE_GOVERNOR",
+                           "HADR_THROTTLE_LOG_RATE_GOVERNOR", "INSTANCE_LOG_RATE_GOVERNOR")),
+    ("Replication", ("SE_REPL_%", "REPL_%", "HADR_%", "PWAIT_HADR_%", "REPLICA_WRITES",
+                     "FCB_REPLICA_WRITE", "FCB_REPLICA_READ", "PWAIT_HADRSIM")),
+)
+
+
+def wait_category_sql(col: str = "wait_type") -> str:
+    """The SQL ``CASE`` that names the category of a wait type (see ``WAIT_CATEGORIES``)."""
+    arms = []
+    for name, patterns in WAIT_CATEGORIES:
+        tests = " OR ".join(f"{col} LIKE '{p}'" for p in patterns)
+        arms.append(f"WHEN {tests} THEN '{name}'")
+    return "CASE " + " ".join(arms) + " ELSE 'Other' END"
+
+
+def wait_category_daily(wait_stats: DataFrame, benign: Iterable[str] = BENIGN_WAITS) -> DataFrame:
+    """Per server, day and wait category: the waits accrued over the day's capture intervals,
+    with seconds, signal seconds and the category's share of the day's non-benign wait time.
+
+    Intervals are those of :func:`wait_intervals` (restarts left out), each
+    belonging to the day of its later capture.  Shares are rounded half up
+    from exact values; categories that did not wait that day give no row.
+    """
+    diff = wait_intervals(wait_stats).where(~F.col("wait_type").isin(list(benign)))
+    per_day = diff.groupBy("server_name", F.to_date("captured_at").alias("day"),
+                           F.expr(wait_category_sql()).alias("category")).agg(
+        F.count_distinct("wait_type").alias("wait_types"),
+        F.sum("waiting_tasks_count").alias("waiting_tasks_count"),
+        F.sum("wait_time_ms").alias("wait_time_ms"),
+        F.sum("signal_wait_time_ms").alias("signal_wait_time_ms")).where("wait_time_ms > 0")
+    day = Window.partitionBy("server_name", "day")
+    return per_day.withColumn("_total", F.sum("wait_time_ms").over(day)).select(
+        "server_name", "day", "category", "wait_types", "waiting_tasks_count",
+        div_half_up("wait_time_ms", "1000", 2, 18).alias("wait_s"),
+        div_half_up("signal_wait_time_ms", "1000", 2, 18).alias("signal_s"),
+        div_half_up("wait_time_ms * 100", "_total", 2, 5).alias("percentage"))
+
+
 def signal_wait_share(wait_stats: DataFrame, limit_pct: float = 15) -> DataFrame:
     """Signal wait (time spent waiting for CPU after the resource was free) as a share of all waits.
 
@@ -203,5 +279,9 @@ def wait_daily_from(spark: SparkSession, root: str) -> DataFrame:
     return wait_daily(read_table(spark, root, "wait_stats"))
 
 
+def wait_category_daily_from(spark: SparkSession, root: str) -> DataFrame:
+    return wait_category_daily(read_table(spark, root, "wait_stats"))
+
+
 def signal_wait_share_from(spark: SparkSession, root: str) -> DataFrame:
     return signal_wait_share(read_table(spark, root, "wait_stats"))

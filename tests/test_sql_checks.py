@@ -19,6 +19,7 @@ QUERIES = {
     "signal_wait_share": waits.signal_wait_share_from,
     "wait_interval_pareto": waits.wait_interval_pareto_from,
     "wait_daily": waits.wait_daily_from,
+    "wait_category_daily": waits.wait_category_daily_from,
     "file_io_deltas": storage.file_io_deltas_from,
     "drive_io_history": storage.drive_io_history_from,
     "database_io_share": storage.database_io_share_from,

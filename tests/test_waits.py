@@ -85,3 +85,15 @@ def test_daily_waits_sum_intervals_skip_restarts_and_benign(spark):
     assert (out[(3, "A")].wait_s, out[(3, "A")].intervals, out[(3, "C")].wait_s) == \
         (Decimal("0.50"), 1, Decimal("0.10"))
     assert (3, "B") not in out and (2, "WAITFOR") not in out
+
+
+def test_wait_categories_first_match_wins(spark):
+    names = ["LCK_M_X", "PAGEIOLATCH_SH", "PAGELATCH_EX", "LATCH_EX", "HADR_THROTTLE_LOG_RATE_GOVERNOR",
+             "HADR_SYNC_COMMIT", "CXPACKET", "WRITELOG", "SOS_SCHEDULER_YIELD", "SOME_NEW_WAIT"]
+    df = spark.createDataFrame([(n,) for n in names], "wait_type string")
+    got = {r.wait_type: r.c for r in
+           df.selectExpr("wait_type", f"{waits.wait_category_sql()} AS c").collect()}
+    assert got == {"LCK_M_X": "Lock", "PAGEIOLATCH_SH": "Buffer IO", "PAGELATCH_EX": "Buffer Latch",
+                   "LATCH_EX": "Latch", "HADR_THROTTLE_LOG_RATE_GOVERNOR": "Log Rate Governor",
+                   "HADR_SYNC_COMMIT": "Replication", "CXPACKET": "Parallelism",
+                   "WRITELOG": "Tran Log IO", "SOS_SCHEDULER_YIELD": "CPU", "SOME_NEW_WAIT": "Other"}
