@@ -51,13 +51,13 @@ def test_reports_of_one_server_do_not_depend_on_other_servers(spark, data_dir, t
 
     from pyspark.sql import functions as F
 
-    from fleetlens.operators import activity, backups, counters, security
+    from fleetlens.operators import activity, backups, counters, ring, security, xevents
     from fleetlens.sources.tables import read_table
     from tests.oracle import rows_of
 
     root = os.path.join(data_dir, "sf0.01")
     tables = ["wait_stats", "file_stats", "master_files", "requests", "sessions", "servers",
-              "sql_texts", "backup_sets"]
+              "sql_texts", "backup_sets", "ring_buffers", "xe_events"]
     server = read_table(spark, root, "servers").select(F.min("server_name")).first()[0]
     alone = str(tmp_path / "alone")
     for t in tables:
@@ -67,7 +67,8 @@ def test_reports_of_one_server_do_not_depend_on_other_servers(spark, data_dir, t
                storage.drive_latency_daily_from, activity.blocking_episodes_from,
                security.login_activity_from, counters.top_statements_from,
                backups.full_backup_growth_from, backups.backup_gaps_from,
-               storage.file_fill_forecast_from]
+               storage.file_fill_forecast_from, waits.wait_category_daily_from,
+               ring.cpu_load_daily_from, xevents.xe_error_daily_from]
     for report in reports:
         full = report(spark, root).where(F.col("server_name") == server)
         single = report(spark, alone)
