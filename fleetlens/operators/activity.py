@@ -222,6 +222,31 @@ def blocking_episodes(requests: DataFrame, servers: DataFrame, sessions: DataFra
         F.max("max_wait").alias("max_wait_ms")).drop("_run")
 
 
+def idle_open_transactions(sessions: DataFrame, requests: DataFrame) -> DataFrame:
+    """Sleeping sessions that hold open transactions at a capture: who they are, how long
+    since their last request started (whole minutes), and how many requests they block.
+
+    Such a session holds its locks while doing nothing, a common cause of long
+    blocking.  Blocked requests are counted map-side per (capture, blocker)
+    before the join, so a session blocking thousands moves as one row per task.
+    """
+    idle = sessions.where((F.lower(F.col("status")) == "sleeping")
+                          & (F.col("open_transaction_count") > 0)).select(
+        *SESSION, "login_name", "host_name", "program_name", "login_time",
+        "last_request_start_time", "open_transaction_count").distinct()
+    blocked = requests.where(F.col("blocking_session_id") > 0).groupBy(
+        *K, F.col("blocking_session_id").alias("session_id")).agg(
+        F.count(F.lit(1)).alias("blocked_requests"))
+    out = idle.join(blocked, list(SESSION), "left")
+    return out.select(
+        *SESSION, "login_name", "host_name", "program_name", "login_time",
+        "last_request_start_time",
+        minutes_between("last_request_start_time", "captured_at").cast("long")
+        .alias("idle_minutes"),
+        "open_transaction_count",
+        F.coalesce("blocked_requests", F.lit(0)).cast("long").alias("blocked_requests"))
+
+
 def top_blocker_requests(requests: DataFrame, sessions: DataFrame, sql_texts: DataFrame,
                          n: int = 10) -> DataFrame:
     """The user-request detail of the requests run by each capture's top blocking sessions."""
@@ -466,6 +491,10 @@ def blocking_episodes_from(spark: SparkSession, root: str) -> DataFrame:
     return blocking_episodes(*_t(spark, root, "requests", "servers", "sessions"))
 
 
+def idle_open_transactions_from(spark: SparkSession, root: str) -> DataFrame:
+    return idle_open_transactions(*_t(spark, root, "sessions", "requests"))
+
+
 def top_blockers_from(spark: SparkSession, root: str) -> DataFrame:
     return top_blockers(*_t(spark, root, "requests"))
 

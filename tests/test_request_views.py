@@ -176,3 +176,23 @@ def test_login_activity_counts_sessions_hosts_and_peak(spark):
     a = out["app"]
     assert (a.sessions, a.max_concurrent, a.hosts, a.first_seen) == (3, 2, 2, C1)
     assert (out[None].sessions, out[None].hosts) == (1, 1)
+
+
+def test_idle_sessions_with_open_transactions_and_what_they_block(spark):
+    from fleetlens.operators import activity
+
+    def s(sid, status, trans, last_start):
+        r = list(ses(sid))
+        r[11], r[16], r[15] = status, trans, last_start
+        return tuple(r)
+
+    sessions = [s(70, "sleeping", 2, C1 - dt.timedelta(minutes=42, seconds=30)),
+                s(70, "sleeping", 2, C1 - dt.timedelta(minutes=42, seconds=30)),   # repeat
+                s(71, "running", 1, C1), s(72, "Sleeping", 0, C1), s(73, "sleeping", 1, None)]
+    rows = [req(80, blocker=70), req(81, blocker=70), req(82, blocker=71)]
+    out = {r.session_id: r for r in activity.idle_open_transactions(
+        spark.createDataFrame(sessions, SESSIONS), spark.createDataFrame(rows, REQUESTS)).collect()}
+    assert set(out) == {70, 73}
+    assert (out[70].idle_minutes, out[70].blocked_requests, out[70].open_transaction_count) == \
+        (43, 2, 2)
+    assert (out[73].idle_minutes, out[73].blocked_requests) == (None, 0)

@@ -32,6 +32,7 @@ QUERIES = {
     "client_programs": activity.client_programs_from,
     "top_blockers": activity.top_blockers_from,
     "blocking_episodes": activity.blocking_episodes_from,
+    "idle_open_transactions": activity.idle_open_transactions_from,
     "completion_forecast": activity.completion_forecast_from,
     "sql_text_catalog": activity.sql_text_catalog_from,
     "wait_resource_pages": activity.wait_resource_pages_from,
