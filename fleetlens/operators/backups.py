@@ -205,6 +205,27 @@ def full_backup_growth(backup_sets: DataFrame) -> DataFrame:
         div_half_up("backup_size * 1000", f"duration_ms * {mb}", 2, 18).alias("mb_per_s"))
 
 
+def log_backup_volume_daily(backup_sets: DataFrame) -> DataFrame:
+    """Per database and day: regular log backups, their total size in MB (2^20 bytes, half up)
+    and the longest gap between two of them that day, in whole minutes: how much log a
+    database writes, for sizing log space and backup storage.
+
+    A backup belongs to the day it started; the gap of a day's first backup is
+    measured from the previous day's last one.
+    """
+    w = Window.partitionBy(*DB).orderBy("backup_start_date", "backup_set_id")
+    logs = _regular(backup_sets, ["L"]).select(
+        *DB, "backup_start_date", "backup_size",
+        F.lag("backup_start_date").over(w).alias("_prev"))
+    gap = idiv(F.expr("timestampdiff(MICROSECOND, _prev, backup_start_date)"), F.lit(60_000_000))
+    per_day = logs.groupBy(*DB, F.to_date("backup_start_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("log_backups"), F.sum("backup_size").alias("_bytes"),
+        F.max(gap).cast("long").alias("max_gap_minutes"))
+    return per_day.select(*DB, "day", "log_backups",
+                          div_half_up("_bytes", str(1 << 20), 2, 18).alias("log_mb"),
+                          "max_gap_minutes")
+
+
 def backup_history_from(spark: SparkSession, root: str) -> DataFrame:
     return backup_history(read_table(spark, root, "backup_sets"),
                           read_table(spark, root, "backup_media"))
@@ -233,3 +254,7 @@ def backup_gaps_from(spark: SparkSession, root: str) -> DataFrame:
 
 def full_backup_growth_from(spark: SparkSession, root: str) -> DataFrame:
     return full_backup_growth(read_table(spark, root, "backup_sets"))
+
+
+def log_backup_volume_daily_from(spark: SparkSession, root: str) -> DataFrame:
+    return log_backup_volume_daily(read_table(spark, root, "backup_sets"))

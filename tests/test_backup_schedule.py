@@ -46,3 +46,16 @@ def test_full_backup_growth_exact_half_up(spark):
     assert (out[3].growth_mb, out[3].mb_per_s) == (Decimal("-0.01"), None)
     assert (out[3].size_mb, out[3].growth_pct) == (Decimal("2.99"), Decimal("-0.17"))
     assert (out[6].growth_pct, out[7].growth_pct) == (Decimal("-100.00"), None)
+
+
+def test_log_volume_per_day_with_longest_gap(spark):
+    rows = [bset(1, "L", 0, size=MB), bset(2, "L", 15, size=MB // 2),
+            bset(3, "L", 90, size=3), bset(4, "L", 60, size=MB, copy_only=True),
+            bset(5, "L", 1440 + 30, size=2 * MB), bset(6, "D", 10, size=99 * MB)]
+    out = {r.day.day: r for r in backups.log_backup_volume_daily(
+        spark.createDataFrame(rows, BACKUP_SETS)).collect()}
+    assert (out[2].log_backups, out[2].log_mb, out[2].max_gap_minutes) == \
+        (3, Decimal("1.50"), 75)
+    # The next day's first log backup is measured from the previous day's last one.
+    assert (out[3].log_backups, out[3].log_mb, out[3].max_gap_minutes) == \
+        (1, Decimal("2.00"), 1440 + 30 - 90)

@@ -43,6 +43,7 @@ QUERIES = {
     "log_restore_chain": backups.log_restore_chain_from,
     "backup_gaps": backups.backup_gaps_from,
     "full_backup_growth": backups.full_backup_growth_from,
+    "log_backup_volume_daily": backups.log_backup_volume_daily_from,
     "xe_scheduler_health": xevents.xe_scheduler_health_from,
     "xe_wait_summary": xevents.xe_wait_summary_from,
     "xe_errors": xevents.xe_errors_from,
