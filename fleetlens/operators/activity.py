@@ -247,6 +247,29 @@ def idle_open_transactions(sessions: DataFrame, requests: DataFrame) -> DataFram
         F.coalesce("blocked_requests", F.lit(0)).cast("long").alias("blocked_requests"))
 
 
+def server_restarts(servers: DataFrame) -> DataFrame:
+    """Every service restart seen in the server snapshots: the capture that first shows a new
+    start time, the previous capture, the old and new start times, and how long the service
+    had run before (whole minutes from the old start to the new one).
+
+    One start time per capture (the latest if a capture repeats with different
+    values); the window runs over each server's captures, a few per minute at
+    most, after that map-side aggregation.
+    """
+    caps = servers.groupBy(*K).agg(F.max("sqlserver_start_time").alias("start_time"))
+    w = Window.partitionBy("server_name").orderBy("captured_at")
+    rows = caps.select(*K, "start_time",
+                       F.lag("captured_at").over(w).alias("previous_captured_at"),
+                       F.lag("start_time").over(w).alias("previous_start_time"))
+    restarted = rows.where(F.col("previous_start_time").isNotNull()
+                           & (F.col("start_time") != F.col("previous_start_time")))
+    return restarted.select(
+        "server_name", F.col("captured_at").alias("detected_at"), "previous_captured_at",
+        "previous_start_time", F.col("start_time").alias("new_start_time"),
+        minutes_between("previous_start_time", "start_time").cast("long")
+        .alias("uptime_before_minutes"))
+
+
 def top_blocker_requests(requests: DataFrame, sessions: DataFrame, sql_texts: DataFrame,
                          n: int = 10) -> DataFrame:
     """The user-request detail of the requests run by each capture's top blocking sessions."""
@@ -495,6 +518,10 @@ def idle_open_transactions_from(spark: SparkSession, root: str) -> DataFrame:
     return idle_open_transactions(*_t(spark, root, "sessions", "requests"))
 
 
+def server_restarts_from(spark: SparkSession, root: str) -> DataFrame:
+    return server_restarts(*_t(spark, root, "servers"))
+
+
 def top_blockers_from(spark: SparkSession, root: str) -> DataFrame:
     return top_blockers(*_t(spark, root, "requests"))
 

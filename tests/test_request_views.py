@@ -196,3 +196,19 @@ def test_idle_sessions_with_open_transactions_and_what_they_block(spark):
     assert (out[70].idle_minutes, out[70].blocked_requests, out[70].open_transaction_count) == \
         (43, 2, 2)
     assert (out[73].idle_minutes, out[73].blocked_requests) == (None, 0)
+
+
+def test_server_restarts_from_start_time_changes(spark):
+    from fleetlens.operators import activity
+    from fleetlens.schemas import SERVERS
+
+    def snap(minutes, start):
+        return ("s1", C1 + dt.timedelta(minutes=minutes), "i", "16", start, 1, 8, 1, False, False,
+                None, "c", 60, None)
+
+    s0, s1 = C1 - dt.timedelta(days=2, minutes=30), C1 + dt.timedelta(minutes=12, seconds=5)
+    rows = [snap(0, s0), snap(10, s0), snap(10, s0), snap(20, s1), snap(30, s1)]
+    out = activity.server_restarts(spark.createDataFrame(rows, SERVERS)).collect()
+    assert [(r.detected_at, r.previous_captured_at, r.new_start_time, r.uptime_before_minutes)
+            for r in out] == [(C1 + dt.timedelta(minutes=20), C1 + dt.timedelta(minutes=10), s1,
+                               2 * 1440 + 30 + 12)]

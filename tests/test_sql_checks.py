@@ -26,6 +26,7 @@ QUERIES = {
     "io_latency_between": storage.io_latency_between_from,
     "file_growth_daily": storage.file_growth_daily_from,
     "server_uptime": activity.server_uptime_from,
+    "server_restarts": activity.server_restarts_from,
     "server_catalog": activity.server_catalog_from,
     "replica_peers": activity.replica_peers_from,
     "activity_counts": activity.activity_counts_from,
