@@ -290,6 +290,24 @@ def file_fill_forecast(file_stats: DataFrame, master_files: DataFrame) -> DataFr
         F.round(days, 1).alias("days_to_max_size"))
 
 
+def database_growth_daily(file_stats: DataFrame) -> DataFrame:
+    """Per server, database and day: files sampled, on-disk size at the day's first and last
+    samples summed over the database's files, and the growth, in MB (2^20 bytes, half up).
+
+    Built on :func:`file_growth_daily`, whose per-file aggregation combines
+    map-side, so the database rollup only sees one row per file and day.
+    """
+    per_db = file_growth_daily(file_stats).groupBy("server_name", "database_id", "day").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("first_bytes").alias("_first"),
+        F.sum("last_bytes").alias("_last"), F.sum("growth_bytes").alias("_growth"))
+    mb = str(MB)
+    return per_db.select(
+        "server_name", "database_id", "day", "files",
+        div_half_up("_first", mb, 2, 18).alias("first_mb"),
+        div_half_up("_last", mb, 2, 18).alias("last_mb"),
+        div_half_up("_growth", mb, 2, 18).alias("growth_mb"))
+
+
 def per_database_status(master_files: DataFrame, file_stats: DataFrame,
                         min_database_id: int = 5) -> DataFrame:
     """For every user database of each catalogue capture, OK or how many file-stats rows were rejected.
@@ -420,6 +438,10 @@ def file_fill_forecast_from(spark: SparkSession, root: str) -> DataFrame:
                               read_table(spark, root, "master_files"))
 
 
+def database_growth_daily_from(spark: SparkSession, root: str) -> DataFrame:
+    return database_growth_daily(read_table(spark, root, "file_stats"))
+
+
 def file_growth_daily_from(spark: SparkSession, root: str) -> DataFrame:
     return file_growth_daily(read_table(spark, root, "file_stats"))
 

@@ -25,6 +25,7 @@ QUERIES = {
     "database_io_share": storage.database_io_share_from,
     "io_latency_between": storage.io_latency_between_from,
     "file_growth_daily": storage.file_growth_daily_from,
+    "database_growth_daily": storage.database_growth_daily_from,
     "server_uptime": activity.server_uptime_from,
     "server_restarts": activity.server_restarts_from,
     "server_catalog": activity.server_catalog_from,
