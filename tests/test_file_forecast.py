@@ -41,3 +41,18 @@ def test_slope_and_days_left(spark):
     assert (out[2].growth_bytes_per_day, out[2].days_to_max_size) == (-100, None)
     assert (out[3].max_size_bytes, out[3].days_to_max_size) == (None, None)
     assert out[4].days_to_max_size == 0.0
+
+
+def test_database_growth_sums_first_and_last_sizes_of_its_files(spark):
+    from decimal import Decimal
+
+    mb = 1 << 20
+    rows = [sample(1, 1, 10 * mb), sample(1, 20, 12 * mb), sample(1, 20, 12 * mb),  # repeat
+            sample(2, 2, 5 * mb), sample(2, 3, None), sample(2, 23, 5 * mb - 1),
+            sample(1, 25, 12 * mb)]                                               # next day
+    out = {r.day.day: r for r in storage.database_growth_daily(
+        spark.createDataFrame(rows, FILE_STATS)).collect()}
+    first = out[2]
+    assert (first.files, first.first_mb, first.last_mb, first.growth_mb) == \
+        (2, Decimal("15.00"), Decimal("17.00"), Decimal("2.00"))
+    assert (out[3].files, out[3].growth_mb) == (1, Decimal("0.00"))
