@@ -228,9 +228,9 @@ def encode_documents(docs: DataFrame, text: str = "text", tokenizer_dir: str | N
     """
     path = _rank_path(tokenizer_dir)
 
+    @F.arrow_udf("array<int>")
     def run(column: pa.Array) -> pa.Array:
-        encoder = run.__dict__.setdefault("encoder", None) or TextEncoder(read_ranks(path))
-        run.encoder = encoder
+        encoder = texts.kept_in_worker(path, lambda: TextEncoder(read_ranks(path)))
         out = []
         batch = pa.RecordBatch.from_arrays([column], ["text"])
         for part in texts.slices(batch, "text"):
@@ -238,8 +238,7 @@ def encode_documents(docs: DataFrame, text: str = "text", tokenizer_dir: str | N
             out.append(pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(flat.astype(np.int32))))
         return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
 
-    run.__annotations__ = {"column": pa.Array, "return": pa.Array}
-    return docs.withColumn(ids, F.arrow_udf(run, "array<int>")(F.col(text)))
+    return docs.withColumn(ids, run(F.col(text)))
 
 
 def round_trip(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
@@ -253,7 +252,7 @@ def round_trip(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     path = _rank_path(tokenizer_dir)
 
     def run(batches):
-        encoder = TextEncoder(read_ranks(path))
+        encoder = texts.kept_in_worker(path, lambda: TextEncoder(read_ranks(path)))
         decimal = pa.array([b",%d" % i for i in range(len(encoder.token_bytes))], pa.binary())
         sha = hashlib.sha256
         for batch in batches:

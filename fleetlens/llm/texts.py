@@ -7,7 +7,9 @@ slice and gathered back with Arrow's ``take``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
+from types import ModuleType
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +38,18 @@ class Words(NamedTuple):
         return binary_array(self.offsets, self.data)
 
 
+def kept_in_worker(name: str, make: Callable):
+    """What ``make()`` returned the first time in this process.
+
+    Python workers outlive tasks, but functions shipped by value start each task
+    with fresh globals; this keeps vocabularies and encoded words for the next.
+    """
+    held = sys.modules.setdefault("_kept_in_worker", ModuleType("_kept_in_worker"))
+    if not hasattr(held, name):
+        setattr(held, name, make())
+    return getattr(held, name)
+
+
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts hold about ``max_bytes``; a longer text stays whole."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)

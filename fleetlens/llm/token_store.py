@@ -185,7 +185,7 @@ def write_shards(docs: DataFrame, path: str, id_col: str = "doc_id", text: str =
         from pyspark import TaskContext
 
         part, shard, held, size = TaskContext.get().partitionId(), 0, [], 0
-        tokenizer = UnitTokenizer(file)
+        tokenizer = texts.kept_in_worker(file, lambda: UnitTokenizer(file))
 
         def close():
             ids = np.concatenate([h[0] for h in held])
