@@ -124,8 +124,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str, id_col: str = "doc_id"
 
     found = labelled_sample(docs, labels, label, id_col, text, sample) \
         .mapInArrow(run, "label int, row array<float>").toPandas()
-    rows = np.array(found["row"].tolist(), np.float32).reshape(len(found), -1)
-    return grow(rows if len(found) else np.zeros((0, 1), np.float32), found["label"].to_numpy(float))
+    rows = np.array(found["row"].tolist(), np.float32) if len(found) else np.zeros((0, 1), np.float32)
+    return grow(rows, found["label"].to_numpy(float))
 
 
 def score(docs: DataFrame, forest: Forest, text: str = "text", score_col: str = "score") -> DataFrame:

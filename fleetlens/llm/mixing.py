@@ -22,7 +22,6 @@ from fleetlens.llm.texts import WORD
 
 #: Ranges of the rank histogram of each source.
 RANGES = 4096
-ALL = Window.partitionBy(F.lit(0))  # over one row per source
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, limit: float) -> DataFrame:
@@ -38,16 +37,17 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, lim
         .withColumn("fill", F.try_divide(limit * F.col("source_size"), "weight"))
     # In order of the level at which they fill up: a source is full if the sources
     # before it are full and an equal split of the rest would still fill it.
+    every = Window.partitionBy()
     order = Window.orderBy("fill", F.col("source").asc_nulls_last())
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     after = order.rowsBetween(0, Window.unboundedFollowing)
-    mix = share * F.sum("source_size").over(ALL)
+    mix = share * F.sum("source_size").over(every)
     rest = mix - limit * F.coalesce(F.sum("source_size").over(before), F.lit(0))
     table = table.withColumn("mix", mix) \
         .withColumn("full", rest >= F.col("fill") * F.sum("weight").over(after))
     level = F.try_divide(
-        F.col("mix") - limit * F.sum(F.when(F.col("full"), F.col("source_size")).otherwise(0)).over(ALL),
-        F.sum(F.when(F.col("full"), 0.0).otherwise(F.col("weight"))).over(ALL))
+        F.col("mix") - limit * F.sum(F.when(F.col("full"), F.col("source_size")).otherwise(0)).over(every),
+        F.sum(F.when(F.col("full"), 0.0).otherwise(F.col("weight"))).over(every))
     return table.withColumn("target", F.when(F.col("full"), limit * F.col("source_size"))
                             .otherwise(F.col("weight") * level)).select("source", "source_size", "target")
 

@@ -120,7 +120,10 @@ def split_units(texts: pa.Array) -> Words:
         letter[1:] |= accented
         other = (after < 128) & (((after | 32) - np.uint8(97)) >= 26)
         cut[1:] |= letter & other
-        cut[1:] |= (before >= 9) & (before <= 13) & visible
+        # The last of several line breaks is a match of its own: cut on both sides of it.
+        alone = (before >= 9) & (before <= 13) & visible
+        cut[1:] |= alone
+        cut[:-1] |= alone
         filled = at[:-1] < at[1:]
         ends = at[1:][filled] - 1
         cut[ends] &= raw[ends] != 32

@@ -26,7 +26,7 @@ from fleetlens.llm.sampling import labelled_sample
 ship_by_value(__name__)
 
 #: Labelled documents that training reads at most, and windows of each.
-SAMPLE, SAMPLE_WINDOWS = 5000, 10
+SAMPLE, SAMPLE_WINDOWS = 4000, 10
 WINDOW, STEP = 48, 36
 #: Vector length, states per direction, hashed word and n-gram vectors.
 WIDTH, STATES, ROWS = 12, 8, 1 << 14
@@ -166,7 +166,7 @@ class Network:
             on_words += on_inputs @ self.w[f"in_{side}"].T
         return g, on_words
 
-    def window_logits(self, words: texts.Words, start, length, size: int = 4096) -> np.ndarray:
+    def window_logits(self, words: texts.Words, start, length, size: int = 2048) -> np.ndarray:
         """Logits of windows over the words of a slice."""
         coded = words.array().dictionary_encode()
         codes = np.append(coded.indices.to_numpy(), len(coded.dictionary))
