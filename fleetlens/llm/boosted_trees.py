@@ -108,7 +108,8 @@ def grow(rows: np.ndarray, labels: np.ndarray) -> Forest:
         value = RATE * np.bincount(leaf, slope, inner + 1) / (np.bincount(leaf, bend, inner + 1) + 1)
         logit += value[leaf]
         trees.append((feature, limit, value))
-    parts = [np.array([t[i] for t in trees]).reshape(len(trees), -1) for i in range(3)]
+    parts = [np.array([t[i] for t in trees]).reshape(len(trees), size) for i, size in enumerate(
+        (inner, inner, inner + 1))]
     return Forest(start, parts[0].astype(np.int64), parts[1], parts[2])
 
 

@@ -114,6 +114,9 @@ def split_units(texts: pa.Array) -> Words:
     if len(raw):
         before, after = raw[:-1], raw[1:]
         visible = (after > 32) & (after != 127) & ((after < 128) | (after == 0xC3) | (after > 0xE3))
+        filled = at[:-1] < at[1:]
+        heads = at[:-1][filled]
+        visible[heads[1:] - 1] = False  # what follows there is another text
         cut[:-1] = (before == 32) & visible
         letter = ((before | 32) - np.uint8(97)) < 26
         accented = (before[1:] >= 128) & (before[1:] != 0x97) & (before[1:] != 0xB7) & (before[:-1] == 0xC3)
@@ -124,10 +127,7 @@ def split_units(texts: pa.Array) -> Words:
         alone = (before >= 9) & (before <= 13) & visible
         cut[1:] |= alone
         cut[:-1] |= alone
-        filled = at[:-1] < at[1:]
-        ends = at[1:][filled] - 1
-        cut[ends] &= raw[ends] != 32
-        cut[at[:-1][filled]] = True
+        cut[heads] = True
     starts = np.flatnonzero(cut)
     return Words(raw, np.append(starts, len(raw)), np.searchsorted(starts, at))
 
