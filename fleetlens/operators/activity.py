@@ -151,8 +151,13 @@ def statement_text(text: str, start_offset: str, end_offset: str) -> F.Column:
     start = idiv(start_offset, F.lit(2))
     end = F.when(F.col(end_offset) == -1, F.lit(None)).otherwise(idiv(end_offset, F.lit(2)))
     length_bytes = F.when(end.isNull(), F.octet_length(units)).otherwise((end - start + 1) * 2)
-    cut = F.when(length_bytes <= 0, F.lit(""))\
-        .otherwise(F.decode(F.substring(units, start * 2 + 1, length_bytes), "UTF-16LE"))
+    # An offset may cut a surrogate pair in half; the half that is left becomes U+FFFD.
+    part, unknown = F.substring(units, start * 2 + 1, length_bytes), F.lit(b"\xfd\xff")
+    part = F.when(F.substring(part, 2, 1).between(F.lit(b"\xdc"), F.lit(b"\xdf")),
+                  F.concat(unknown, F.substring(part, F.lit(3), F.octet_length(part)))).otherwise(part)
+    part = F.when(F.substring(part, -1, 1).between(F.lit(b"\xd8"), F.lit(b"\xdb")),
+                  F.concat(F.substring(part, F.lit(1), F.octet_length(part) - 2), unknown)).otherwise(part)
+    cut = F.when(length_bytes <= 0, F.lit("")).otherwise(F.decode(part, "UTF-16LE"))
     return F.when(F.col(text).isNotNull(), F.regexp_replace(cut, _CONTROL, "?"))
 
 

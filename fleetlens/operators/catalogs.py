@@ -149,7 +149,7 @@ def instance_settings(registry_values: DataFrame) -> DataFrame:
     """
     mapping = F.create_map(*[x for (path, value), col in REGISTRY_SETTINGS.items()
                              for x in (F.lit(f"{path}|{value}".lower()), F.lit(col))])
-    suffix = F.regexp_extract(F.lower("key_path"),
+    suffix = F.regexp_extract(F.regexp_replace(F.lower("key_path"), r"\\+$", ""),
                               r"(supersocketnetlib(\\[a-z]+)*|mssqlserver(\\parameters)?)$", 1)
     keyed = registry_values.withColumn(
         "setting", mapping[F.concat(suffix, F.lit("|"), F.lower("value_name"))])

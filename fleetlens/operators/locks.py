@@ -1,43 +1,21 @@
 """Locks: most-locked objects, sessions holding the most locks, and their requests.
 
-The reports take a lock list shaped like the server's lock view
-(``req_spid, rsc_dbid, rsc_objid, rsc_type``).  When no lock export exists,
-:func:`locks_from_waits` derives one from lock waits: a request waiting on a
-lock resource names that resource and the session that holds it.
+The reports take a list of held locks, one row each
+(``req_spid, rsc_dbid, rsc_objid, rsc_type``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import top_n
 from fleetlens.operators.activity import SESSION, USER_REQUEST_COLUMNS, user_requests
 from fleetlens.schemas import K
-from fleetlens.sources.tables import read_table
 
 OBJECT = ("rsc_dbid", "rsc_objid", "rsc_type")
 
 
-def locks_from_waits(requests: DataFrame) -> DataFrame:
-    """Locks seen through lock waits: the blocker holds a lock on the waited-for resource.
-
-    Resources look like ``KEY: db:hobt (hash)``, ``OBJECT: db:object:0``,
-    ``PAGE: db:file:page`` or ``RID: db:file:page:slot``; the object is the
-    second number (hobt or object id; the file for pages and rows).
-    """
-    res = F.trim("wait_resource")
-    kind = F.upper(F.regexp_extract(res, r"^([A-Za-z_]+):", 1))
-    body = F.regexp_extract(res, r"^[A-Za-z_]+:\s*(\d+):(\d+)", 0)
-    waits = requests.where(F.col("wait_type").startswith("LCK_M_")
-                           & (F.col("blocking_session_id") > 0))
-    return waits.select(
-        *K, F.col("blocking_session_id").alias("req_spid"),
-        F.regexp_extract(body, r"(\d+):(\d+)", 1).try_cast("int").alias("rsc_dbid"),
-        F.regexp_extract(body, r"(\d+):(\d+)", 2).try_cast("bigint").alias("rsc_objid"),
-        F.when(kind != "", kind).alias("rsc_type")).where(F.col("rsc_dbid").isNotNull())
-
-
 def top_lock_sessions(lock_info: DataFrame, n: int = 10) -> DataFrame:
     """Per capture, the ``n`` sessions holding the most locks (ties: lower session id)."""
     c = lock_info.groupBy(*K, F.col("req_spid").alias("session_id")).agg(
@@ -74,21 +52,3 @@ def hot_object_requests(lock_info: DataFrame, requests: DataFrame, sessions: Dat
         cols = [*SESSION, "request_id", "command", "status", "wait_type", "wait_resource",
                 "cpu_time", "login_name", "host_name"]
     return detail.join(sess, list(SESSION)).select(*cols, "lock_rank", "locks")
-
-
-def _locks(spark, root):
-    return locks_from_waits(read_table(spark, root, "requests"))
-
-
-def top_lock_sessions_from(spark: SparkSession, root: str) -> DataFrame:
-    return top_lock_sessions(_locks(spark, root))
-
-
-def top_locked_objects_from(spark: SparkSession, root: str) -> DataFrame:
-    return top_locked_objects(_locks(spark, root))
-
-
-def hot_object_requests_from(spark: SparkSession, root: str) -> DataFrame:
-    return hot_object_requests(_locks(spark, root), read_table(spark, root, "requests"),
-                               read_table(spark, root, "sessions"),
-                               read_table(spark, root, "sql_texts"))

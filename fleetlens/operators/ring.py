@@ -379,10 +379,12 @@ def ring_memory_clerks(ring_buffers: DataFrame, servers: DataFrame) -> DataFrame
 
 _MB = "MemoryBroker"
 # Labels of the memory broker pool and broker codes.
-BROKER_POOLS = {"0": "Internal", "1": "Default", "2": "Resource"}
-BROKER_NAMES = {"MEMORYBROKER_FOR_CACHE": "Cache", "MEMORYBROKER_FOR_STEAL": "Steal",
-                "MEMORYBROKER_FOR_RESERVE": "Reserve", "MEMORYBROKER_FOR_COMMITTED": "Committed",
-                "MEMORYBROKER_FOR_HASHED_DATA_PAGES": "Hashed data pages"}
+BROKER_POOLS = {"1": "Small Pool (<8KB)", "2": "Large Pool (>8KB)", "3": "Shared Pool"}
+BROKER_NAMES = {"MEMORYBROKER_FOR_HASHED_DATA_PAGES": "Hashed Data Pages (Index/Page Cache)",
+                "MEMORYBROKER_FOR_CACHE": "General Cache",
+                "MEMORYBROKER_FOR_QUERY_EXEC": "Query Execution",
+                "MEMORYBROKER_FOR_STEAL": "Stolen Memory",
+                "MEMORYBROKER_FOR_RESERVED": "Reserved Memory"}
 _ring_memory_broker = _simple(
     "RING_BUFFER_MEMORY_BROKER",
     {"@id": None, _MB: {e: None for e in (
@@ -408,9 +410,9 @@ def ring_memory_broker(ring_buffers: DataFrame, servers: DataFrame) -> DataFrame
     """Memory-broker targets and allocations with pool and broker labels and MB values."""
     t = _ring_memory_broker(ring_buffers, servers)
     return t.select(
-        "*", _label("pool", BROKER_POOLS, F.lit("Unknown")).alias("pool_label"),
+        "*", _label("pool", BROKER_POOLS, F.lit("Unknown Pool")).alias("pool_label"),
         _label("broker", BROKER_NAMES, F.col("broker")).alias("broker_label"),
-        *[(F.col(c) * 8 / 1024.0).alias(f"{c}_mb") for c in
+        *[(F.col(c) / 1024.0).alias(f"{c}_mb") for c in  # broker values are KB
           ("new_target", "overall", "currently_predicted", "currently_allocated",
            "previously_allocated")],
         (F.col("currently_allocated") - F.col("previously_allocated")).alias("allocation_change"))

@@ -7,9 +7,13 @@ occur, so each line is one row.  Timed lines carry ``::yyyy/MM/dd-HH:mm:ss.SSS``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.sources.tables import table_path
+
 _TIME = r"::(\d{4})/(\d{2})/(\d{2})-(\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)"
 
 
@@ -20,10 +24,31 @@ def read_cluster_log(spark: SparkSession, path_glob: str, encoding: str = "UTF-1
                          encoding=encoding, lineSep=line_sep, header=False)
     path = F.col("_metadata.file_path")
     node = F.regexp_extract(path, r"([^/\\]+?)(\.[^./\\]*)?$", 1)
-    ts = F.regexp_replace(F.regexp_extract("line", _TIME, 0), _TIME, "$1-$2-$3 $4")
     return raw.select(node.alias("node"), path.alias("path"),
-                      F.regexp_replace("line", "^﻿", "").alias("line"),
-                      F.when(ts != "", ts).try_cast("timestamp_ntz").alias("time"))
+                      F.regexp_replace("line", "^﻿", "").alias("line"), line_time("line").alias("time"))
+
+
+def line_time(line: str) -> Column:
+    """The time after a line's first ``::`` marker; NULL without one or if no such time exists."""
+    ts = F.regexp_replace(F.regexp_extract(line, _TIME, 0), _TIME, "$1-$2-$3 $4")
+    return F.when(ts != "", ts).try_cast("timestamp_ntz")
+
+
+def cluster_log_from(spark: SparkSession, root: str) -> DataFrame:
+    """Exported lines of every clustered node's log with their parsed time."""
+    return spark.read.parquet(table_path(root, "cluster_log")).withColumn("time", line_time("line"))
+
+
+def cluster_log_window_from(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Exported log lines of a half-open time range; by default the last day before the latest capture."""
+    lines = cluster_log_from(spark, root)
+    end = end or lines.agg(F.max("captured_at")).first()[0]
+    return cluster_log_window(lines, start or (end - dt.timedelta(days=1) if end else None), end)
+
+
+def cluster_log_matches_from(spark: SparkSession, root: str, pattern: str = "<SQL Server>") -> DataFrame:
+    """Exported log lines of one cluster resource."""
+    return cluster_log_matches(cluster_log_from(spark, root), pattern)
 
 
 def cluster_log_window(lines: DataFrame, start, end) -> DataFrame:

@@ -2,9 +2,24 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.schemas import TABLES
+from fleetlens.sources.tables import is_folder, table_path
+
+
+def stream_table(spark: SparkSession, root: str, table: str, max_bytes: int = 64 << 30) -> DataFrame:
+    """Stream one exported table below ``root``, stored as one file or as a folder of part files.
+
+    Micro-batches take files up to about ``max_bytes``, in arrival order.
+    """
+    path = table_path(root, table)
+    reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", max_bytes)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))
 
 
 def read_table_stream(spark: SparkSession, source_dir: str, table: str,

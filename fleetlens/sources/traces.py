@@ -16,8 +16,7 @@ def trace_catalog(traces: DataFrame) -> DataFrame:
 
 def trace_event_classes(trace_events: DataFrame, trace_categories: DataFrame) -> DataFrame:
     """Event class id and name with its category (the category list is a fixed dictionary)."""
-    cats = F.broadcast(trace_categories.select("category_id",
-                                               F.col("name").alias("category_name")))
+    cats = trace_categories.select("category_id", F.col("name").alias("category_name"))
     return trace_events.join(cats, "category_id").select(
         "trace_event_id", F.col("name").alias("event_name"), "category_id", "category_name")
 

@@ -14,7 +14,7 @@ from pyspark.sql.utils import AnalysisException
 
 from fleetlens.functions.columns import trunc_minute
 from fleetlens.schemas import FILE_STATS
-from fleetlens.sources.streams import read_table_stream
+from fleetlens.sources.streams import stream_table
 from fleetlens.sources.tables import committed, stable_name, work_dir
 
 SAMPLE_KEY = ("server_name", "database_id", "file_id", "captured_at")
@@ -75,8 +75,7 @@ def ingest_file_stats_from(spark: SparkSession, root: str) -> DataFrame:
     Rerunning resumes from the checkpoint: rows already ingested are not added again.
     """
     base = work_dir(spark, stable_name("file_stats_history", root))
-    query = ingest_file_stats(read_table_stream(spark, root, "file_stats", "file_stats.parquet",
-                                                files_per_trigger=1),
+    query = ingest_file_stats(stream_table(spark, root, "file_stats"),
                               f"{base}/history", f"{base}/quarantine", f"{base}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{base}/history").select(*HISTORY_COLUMNS)
