@@ -31,7 +31,7 @@ ship_by_value(__name__)
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Entries kept in a worker's caches before they start anew.
-CACHE = 400_000
+CACHE = 200_000
 #: Above every rank: no step joins these parts.
 NEVER = 1 << 31
 

@@ -31,6 +31,7 @@ WINDOW, STEP = 48, 36
 #: Vector length, states per direction, hashed word and n-gram vectors.
 WIDTH, STATES, ROWS = 12, 8, 1 << 14
 GRAMS = (3, 4)
+BLOCK = 10_000  # words coded at a time
 LONGEST = 24  # bytes of a word whose n-grams are used
 UPDATES, BATCH = 420, 160
 #: Share by which unused vectors shrink with every update.
@@ -39,6 +40,9 @@ DECAY = 0.002
 
 def word_codes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashed vector rows of distinct words: ``rows`` end to end and the word each belongs to."""
+    if len(words) > BLOCK:  # a block at a time, as each word takes kilobytes on the way
+        parts = [(*word_codes(words.slice(i, BLOCK)), i) for i in range(0, len(words), BLOCK)]
+        return np.concatenate([r for r, _, _ in parts]), np.concatenate([o + i for _, o, i in parts])
     data, at = texts.flat_bytes(words)
     data = np.where((data - np.uint8(65)) < 26, data | 32, data)
     letter = ((data - np.uint8(97)) < 26) | (data >= 128)
@@ -63,7 +67,7 @@ def word_codes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         owner.append(who)
     rows, owner = np.concatenate(rows), np.concatenate(owner)
     order = np.argsort(owner, kind="stable")
-    return rows[order], owner[order]
+    return rows[order].astype(np.int32), owner[order].astype(np.int32)
 
 
 def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,9 +114,11 @@ class Network:
     def embed(self, rows: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
         """Vectors of ``n`` distinct words; the last one, all zero, fills up short windows."""
         out = np.zeros((n + 1, WIDTH), np.float32)
-        if len(rows):
-            heads = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-            out[owner[heads]] = np.add.reduceat(self.w["vectors"][rows], heads, axis=0)
+        heads = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[: len(rows)])
+        for i in range(0, len(heads), BLOCK):
+            some = heads[i: i + BLOCK]
+            end = heads[i + BLOCK] if i + BLOCK < len(heads) else len(rows)
+            out[owner[some]] = np.add.reduceat(self.w["vectors"][rows[some[0]: end]], some - some[0], axis=0)
         return out
 
     def forward(self, vectors: np.ndarray, at: np.ndarray, filled: np.ndarray):
