@@ -7,14 +7,18 @@ decimals.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import div_half_up, idiv, quote_literal, quote_name, top_n
+from fleetlens.functions.shipping import ship_by_value
 from fleetlens.sources.tables import read_table
 
+ship_by_value(__name__)
+
 DB = ("server_name", "database_name")
 
 # Labels of the backup type codes.
@@ -129,6 +133,86 @@ def log_restore_chain(backup_sets: DataFrame, backup_media: DataFrame, offset: i
         F.col("last_lsn").cast("string").alias("last_lsn"))
 
 
+STEP = ("backup_set_id", "type", "backup_start_date", "backup_finish_date", "media_set_id")
+STEP_SCHEMA = ("server_name string, database_name string, step int, backup_set_id long, type string, "
+               "backup_start_date timestamp_ntz, backup_finish_date timestamp_ntz, media_set_id long")
+
+
+def _follow_logs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The log backups that continue each database's chain, from rows sorted by database and first LSN.
+
+    Of the logs that start at or before the LSN reached so far, the one reaching
+    furthest comes next.  It is known once a log starts beyond that LSN, so only
+    the best log so far is held, however long a database's history is.
+    """
+    database, best, open_chain = None, None, False
+    reached = step = None
+
+    def take() -> tuple:
+        return (*database, step, *(getattr(best, c) for c in STEP))
+
+    for rows in batches:
+        taken = []
+        for log in rows.itertuples(index=False):
+            if (log.server_name, log.database_name) != database:
+                if best is not None:
+                    taken.append(take())
+                database, best, open_chain = (log.server_name, log.database_name), None, True
+                reached, step = log.base_lsn, log.base_steps + 1
+            if best is not None and log.first_lsn > reached:
+                taken.append(take())
+                reached, step, open_chain, best = best.last_lsn, step + 1, not best.past_target, None
+            if not open_chain:
+                continue
+            if log.first_lsn > reached:
+                open_chain = False
+            elif log.last_lsn > reached and (best is None or (log.last_lsn, log.backup_set_id)
+                                             > (best.last_lsn, best.backup_set_id)):
+                best = log
+        yield pd.DataFrame(taken, columns=["server_name", "database_name", "step", *STEP])
+    if best is not None:
+        yield pd.DataFrame([take()], columns=["server_name", "database_name", "step", *STEP])
+
+
+def point_in_time_restore(backup_sets: DataFrame, backup_media: DataFrame,
+                          target="2026-03-08 12:00:00") -> DataFrame:
+    """The backups that bring every database back to ``target``, in restore order.
+
+    Step 1 is the last regular full backup finished by then, followed by its last
+    differential, if any, and by log backups that continue without a gap up to the
+    first one started at or after the target.  ``reaches_target`` tells whether the
+    chain gets that far.  Databases without such a full backup give no rows.
+    """
+    at = F.lit(target).cast("timestamp_ntz")
+    newest = F.struct("backup_finish_date", "backup_set_id")
+    done = backup_sets.where(F.col("backup_finish_date") <= at)
+    full = done.where((F.col("type") == "D") & ~F.col("is_copy_only")).groupBy(*DB).agg(
+        F.max_by(F.struct(*STEP, "first_lsn", "last_lsn"), newest).alias("full"))
+    diff = done.where(F.col("type") == "I").join(
+        full.select(*DB, F.col("full.first_lsn").alias("database_backup_lsn")),
+        [*DB, "database_backup_lsn"]).groupBy(*DB).agg(
+        F.max_by(F.struct(*STEP, "first_lsn", "last_lsn"), newest).alias("diff"))
+    base = full.join(diff, list(DB), "left")
+    first_steps = base.select(*DB, F.posexplode(F.array_compact(F.array("full", "diff")))).select(
+        *DB, (F.col("pos") + 1).alias("step"), *[f"col.{c}" for c in STEP])
+    start = base.select(*DB, F.coalesce("diff.last_lsn", "full.last_lsn").alias("base_lsn"),
+                        F.when(F.col("diff").isNull(), 1).otherwise(2).alias("base_steps"))
+    logs = backup_sets.where(F.col("type") == "L").join(start, list(DB)) \
+        .where(F.col("last_lsn") > F.col("base_lsn")).select(
+        *DB, *STEP, "first_lsn", "last_lsn", "base_lsn", "base_steps",
+        (F.col("backup_start_date") >= at).alias("past_target"))
+    chain = logs.repartition(*DB).sortWithinPartitions(*DB, "first_lsn").mapInPandas(_follow_logs, STEP_SCHEMA)
+    devices = backup_media.groupBy("server_name", "media_set_id").agg(F.transform(
+        F.array_sort(F.collect_set(F.struct("family_sequence_number", "physical_device_name"))),
+        lambda d: d["physical_device_name"]).alias("devices"))
+    past = (F.col("type") == "L") & (F.col("backup_start_date") >= at)
+    return first_steps.unionByName(chain) \
+        .withColumn("reaches_target", F.max(past).over(Window.partitionBy(*DB))) \
+        .join(devices, ["server_name", "media_set_id"], "left").select(
+        *DB, "step", "backup_set_id", "type", "backup_start_date", "backup_finish_date",
+        F.coalesce("devices", F.array().cast("array<string>")).alias("devices"), "reaches_target")
+
+
 def log_chain_breaks(backup_sets: DataFrame) -> DataFrame:
     """Log backups whose first LSN does not continue the previous log backup of the database.
 
@@ -258,3 +342,7 @@ def full_backup_growth_from(spark: SparkSession, root: str) -> DataFrame:
 
 def log_backup_volume_daily_from(spark: SparkSession, root: str) -> DataFrame:
     return log_backup_volume_daily(read_table(spark, root, "backup_sets"))
+
+
+def point_in_time_restore_from(spark: SparkSession, root: str) -> DataFrame:
+    return point_in_time_restore(read_table(spark, root, "backup_sets"), read_table(spark, root, "backup_media"))

@@ -42,6 +42,8 @@ def _norm(v):
         return v.to_pydatetime().isoformat()
     if hasattr(v, "isoformat"):
         return v.isoformat()
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0) or isinstance(v, list):
+        return str([_norm(x) for x in v])
     if hasattr(v, "item"):
         return _norm(v.item())
     return str(v)

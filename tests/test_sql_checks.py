@@ -7,7 +7,7 @@ import pytest
 
 import fleetlens
 from fleetlens.operators import (
-    activity, backups, counters, security, storage, transactions, waits, xevents,
+    access, activity, backups, counters, incidents, security, storage, transactions, waits, xevents,
 )
 from fleetlens.plans import logins
 from fleetlens.sources import archive
@@ -43,6 +43,9 @@ QUERIES = {
     "log_chain_breaks": backups.log_chain_breaks_from,
     "backup_history": backups.backup_history_from,
     "log_restore_chain": backups.log_restore_chain_from,
+    "point_in_time_restore": backups.point_in_time_restore_from,
+    "effective_access": access.effective_access_from,
+    "incident_windows": incidents.incident_windows_from,
     "backup_gaps": backups.backup_gaps_from,
     "full_backup_growth": backups.full_backup_growth_from,
     "log_backup_volume_daily": backups.log_backup_volume_daily_from,
