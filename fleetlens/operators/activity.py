@@ -279,7 +279,8 @@ def top_blocker_requests(requests: DataFrame, sessions: DataFrame, sql_texts: Da
                          n: int = 10) -> DataFrame:
     """The user-request detail of the requests run by each capture's top blocking sessions."""
     tops = top_blockers(requests, n)
-    detail = user_requests(requests, sessions, sql_texts)
+    chosen = requests.join(tops, list(SESSION), "left_semi")
+    detail = user_requests(chosen, sessions, sql_texts)
     return detail.join(tops, list(SESSION)).select(*USER_REQUEST_COLUMNS, "rank", "blocked_count")
 
 
@@ -316,15 +317,17 @@ def wait_resource_pages(requests: DataFrame) -> DataFrame:
     page = F.when(F.instr(res, ":") > 0, page)
     db = F.trim(F.substring_index(body, ":", 1))
     db = F.when(F.instr(body, ":") > 0, db.try_cast("int"))
-    out = rows.select(*REQUEST, "wait_type", "wait_resource", db.alias("database_id"),
-                      page.alias("page_id"))
-    p = F.col("page_id")
-    kind = (F.when(p.isNull(), F.lit(None))
-            .when((p == 1) | (p % 8088 == 0), "PFS")
-            .when((p == 2) | (p % 511232 == 0), "GAM")
-            .when((p == 3) | (p % 511232 == 1), "SGAM")
+    return rows.select(*REQUEST, "wait_type", "wait_resource", db.alias("database_id"),
+                       page.alias("page_id")).withColumn("page_kind", page_kind(F.col("page_id")))
+
+
+def page_kind(page: F.Column) -> F.Column:
+    """What a page of this number holds: PFS, GAM, SGAM or other."""
+    return (F.when(page.isNull(), F.lit(None))
+            .when((page == 1) | (page % 8088 == 0), "PFS")
+            .when((page == 2) | (page % 511232 == 0), "GAM")
+            .when((page == 3) | (page % 511232 == 1), "SGAM")
             .otherwise("other"))
-    return out.withColumn("page_kind", kind)
 
 
 def sql_text_catalog(sql_texts: DataFrame) -> DataFrame:
@@ -368,8 +371,7 @@ def _walk_capture(pdf: pd.DataFrame) -> pd.DataFrame:
             continue
         head, depth, cycle, idle = None, 0, False, None
         if b > 0:
-            seen = {row.session_id}
-            cur, depth = b, 1
+            seen, cur = set(), row.session_id
             while True:
                 if cur in seen:
                     cycle, head = True, None
@@ -395,6 +397,8 @@ def blocking_chains(requests: DataFrame, sessions: DataFrame) -> DataFrame:
     blockers (orphaned or unknown owners) end the chain at once.
     """
     req = requests.select(*REQUEST, "blocking_session_id")
+    # Captures in which nobody is blocked have no chains to walk.
+    req = req.join(req.where("blocking_session_id != 0").select(*K).distinct(), list(K), "left_semi")
     walked = req.groupBy(*K).applyInPandas(_walk_capture, CHAIN_SCHEMA)
     logins = sessions.select(*K, F.col("session_id").alias("head_session_id"),
                              F.col("login_name").alias("head_login")).dropDuplicates(
@@ -435,9 +439,7 @@ def blocking_report(requests: DataFrame, sessions: DataFrame,
                      F.col("program_name").alias("blocker_program"),
                      F.col("transaction_isolation_level").alias("blocker_isolation"))
     rows = rows.join(blk, [*K, "blocking_session_id"], "left")
-    is_blocker = rows.join(blockers, list(SESSION), "left_semi").select(*SESSION).distinct() \
-        .withColumn("_blocks", F.lit(True))
-    rows = rows.join(is_blocker, list(SESSION), "left")
+    rows = rows.join(blockers.withColumn("_blocks", F.lit(True)), list(SESSION), "left")
     idle = F.col("request_id").isNull()
     wait_ms = F.when(idle, F.expr(
         "timestampdiff(MILLISECOND, last_request_start_time, captured_at)")).otherwise(
@@ -455,22 +457,35 @@ def blocking_report(requests: DataFrame, sessions: DataFrame,
         head.alias("is_head_blocker"))
 
 
-def long_transactions(requests: DataFrame, servers: DataFrame, minutes: int = 5) -> DataFrame:
-    """User requests in an open transaction started more than ``minutes`` minute boundaries ago,
-    or any backup, restore or shrink command, excluding the collector's own session."""
+MAINTENANCE = ("BACKUP DATABASE", "RESTORE DATABASE", "BACKUP LOG", "RESTORE LOG", "AUTOSHRINK")
+
+
+def users_own(requests: DataFrame, servers: DataFrame) -> tuple[DataFrame, F.Column]:
+    """The requests joined with their capture's collector, and which of them users run."""
     collector = servers.select(*K, "collector_session_id").dropDuplicates(list(K))
-    rows = requests.join(collector, list(K), "left").where(
-        (F.col("session_id") > 50)
-        & (F.col("session_id") != F.coalesce("collector_session_id", F.lit(-1))))
-    age = minutes_between("start_time", "captured_at")
-    cmd = F.upper(F.col("command"))
-    maint = cmd.startswith("BACKUP") | cmd.startswith("RESTORE") | cmd.contains("SHRINK")
-    rows = rows.withColumn("elapsed_min", age.cast("long")).where(
-        ((F.col("open_transaction_count") > 0) & (F.col("elapsed_min") > minutes)) | maint)
-    left_ms = F.when(F.col("estimated_completion_time") > 0, F.col("estimated_completion_time"))
-    return rows.select(*REQUEST, "command", "status", "start_time", "elapsed_min",
-                       "percent_complete", idiv(left_ms, F.lit(60000)).alias("left_min"),
-                       "transaction_id", "open_transaction_count", "wait_type")
+    return requests.join(collector, list(K), "left"), (F.col("session_id") > 50) & (
+        F.col("session_id") != F.coalesce("collector_session_id", F.lit(-1)))
+
+
+def long_transactions(requests: DataFrame, servers: DataFrame, transactions: DataFrame,
+                      sql_texts: DataFrame, databases: DataFrame, minutes: int = 5) -> DataFrame:
+    """User requests in a read/write or distributed transaction more than ``minutes`` minute
+    boundaries old, and every backup, restore or automatic shrink, oldest transaction first."""
+    rows, of_user = users_own(requests, servers)
+    begun = transactions.select(*K, "transaction_id", "transaction_type", "transaction_begin_time")
+    age = minutes_between("transaction_begin_time", "captured_at")
+    rows = rows.join(begun, [*K, "transaction_id"], "left").where(
+        (of_user & F.col("transaction_type").isin(1, 4) & (age > minutes))
+        | F.upper("command").isin(*MAINTENANCE))
+    names = databases.select("server_name", "database_id", F.col("name").alias("database_name"))
+    rows = rows.join(batch_texts(sql_texts), [*K, "sql_handle"], "left") \
+        .join(names, ["server_name", "database_id"], "left")
+    return rows.select(
+        *REQUEST, "database_id", "database_name", "command",
+        F.regexp_replace("text", _CONTROL, "?").alias("batch_text"), "status", "percent_complete",
+        idiv("total_elapsed_time", F.lit(60000)).alias("elapsed_min"),
+        idiv("estimated_completion_time", F.lit(60000)).alias("left_min"), "start_time",
+        "transaction_id", "transaction_begin_time").orderBy("transaction_begin_time")
 
 
 # Entry points over an export root.
@@ -555,10 +570,6 @@ def blocking_report_from(spark: SparkSession, root: str) -> DataFrame:
     return blocking_report(*_t(spark, root, "requests", "sessions"))
 
 
-def long_transactions_from(spark: SparkSession, root: str) -> DataFrame:
-    return long_transactions(*_t(spark, root, "requests", "servers"))
-
-
 # Labels of the transaction isolation level codes.
 ISOLATION_LEVELS = {0: "Unspecified", 1: "ReadUncommitted", 2: "ReadCommitted",
                     3: "RepeatableRead", 4: "Serializable", 5: "Snapshot"}
@@ -572,45 +583,40 @@ def isolation_label(col: str) -> F.Column:
 
 
 def running_requests(requests: DataFrame, sessions: DataFrame, sql_texts: DataFrame,
-                     servers: DataFrame, memory_grants: DataFrame | None = None,
-                     tempdb: DataFrame | None = None) -> DataFrame:
-    """User requests other than the collector's own: statement, CPU, I/O, wait, page class,
-    isolation, and memory grant and tempdb use when those exports are given.
+                     servers: DataFrame, memory_grants: DataFrame, tempdb: DataFrame) -> DataFrame:
+    """User requests other than the collector's own: batch and statement, progress, CPU, I/O,
+    wait, page kind, isolation, memory grant and tempdb use.
 
-    Sorted by elapsed time, then logical reads, both descending.
+    ``tempdb`` is the result of :func:`tempdb_usage`.  Sorted by elapsed time, then
+    logical reads, both descending.
     """
-    collector = servers.select(*K, "collector_session_id").dropDuplicates(list(K))
-    req = requests.join(collector, list(K), "left").where(
-        (F.col("session_id") > 50)
-        & (F.col("session_id") != F.coalesce("collector_session_id", F.lit(-1))))
-    stmts = request_statements(req, sql_texts).select(*REQUEST, "statement")
-    pages = wait_resource_pages(req).select(*REQUEST, "page_kind")
+    rows, of_user = users_own(requests, servers)
     ses = sessions.select(*SESSION, "login_name", "host_name", "program_name",
                           F.col("transaction_isolation_level").alias("_s_iso"))
-    out = req.join(ses, list(SESSION), "left").join(stmts, list(REQUEST), "left") \
-        .join(pages, list(REQUEST), "left")
+    grants = memory_grants.select(
+        *REQUEST, "requested_memory_kb", "granted_memory_kb", F.coalesce("wait_time_ms", F.expr(
+            "timestampdiff(MILLISECOND, request_time, grant_time)")).alias("grant_wait_ms"))
+    out = rows.where(of_user).join(ses, list(SESSION), "left") \
+        .join(batch_texts(sql_texts), [*K, "sql_handle"], "left") \
+        .join(grants, list(REQUEST), "left").join(tempdb, list(SESSION), "left")
     iso = F.when(F.col("transaction_isolation_level") > 0, F.col("transaction_isolation_level")) \
         .otherwise(F.col("_s_iso"))
-    out = out.withColumn("_iso", iso)
-    cols = [*REQUEST, "login_name", "host_name", "program_name", "status", "command",
-            "database_id", "statement",
-            (F.col("cpu_time") / 1000.0).alias("cpu_s"),
-            (F.col("total_elapsed_time") / 1000.0).alias("elapsed_s"),
-            "logical_reads", "reads", "writes",
-            ((F.col("reads") + F.col("writes")) * 8 / 1024.0).alias("io_mb"),
-            "wait_type", "wait_time", "wait_resource", "page_kind", "blocking_session_id",
-            isolation_label("_iso").alias("isolation_level")]
-    if memory_grants is not None:
-        g = memory_grants.select(*REQUEST, "requested_memory_kb", "granted_memory_kb",
-                                 "request_time", "grant_time", "wait_time_ms")
-        out = out.join(g, list(REQUEST), "left")
-        cols += ["requested_memory_kb", "granted_memory_kb",
-                 F.coalesce("wait_time_ms", F.expr(
-                     "timestampdiff(MILLISECOND, request_time, grant_time)")).alias("grant_wait_ms")]
-    if tempdb is not None:
-        out = out.join(tempdb, list(SESSION), "left")
-        cols += ["user_objects_mb", "internal_objects_mb"]
-    return out.select(*cols).orderBy(F.col("elapsed_s").desc(), F.col("logical_reads").desc())
+    page = F.trim(F.substring_index("wait_resource", ":", -1)).try_cast("bigint")
+    on_page = F.col("wait_type").rlike("^PAGE(IO)?LATCH_") & F.col("wait_resource").contains(":")
+    return out.withColumn("_iso", iso).select(
+        *REQUEST, "login_name", "host_name", "program_name", "status", "command", "database_id",
+        F.regexp_replace("text", _CONTROL, "?").alias("batch_text"),
+        statement_text("text", "statement_start_offset", "statement_end_offset").alias("statement"),
+        "percent_complete", F.when(F.col("estimated_completion_time") > 0, F.expr(
+            "timestampadd(MILLISECOND, estimated_completion_time, captured_at)")).alias("expected_finish"),
+        (F.col("cpu_time") / 1000.0).alias("cpu_s"),
+        (F.col("total_elapsed_time") / 1000.0).alias("elapsed_s"), "logical_reads", "reads", "writes",
+        ((F.col("reads") + F.col("writes")) * 8 / 1024.0).alias("io_mb"),
+        "wait_type", "last_wait_type", "wait_time", "wait_resource",
+        F.when(on_page, page_kind(page)).alias("page_kind"), "blocking_session_id",
+        isolation_label("_iso").alias("isolation_level"), "requested_memory_kb", "granted_memory_kb",
+        "grant_wait_ms", "user_objects_mb", "internal_objects_mb").orderBy(
+        F.col("elapsed_s").desc(), F.col("logical_reads").desc())
 
 
 def tempdb_usage(session_space: DataFrame, task_space: DataFrame) -> DataFrame:
@@ -632,7 +638,3 @@ def tempdb_usage(session_space: DataFrame, task_space: DataFrame) -> DataFrame:
 
     return out.select(*SESSION, mb("user").alias("user_objects_mb"),
                       mb("internal").alias("internal_objects_mb"))
-
-
-def running_requests_from(spark: SparkSession, root: str) -> DataFrame:
-    return running_requests(*_t(spark, root, "requests", "sessions", "sql_texts", "servers"))

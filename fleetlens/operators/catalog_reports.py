@@ -11,7 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import activity, catalogs, counters, locks, transactions, xevents
+from fleetlens.operators import activity, catalogs, counters, health, locks, transactions, xevents
+from fleetlens.plans import logins
 from fleetlens.schemas import K
 from fleetlens.sources import traces
 from fleetlens.sources.exports import ACTIVITY, CATALOG, SETTINGS, latest_rows, list_rows
@@ -148,3 +149,60 @@ def default_trace_rows_from(spark: SparkSession, root: str) -> DataFrame:
     """Rows of every server's default trace; a row read at several captures counts once."""
     rows = list_rows(spark, root, SETTINGS, "trace_rows").drop("captured_at").distinct()
     return traces.default_trace_rows(latest_rows(spark, root, SETTINGS, "traces"), rows)
+
+
+def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, root, name) for name in names]
+
+
+def long_transactions_from(spark: SparkSession, root: str) -> DataFrame:
+    """Requests in old writing transactions, and backups, restores and shrinks, at each capture."""
+    requests, servers, texts = _tables(spark, root, "requests", "servers", "sql_texts")
+    return activity.long_transactions(requests, servers, list_rows(spark, root, ACTIVITY, "transactions"), texts,
+                                      latest_rows(spark, root, CATALOG, "databases"))
+
+
+def running_requests_from(spark: SparkSession, root: str) -> DataFrame:
+    """User requests of every capture with their text, progress, waits, memory grant and tempdb use."""
+    return activity.running_requests(*_tables(spark, root, "requests", "sessions", "sql_texts", "servers"),
+                                     list_rows(spark, root, ACTIVITY, "memory_grants"), tempdb_usage_from(spark, root))
+
+
+def log_file_space_from(spark: SparkSession, root: str) -> DataFrame:
+    """Size, limit and growth of every log file, with its database's recovery model and reuse wait."""
+    return health.log_file_space(read_table(spark, root, "master_files"), latest_rows(spark, root, CATALOG, "databases"))
+
+
+def page_life_check_from(spark: SparkSession, root: str) -> DataFrame:
+    """Page life expectancy of every capture against what its buffer pool needs."""
+    return health.page_life_check(read_table(spark, root, "servers"), list_rows(spark, root, ACTIVITY, "perf_counters"))
+
+
+def sizing_audit_from(spark: SparkSession, root: str) -> DataFrame:
+    """Tempdb files, parallelism and cost threshold of every server against the sizing rules."""
+    return health.sizing_audit(*_tables(spark, root, "servers", "master_files"),
+                               latest_rows(spark, root, SETTINGS, "configurations"))
+
+
+def login_permissions_from(spark: SparkSession, root: str) -> DataFrame:
+    """Direct server and database grants of every login."""
+    return catalogs.login_permissions(*_catalog(
+        spark, root, "server_principals", "server_role_members", "server_permissions", "db_principals",
+        "db_role_members", "db_permissions", "databases", "objects", "schemas"))
+
+
+def permission_scripts_from(spark: SparkSession, root: str) -> DataFrame:
+    """One script per login that creates it and grants what it holds."""
+    return logins.permission_scripts(read_table(spark, root, "sql_logins"), login_permissions_from(spark, root))
+
+
+def system_health_events_from(spark: SparkSession, root: str) -> DataFrame:
+    """The newest events of each server's event files and of its in-memory ring target."""
+    return xevents.system_health_events(read_table(spark, root, "xe_events"),
+                                        buffer_events=explode_xe_buffer_from(spark, root))
+
+
+def xe_target_catalog_from(spark: SparkSession, root: str) -> DataFrame:
+    """Event targets of each server's latest capture with their session and file."""
+    return xevents.xe_target_catalog(latest_rows(spark, root, SETTINGS, "xe_sessions"),
+                                     latest_rows(spark, root, SETTINGS, "xe_targets"))

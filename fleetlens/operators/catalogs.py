@@ -172,6 +172,13 @@ def job_toggle_plan(jobs: DataFrame) -> DataFrame:
                           call(0).alias("disable_statement"), call(1).alias("enable_statement"))
 
 
+def _grant(target: F.Column, grantee: str) -> F.Column:
+    """A permission as a statement; the option to grant it on stands at the end."""
+    onward = F.col("state_desc") == "GRANT_WITH_GRANT_OPTION"
+    return F.concat(F.when(onward, "GRANT").otherwise(F.col("state_desc")), F.lit(" "), "permission_name", target,
+                    F.lit(" TO ["), quote_name(grantee), F.when(onward, "] WITH GRANT OPTION;").otherwise("];"))
+
+
 def login_permissions(server_principals: DataFrame, server_role_members: DataFrame,
                       server_permissions: DataFrame, db_principals: DataFrame,
                       db_role_members: DataFrame, db_permissions: DataFrame,
@@ -199,8 +206,7 @@ def login_permissions(server_principals: DataFrame, server_role_members: DataFra
         lg.withColumnRenamed("member_principal_id", "grantee_principal_id"),
         ["server_name", "grantee_principal_id"]).select(
         "server_name", "login", F.lit(2).alias("section"), F.lit("").alias("database_name"),
-        F.concat("state_desc", F.lit(" "), "permission_name", F.lit(" TO ["), quote_name("login"),
-                 F.lit("];")).alias("line"))
+        _grant(F.lit(""), "login").alias("line"))
     online = databases.where((F.col("database_id") > 4) & (F.col("state") == 0)).select(
         *DB, F.col("name").alias("database_name"))
     names = lg.select("server_name", "login", F.lower("login").alias("_n"))
@@ -239,9 +245,7 @@ def login_permissions(server_principals: DataFrame, server_role_members: DataFra
     for part in (g0, g1, g3):
         p = part.select("server_name", "login", F.lit(5).alias("section"), "database_name",
                         F.concat(F.lit("USE ["), quote_name("database_name"), F.lit("]; "),
-                                 "state_desc", F.lit(" "), "permission_name", "target",
-                                 F.lit(" TO ["), quote_name("user_name"), F.lit("];"))
-                        .alias("line"))
+                                 _grant(F.col("target"), "user_name")).alias("line"))
         db_grants = p if db_grants is None else db_grants.unionByName(p)
     out = srv_roles
     for part in (perms, create_user, db_roles, db_grants):

@@ -8,14 +8,13 @@ min(cores ÷ 4, 16) for OLTP and cores ÷ 2 for OLAP; cost threshold 50.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import idiv
 from fleetlens.operators.activity import latest_servers
-from fleetlens.operators.storage import latest_files
+from fleetlens.operators.storage import current_files
 from fleetlens.schemas import K
-from fleetlens.sources.tables import read_table
 
 # Limit codes of a file's maximum size.
 UNLIMITED = -1
@@ -30,7 +29,7 @@ def log_file_space(master_files: DataFrame, databases: DataFrame | None = None,
     model, state and log reuse wait come from ``databases`` and used/free space
     from ``file_space`` (``used_pages``) when given; otherwise they are NULL.
     """
-    logs = latest_files(master_files).where(F.col("type") == 1)
+    logs = current_files(master_files).where(F.col("type") == 1)
     out = logs.select(
         "server_name", "database_id", "file_id", F.col("name").alias("file_name"),
         "physical_name", (F.col("size") / 128.0).alias("size_mb"),
@@ -69,7 +68,8 @@ def page_life_check(servers: DataFrame, perf_counters: DataFrame | None = None)
     out = snaps.withColumn("required_ple_s", (F.col("buffer_pool_mb") / 4096.0 * 300).cast("long"))
     if perf_counters is not None:
         ple = perf_counters.where(
-            F.rtrim("counter_name") == "Page life expectancy").groupBy(*K).agg(
+            (F.rtrim("counter_name") == "Page life expectancy")
+            & F.rtrim("object_name").endswith("Buffer Manager")).groupBy(*K).agg(
             F.min("cntr_value").alias("page_life_expectancy_s"))
         out = out.join(ple, list(K), "left")
     else:
@@ -94,15 +94,15 @@ def sizing_audit(servers: DataFrame, master_files: DataFrame,
     (``server_name, name, value_in_use``) is given.
     """
     srv = latest_servers(servers).select("server_name", "cpu_count", "workload", "buffer_pool_mb")
-    tempdb = latest_files(master_files).where((F.col("database_id") == 2) & (F.col("type") == 0)) \
+    tempdb = current_files(master_files).where((F.col("database_id") == 2) & (F.col("type") == 0)) \
         .groupBy("server_name").agg(F.count(F.lit(1)).alias("tempdb_data_files"))
     out = srv.join(tempdb, "server_name", "left").withColumn(
         "tempdb_data_files", F.coalesce("tempdb_data_files", F.lit(0)).cast("long"))
     cores = F.col("cpu_count")
     out = out.withColumn("recommended_tempdb_files", recommended_tempdb_files(cores)) \
         .withColumn("recommended_maxdop",
-                    F.when(F.upper("workload") == "OLAP", idiv(cores, F.lit(2)))
-                    .otherwise(F.least(idiv(cores, F.lit(4)), F.lit(16))))
+                    F.greatest(F.lit(1), F.when(F.upper("workload") == "OLAP", idiv(cores, F.lit(2)))
+                               .otherwise(F.least(idiv(cores, F.lit(4)), F.lit(16)))))
     if configurations is not None:
         cfg = configurations.groupBy("server_name").pivot(
             "name", ["max degree of parallelism", "cost threshold for parallelism"]).agg(
@@ -122,15 +122,3 @@ def sizing_audit(servers: DataFrame, master_files: DataFrame,
         F.when(F.col("cost_threshold") != 50,
                F.format_string("cost threshold %d, recommended 50", "cost_threshold"))))
     return out.withColumn("findings", findings).withColumn("ok", F.size("findings") == 0)
-
-
-def log_file_space_from(spark: SparkSession, root: str) -> DataFrame:
-    return log_file_space(read_table(spark, root, "master_files"))
-
-
-def page_life_check_from(spark: SparkSession, root: str) -> DataFrame:
-    return page_life_check(read_table(spark, root, "servers"))
-
-
-def sizing_audit_from(spark: SparkSession, root: str) -> DataFrame:
-    return sizing_audit(read_table(spark, root, "servers"), read_table(spark, root, "master_files"))

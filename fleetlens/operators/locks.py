@@ -44,7 +44,8 @@ def hot_object_requests(lock_info: DataFrame, requests: DataFrame, sessions: Dat
     sess = top_lock_sessions(on_hot, n).select(*K, "session_id", F.col("rank").alias("lock_rank"),
                                                "locks")
     if sql_texts is not None:
-        detail = user_requests(requests, sessions, sql_texts)
+        chosen = requests.join(sess, list(SESSION), "left_semi")
+        detail = user_requests(chosen, sessions, sql_texts)
         cols = list(USER_REQUEST_COLUMNS)
     else:
         detail = requests.join(sessions.select(*SESSION, "login_name", "host_name"),

@@ -32,6 +32,12 @@ DELTA_COLUMNS = ("server_name", "database_id", "file_id", "captured_at", "minute
 MB = 1048576
 
 
+def current_files(master_files: DataFrame) -> DataFrame:
+    """The files in each server's latest catalogue capture; files dropped before it are left out."""
+    latest = master_files.groupBy("server_name").agg(F.max("captured_at").alias("captured_at"))
+    return latest_files(master_files.join(latest, ["server_name", "captured_at"], "left_semi"))
+
+
 def latest_files(master_files: DataFrame) -> DataFrame:
     """Each file's row from its latest catalogue capture: physical name, type and drive.
 
@@ -387,12 +393,6 @@ def trim_history(file_stats: DataFrame, sizes, max_mb: float = 20, percent: int
     return keep.unionByName(cut).select(*file_stats.columns)
 
 
-def estimated_history_mb(file_stats: DataFrame, row_bytes: int = 128) -> DataFrame:
-    """History size per server estimated as rows × fixed row width (16 columns of 8 bytes)."""
-    return file_stats.groupBy("server_name").agg(
-        (F.count(F.lit(1)) * row_bytes / MB).alias("size_mb"))
-
-
 # Entry points over an export root.
 
 def file_io_deltas_from(spark: SparkSession, root: str) -> DataFrame:
@@ -451,10 +451,10 @@ def per_database_status_from(spark: SparkSession, root: str) -> DataFrame:
                                read_table(spark, root, "file_stats"))
 
 
-def trim_history_from(spark: SparkSession, root: str, max_mb: float = 20,
-                      percent: int = 10) -> DataFrame:
-    """Trim with sizes estimated from the history itself; the result is written to a new folder."""
+def trim_history_from(spark: SparkSession, root: str, sizes: Mapping[str, float] | None = None,
+                      max_mb: float = 20, percent: int = 10) -> DataFrame:
+    """Trim the servers whose given history size is over budget; the result goes to a new folder."""
     fs = read_table(spark, root, "file_stats")
     out = work_dir(spark)
-    trim_history(fs, estimated_history_mb(fs), max_mb, percent).write.parquet(out)
+    trim_history(fs, sizes or {}, max_mb, percent).write.parquet(out)
     return spark.read.parquet(out)

@@ -75,8 +75,8 @@ def recent_xe_events(xe_events: DataFrame, as_of, days: int = 2,
                      names: Iterable[str] = DEFAULT_RECENT_NAMES, packages=None) -> DataFrame:
     """Events of the given kinds strictly newer than ``as_of − days`` (UTC); later events stay."""
     cutoff = F.lit(as_of).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(days)} DAYS")
-    rows = xe_events.where(F.col("object_name").isin(list(names)))
-    return load_xe_events(rows, packages).where(F.col("timestamp_utc") > cutoff).select(
+    rows = xe_events.where(F.col("object_name").isin(list(names)) & (F.col("timestamp_utc") > cutoff))
+    return load_xe_events(rows, packages).select(
         *EVENT_KEY, "object_name", "package_name", "timestamp_utc", "event_data")
 
 
@@ -461,9 +461,11 @@ def system_health_events(xe_events: DataFrame, names: Iterable[str] = DEFAULT_RE
     :func:`explode_xe_buffer`); without them only file events are returned.
     Repeated events stay, as both sources may hold the same event.
     """
-    files = load_xe_events(xe_events.where(F.col("object_name").isin(list(names))))
-    files = top_n(files, ["server_name"], [F.col("timestamp_utc").desc(), *map(F.col, EVENT_KEY)],
-                  n, "_rn").select(
+    rows = xe_events.where(F.col("object_name").isin(list(names)))
+    # Ranked by key and time first, so that only the XML of the newest events is moved.
+    times = rows.groupBy(*EVENT_KEY).agg(F.max("timestamp_utc").alias("timestamp_utc"))
+    newest = top_n(times, ["server_name"], [F.col("timestamp_utc").desc(), *map(F.col, EVENT_KEY)], n, "_rn")
+    files = load_xe_events(rows.join(newest, list(EVENT_KEY), "left_semi")).select(
         "server_name", F.lit("event_file").alias("source_name"),
         F.col("object_name").alias("event_name"), F.col("package_name").alias("event_package"),
         F.col("timestamp_utc").alias("event_timestamp"), "event_data")
@@ -698,10 +700,6 @@ def deadlock_graph_files_from(spark: SparkSession, root: str) -> DataFrame:
                                 work_dir(spark, stable_name("deadlock_graphs", root)))
 
 
-def system_health_events_from(spark: SparkSession, root: str) -> DataFrame:
-    return system_health_events(_xe(spark, root))
-
-
 def _diagnostics(spark, root):
     return diagnostics_from_events(_xe(spark, root))
 
@@ -768,7 +766,7 @@ def xe_target_catalog(xe_sessions: DataFrame, xe_targets: DataFrame,
     if session is not None:
         out = out.where(F.col("session_name") == session)
     file_name = parse_xml("target_data", {"File": {"@name": None}})
-    return out.select("server_name", "session_name", "target_name", "target_package_guid",
+    return out.select("server_name", "session_name", "target_name",
                       F.get(file_name.getField("File"), 0).getField("_name").alias("file_path"))
 
 

@@ -101,8 +101,8 @@ def login_sync(spark: SparkSession, sql_logins: DataFrame, servers: DataFrame, p
     """The whole synchronisation job: compare every replica with its peers and write the plan.
 
     Every run writes a new version of the plan below ``plan_path``
-    (``run=<time>-<id>``); the newest version replaces the previous plan and
-    older ones stay for audit.  A rerun over the same input writes the same
+    (``run=<time>-<id>``).  The newest is the current plan, which
+    :func:`fleetlens.sources.tables.read_current` reads; older ones stay for audit.  A rerun over the same input writes the same
     rows.  No statement is executed.
     """
     out = new_run_path(plan_path)
@@ -160,21 +160,23 @@ def admin_login_audit(sql_logins: DataFrame, accounts=ADMIN_ACCOUNTS) -> DataFra
 
 
 def permission_scripts(sql_logins: DataFrame, grants: DataFrame | None = None) -> DataFrame:
-    """One ordered create-and-grant script per SQL login of each server's latest capture.
+    """One ordered create-and-grant script per login of each server's latest capture.
 
-    The script re-creates the login with its hash and SID, disables it if it
-    is disabled, then lists its grants (``grants``: ``server_name, login,
+    The script re-creates a SQL login with its hash and SID and a Windows login or
+    group by its name, disables it if it is disabled, then lists its grants (``grants``: ``server_name, login,
     section, database_name, line``) with databases in name order.  Lines are
     ordered in one array sort per login, which is bounded by that login's grants.
     """
     latest = sql_logins.groupBy("server_name").agg(F.max("captured_at").alias("captured_at"))
     cur = sql_logins.join(latest, ["server_name", "captured_at"], "left_semi").where(
-        (F.col("type") == "S") & ~F.col("name").startswith("##"))
+        F.col("type").isin("S", "U", "G") & ~F.col("name").startswith("##"))
     name = quote_name("name")
     create = F.concat(F.lit("CREATE LOGIN ["), name, F.lit("] WITH PASSWORD = "),
                       F.coalesce(hex0x("password_hash"), F.lit("NULL")), F.lit(" HASHED, SID = "),
                       hex0x("sid"), F.lit(", CHECK_EXPIRATION = "), _on_off("is_expiration_checked"),
                       F.lit(", CHECK_POLICY = "), _on_off("is_policy_checked"), F.lit(";"))
+    create = F.when(F.col("type") == "S", create).otherwise(
+        F.concat(F.lit("CREATE LOGIN ["), name, F.lit("] FROM WINDOWS;")))
     header = F.concat(F.lit("-- Login: "), F.col("name"), F.lit(" (scripted from capture "),
                       F.date_format("captured_at", "yyyy-MM-dd HH:mm:ss"), F.lit(")"))
     def line(section: int, text: F.Column) -> F.Column:
@@ -198,7 +200,3 @@ def permission_scripts(sql_logins: DataFrame, grants: DataFrame | None = None) -
 
 def admin_login_audit_from(spark: SparkSession, root: str) -> DataFrame:
     return admin_login_audit(read_table(spark, root, "sql_logins"))
-
-
-def permission_scripts_from(spark: SparkSession, root: str) -> DataFrame:
-    return permission_scripts(read_table(spark, root, "sql_logins"))

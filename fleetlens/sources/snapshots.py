@@ -83,5 +83,6 @@ def snapshot_inventory(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def read_snapshots_from(spark: SparkSession, root: str) -> DataFrame:
-    return snapshot_inventory(spark, root)
+def read_snapshots_from(spark: SparkSession, root: str, table: str = "file_stats",
+                        servers: Iterable[str] | None = None, start=None, end=None) -> DataFrame:
+    return read_snapshots(spark, root, table, servers, start, end)

@@ -80,10 +80,18 @@ def new_run_path(base: str) -> str:
     """
     import datetime as _dt
 
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return posixpath.join(base.rstrip("/"), f"run={stamp}-{uuid.uuid4().hex[:8]}")
 
 
+def read_current(spark: SparkSession, base: str, table: str = "") -> DataFrame:
+    """The table that the newest finished run below ``base`` wrote, or one of its tables."""
+    markers = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(posixpath.join(base, "run=*", table, "_SUCCESS"))
+    system = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    finished = [marker.getPath().getParent().toString() for marker in system.globStatus(markers)]
+    return spark.read.parquet(max(finished))
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     from pyspark.sql.utils import AnalysisException
