@@ -2,9 +2,11 @@
 
 Markup is stripped into lines, one per text block, leaving out elements that
 never hold the article (menus, forms, scripts, adverts, comments and the like).
-The lengths of the lines are summed over a sliding window.  The main text lies
-where the sums surge and ends where they dive.  Short lines at either end, such
-as a heading, belong to it if they stand in the same section of the page.
+The lengths of the lines are summed over a sliding window.  The main text runs
+from where the sums first surge to where they last dive.  Short lines at either
+end, such as a heading, belong to it if they stand in the same section of the
+page.  An article is one section, however it is divided, and an element around
+a single block is none.
 """
 
 from __future__ import annotations
@@ -45,6 +47,8 @@ NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(
 HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|topbar)(?:$|[\s_-])", re.I)
 
 WINDOW = 3
+#: Characters of a line that count, so that one very long paragraph doesn't make the others look empty.
+LONG = 200
 #: A window counts as text from this share of the fullest window on.
 SURGE = 0.2
 
@@ -61,8 +65,8 @@ def page_lines(page: str) -> tuple[list[str], list[int], list[bool]]:
     """Text blocks in page order, the section each stands in, and whether that is in an article."""
     lines, sections, articles = [], [], []
     block: list[str] = []
-    # Open elements: name, section number, left out, in an article.
-    open_, count, at = [("", 0, False, False)], 0, 0
+    # Open elements: name, section number, left out, in an article or the main part, in an article.
+    open_, holders, at = [("", 0, False, False, False)], [0], 0  # holders: the section around each section
 
     def close_block():
         if block:
@@ -84,20 +88,27 @@ def page_lines(page: str) -> tuple[list[str], list[int], list[bool]]:
         if name not in HOLDERS:
             continue
         if not tag["end"]:
-            _, section, outside, in_article = open_[-1]
-            if name in ("article", "main", "section", "div", "td", "body"):
-                count += 1
-                section = count
+            _, section, outside, in_article, whole = open_[-1]
+            if name in ("article", "main", "section", "div", "td", "body") and not whole:
+                holders.append(section)
+                section = len(holders) - 1
             attrs = tag["attrs"]
             if not attrs.endswith("/"):
                 open_.append((name, section, outside or _outside(name, attrs, in_article),
-                              in_article or name in ARTICLE))
+                              in_article or name in ARTICLE, whole or name == "article"))
         elif any(o[0] == name for o in open_):
             while open_.pop()[0] != name:
                 pass
     if not open_[-1][2]:
         block.append(page[at:])
     close_block()
+    held = np.bincount(sections, minlength=len(holders)).tolist()
+    for section in range(len(holders) - 1, 0, -1):
+        held[holders[section]] += held[section]
+    for i, section in enumerate(sections):
+        while section and held[section] == 1:
+            section = holders[section]
+        sections[i] = section
     return lines, sections, articles
 
 
@@ -108,16 +119,9 @@ def main_text(page: str | None) -> str:
         lines, sections = ([x for x, a in zip(of, articles) if a] for of in (lines, sections))
     if not lines:
         return ""
-    sizes = np.array([len(line) for line in lines])
+    sizes = np.array([min(len(line), LONG) for line in lines])
     sums = np.convolve(sizes, np.ones(WINDOW, int))[WINDOW - 1:]  # of a line and the next ones
-    peak = int(sums.argmax())
-    full = sums >= SURGE * sums[peak]
-    surge = peak
-    while surge and full[surge - 1]:
-        surge -= 1
-    dive = peak
-    while dive + 1 < len(lines) and full[dive + 1]:
-        dive += 1
+    surge, dive = np.flatnonzero(sums >= SURGE * sums.max())[[0, -1]]
     inside = set(sections[surge: dive + 1])
     while surge and sections[surge - 1] in inside:
         surge -= 1

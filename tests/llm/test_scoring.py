@@ -125,3 +125,12 @@ def test_page_text_without_its_surroundings(spark):
         assert isinstance(html_text.main_text(page), str)
     pages = spark.createDataFrame([(1, PAGE, "old"), (2, None, None)], "page_id long, html string, text string")
     assert [r.text for r in html_text.extract_text(pages).orderBy("page_id").collect()] == [want, ""]
+
+
+def test_page_text_keeps_all_sections_beside_a_long_paragraph():
+    parts = ["long " * 2400, "Short.", *(f"{i} " + "text " * 100 for i in range(3)), "A.", "B.", "C.", "D.", "last " * 100, "End."]
+    want = " ".join(" ".join(parts).split())
+    for holder in ("div", "section"):
+        blocks = "".join(f"<{holder}><p>{part}</p></{holder}>" for part in parts)
+        for name in ("article", "div"):
+            assert html_text.main_text(f"<nav>Home</nav><{name}>{blocks}</{name}><div><p>Top</p><p>Us</p></div>") == want
