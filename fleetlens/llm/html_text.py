@@ -7,6 +7,10 @@ from where the sums first surge to where they last dive.  Short lines at either
 end, such as a heading, belong to it if they stand in the same section of the
 page.  An article is one section, however it is divided, and an element around
 a single block is none.
+
+Text outside the articles of a page counts if it is longer than they are, as
+beside a teaser.  An article named like a side part of the page, such as
+"related", is left out beside a longer text.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from __future__ import annotations
 import html
 import posixpath
 import re
+from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -43,6 +49,7 @@ OUTSIDE_NAMES = re.compile(
     r"navigation|breadcrumbs?|footer|masthead|contentinfo|complementary|cookies?|consent|gdpr|notices?|alerts?|"
     r"newsletter|subscribe|subscription|social|share|sharing|comments?|respond|disqus|related|recommended|"
     r"popup|modal|search|login|signup|pagination|widget)(?:$|[\s_-])", re.I)
+TEASER_NAMES = re.compile(r"(?:^|[\s_-])teasers?(?:$|[\s_-])", re.I)
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|topbar)(?:$|[\s_-])", re.I)
 
@@ -53,29 +60,44 @@ LONG = 200
 SURGE = 0.2
 
 
+def _said(attrs: str) -> str:
+    return " ".join(a or b or c for a, b, c in NAMES.findall(attrs)) if attrs else ""
+
+
 def _outside(name: str, attrs: str, in_article: bool) -> bool:
     if name in OUTSIDE or name == "header" and not in_article:
         return True
-    said = " ".join(a or b or c for a, b, c in NAMES.findall(attrs)) if attrs else ""
+    said = _said(attrs)
     return bool(said) and name not in ("html", "body", *ARTICLE) and bool(
         OUTSIDE_NAMES.search(said) or not in_article and HEADER_NAMES.search(said))
 
 
-def page_lines(page: str) -> tuple[list[str], list[int], list[bool]]:
-    """Text blocks in page order, the section each stands in, and whether that is in an article."""
-    lines, sections, articles = [], [], []
+class Line(NamedTuple):
+    """A text block, the section it stands in, whether that is in an article or the main part, whether
+    it stands alone in the page's body, and the number of the side article around it (0: none)."""
+
+    text: str
+    section: int
+    in_article: bool
+    loose: bool
+    side: int
+
+
+def page_lines(page: str) -> list[Line]:
+    """Text blocks in page order."""
+    lines: list[Line] = []
     block: list[str] = []
-    # Open elements: name, section number, left out, in an article or the main part, in an article.
-    open_, holders, at = [("", 0, False, False, False)], [0], 0  # holders: the section around each section
+    # Open elements: name, section number, left out, in an article or the main part, in an article, side article.
+    open_, holders, at = [("", 0, False, False, False, 0)], [0], 0  # holders: the section around each section
+    sides = 0
 
     def close_block():
         if block:
             text = " ".join(html.unescape("".join(block)).split())
             block.clear()
             if text:
-                lines.append(text)
-                sections.append(open_[-1][1])
-                articles.append(open_[-1][3])
+                _, section, _, in_article, _, side = open_[-1]
+                lines.append(Line(text, section, in_article, section == 0, side))
 
     for tag in MARKUP.finditer(page):
         if tag.start() > at and not open_[-1][2]:
@@ -88,46 +110,69 @@ def page_lines(page: str) -> tuple[list[str], list[int], list[bool]]:
         if name not in HOLDERS:
             continue
         if not tag["end"]:
-            _, section, outside, in_article, whole = open_[-1]
-            if name in ("article", "main", "section", "div", "td", "body") and not whole:
+            _, section, outside, in_article, whole, side = open_[-1]
+            if name in ("article", "main", "section", "div", "td") and not whole:
                 holders.append(section)
                 section = len(holders) - 1
             attrs = tag["attrs"]
+            if name == "article" and not side and (said := _said(attrs)) and (
+                    OUTSIDE_NAMES.search(said) or TEASER_NAMES.search(said)):
+                sides += 1
+                side = sides
             if not attrs.endswith("/"):
                 open_.append((name, section, outside or _outside(name, attrs, in_article),
-                              in_article or name in ARTICLE, whole or name == "article"))
+                              in_article or name in ARTICLE, whole or name == "article", side))
         elif any(o[0] == name for o in open_):
             while open_.pop()[0] != name:
                 pass
     if not open_[-1][2]:
         block.append(page[at:])
     close_block()
-    held = np.bincount(sections, minlength=len(holders)).tolist()
+    held = np.bincount([line.section for line in lines] or [0], minlength=len(holders)).tolist()
     for section in range(len(holders) - 1, 0, -1):
         held[holders[section]] += held[section]
-    for i, section in enumerate(sections):
+    for i, line in enumerate(lines):
+        section = line.section
         while section and held[section] == 1:
             section = holders[section]
-        sections[i] = section
-    return lines, sections, articles
+        lines[i] = line._replace(section=section)
+    return lines
 
 
-def main_text(page: str | None) -> str:
-    """The article of one page, its blocks joined by one space; empty if there is none."""
-    lines, sections, articles = page_lines(page or "")
-    if any(articles):
-        lines, sections = ([x for x, a in zip(of, articles) if a] for of in (lines, sections))
+def text_span(lines: list[Line]) -> list[Line]:
+    """The lines from the first surge to the last dive, and those around them in the same sections."""
     if not lines:
-        return ""
-    sizes = np.array([min(len(line), LONG) for line in lines])
+        return []
+    sizes = np.array([min(len(line.text), LONG) for line in lines])
     sums = np.convolve(sizes, np.ones(WINDOW, int))[WINDOW - 1:]  # of a line and the next ones
     surge, dive = np.flatnonzero(sums >= SURGE * sums.max())[[0, -1]]
-    inside = set(sections[surge: dive + 1])
-    while surge and sections[surge - 1] in inside:
+    inside = {line.section for line in lines[surge: dive + 1]}
+    while surge and lines[surge - 1].section in inside:
         surge -= 1
-    while dive + 1 < len(lines) and sections[dive + 1] in inside:
+    while dive + 1 < len(lines) and lines[dive + 1].section in inside:
         dive += 1
-    return " ".join(lines[surge: dive + 1])
+    return lines[surge: dive + 1]
+
+
+def _size(lines: list[Line]) -> int:
+    return sum(len(line.text) for line in lines)
+
+
+def main_text(page: str | None) -> str:
+    """The main text of one page, its blocks joined by one space; empty if there is none."""
+    lines = page_lines(page or "")
+    if any(line.side for line in lines):
+        sizes = Counter()
+        for line in lines:
+            sizes[line.side] += len(line.text)
+        lines = [line for line in lines if not line.side or sizes[line.side] > sizes[0]]
+    marked = text_span([line for line in lines if line.in_article])
+    others = text_span([line for line in lines if not line.in_article])
+    # A single paragraph in the page's body, beside an article, is a notice.
+    if marked and (_size(others) <= _size(marked) or len(others) == 1 and others[0].loose):
+        others = []
+    kept = {id(line) for line in marked + others}
+    return " ".join(line.text for line in lines if id(line) in kept)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", text: str = "text") -> DataFrame:

@@ -134,3 +134,16 @@ def test_page_text_keeps_all_sections_beside_a_long_paragraph():
         blocks = "".join(f"<{holder}><p>{part}</p></{holder}>" for part in parts)
         for name in ("article", "div"):
             assert html_text.main_text(f"<nav>Home</nav><{name}>{blocks}</{name}><div><p>Top</p><p>Us</p></div>") == want
+
+
+def test_page_text_beside_short_or_side_articles():
+    text = "".join(f"<p>{i} {'text ' * 60}</p>" for i in range(4))
+    want = " ".join(re.sub("<.*?>", " ", text).split())
+    for name in ("teaser", "related", "post-card related-posts"):
+        side = f'<article class="{name}"><h2>Another story</h2><p>How it begins.</p></article>'
+        for main in (f"<div>{text}</div>", f"<article>{text}</article>", f"<div>{text}{side}</div>"):
+            assert html_text.main_text(f"<body>{side}{main}{side}</body>") == want
+    short = "<article><h2>News</h2><p>In brief.</p></article>"
+    assert html_text.main_text(f"<body>{short}<div>{text}</div></body>") == f"News In brief. {want}"
+    assert html_text.main_text(f"<body>{short}<div><p>{'text ' * 900}</p></div></body>").count("text") == 900
+    assert html_text.main_text(f'<body><article class="post comments-open">{text}</article><div>Us</div></body>') == want
