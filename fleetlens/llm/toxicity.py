@@ -12,6 +12,7 @@ and their products with the gate weights are computed once per distinct word.
 from __future__ import annotations
 
 import posixpath
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +33,64 @@ WINDOW, STEP = 48, 36
 WIDTH, STATES, ROWS = 12, 8, 1 << 14
 GRAMS = (3, 4)
 BLOCK = 10_000  # words coded at a time
-LONGEST = 24  # bytes of a word whose n-grams are used
+LONGEST = 24  # bytes of a word; longer ones are cut
 UPDATES, BATCH = 420, 160
 #: Share by which unused vectors shrink with every update.
 DECAY = 0.002
 
 
+class Coded(NamedTuple):
+    """Distinct words, the number of each word in order (a last one fills up windows), and where texts begin."""
+
+    dictionary: pa.Array
+    codes: np.ndarray
+    first: np.ndarray
+
+
+def code_words(column: pa.Array) -> Coded:
+    """The words of all texts, with the pieces of those over LONGEST bytes in their place."""
+    words = texts.split_words(column)
+    array, first, order = words.array(), words.first, slice(None)
+    long = np.diff(words.offsets) > LONGEST
+    if long.any():
+        parts, owner = cut_words(array.filter(pa.array(long)))
+        owner = np.concatenate([np.flatnonzero(~long), np.flatnonzero(long)[owner]])
+        array = pa.concat_arrays([array.filter(pa.array(~long)), parts])
+        order = np.argsort(owner, kind="stable")
+        first = np.searchsorted(owner[order], first)
+    coded = array.dictionary_encode()
+    return Coded(coded.dictionary, np.append(coded.indices.to_numpy()[order], len(coded.dictionary)), first)
+
+
+def cut_words(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Pieces of at most LONGEST bytes, and the word each belongs to.
+
+    Words are cut at signs, no-break spaces and the like.  What is still too long,
+    as in scripts without spaces, gives pieces that overlap, so no n-gram is lost.
+    """
+    data, at = texts.flat_bytes(words)
+    sign = (data < 128) & (((data | 32) - np.uint8(97)) >= 26) & ((data - np.uint8(48)) >= 10)
+    latin = data[:-1] == 0xC2  # U+0080 to U+00BF
+    wide = ((data[:-1] == 0xE2) | (data[:-1] == 0xE3)) & (data[1:] == 0x80)  # U+2000 and U+3000 to 3F after them
+    sign[:-1] |= latin | wide
+    sign[1:] |= latin | wide
+    sign[2:] |= wide[:-1]
+    begins, ends = ~sign, ~sign
+    begins[1:] &= sign[:-1]
+    ends[:-1] &= sign[1:]
+    begins[at[:-1]] = ends[at[1:] - 1] = True
+    begins, ends = np.flatnonzero(begins & ~sign), np.flatnonzero(ends & ~sign) + 1
+    step = LONGEST - max(GRAMS) + 1
+    each = 1 + np.maximum(0, -(-(ends - begins - LONGEST) // step))
+    run = np.repeat(np.arange(len(begins)), each)
+    start = begins[run] + step * (np.arange(len(run)) - np.repeat(np.cumsum(each) - each, each))
+    size = np.minimum(ends[run] - start, LONGEST)
+    offsets = np.concatenate([[0], np.cumsum(size)])
+    spot = np.repeat((start - offsets[:-1]).astype(np.int32), size)
+    spot += np.arange(len(spot), dtype=np.int32)
+    return texts.binary_array(offsets, data[spot]), np.searchsorted(at, start, "right") - 1
+
+
 def word_codes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashed vector rows of distinct words: ``rows`` end to end and the word each belongs to."""
     if len(words) > BLOCK:  # a block at a time, as each word takes kilobytes on the way
@@ -172,17 +225,15 @@ class Network:
             on_words += on_inputs @ self.w[f"in_{side}"].T
         return g, on_words
 
-    def window_logits(self, words: texts.Words, start, length, size: int = 2048) -> np.ndarray:
+    def window_logits(self, coded: Coded, start, length, size: int = 2048) -> np.ndarray:
         """Logits of windows over the words of a slice."""
-        coded = words.array().dictionary_encode()
-        codes = np.append(coded.indices.to_numpy(), len(coded.dictionary))
         vectors = self.embed(*word_codes(coded.dictionary), len(coded.dictionary))
         return np.concatenate([np.empty(0, np.float32)] + [self.forward(vectors, *layout(
-            codes, start[i: i + size], length[i: i + size]))[0] for i in range(0, len(start), size)])
+            coded.codes, start[i: i + size], length[i: i + size]))[0] for i in range(0, len(start), size)])
 
     def score(self, column: pa.Array) -> np.ndarray:
         """One score per text: the worst window decides; a text without words scores lowest."""
-        words = texts.split_words(column)
+        words = code_words(column)
         start, length, text = windows(words.first)
         worst = np.full(len(column), -30.0)
         np.maximum.at(worst, text, self.window_logits(words, start, length))
@@ -206,10 +257,8 @@ def fit(column: pa.Array, labels: np.ndarray, share: float | None = None, seed:
     if not 0 < labels.sum() < len(labels):
         net.scale, net.shift = 0.0, 4.0 if labels.sum() else -4.0
         return net
-    words = texts.split_words(column)
-    start, length, text = windows(words.first)
-    coded = words.array().dictionary_encode()
-    codes = np.append(coded.indices.to_numpy(), len(coded.dictionary))
+    coded = code_words(column)
+    start, length, text = windows(coded.first)
     rows, owner = word_codes(coded.dictionary)
     row_at = np.searchsorted(owner, np.arange(len(coded.dictionary) + 1))
     # Every fifth text of a label only helps to set the threshold.
@@ -222,13 +271,13 @@ def fit(column: pa.Array, labels: np.ndarray, share: float | None = None, seed:
     for update in range(1, UPDATES + 1):
         if update in (UPDATES // 3, UPDATES * 2 // 3):
             mine = np.flatnonzero((labels[text] == 1) & shown[text])
-            logits = net.window_logits(words, start[mine], length[mine])
+            logits = net.window_logits(coded, start[mine], length[mine])
             top = np.full(len(column), -np.inf)
             np.maximum.at(top, text[mine], logits)
             toxic = mine[logits >= np.minimum(top[text[mine]], 2.0)]
         half = BATCH // 2
         chosen = np.concatenate([draw.choice(toxic, half), draw.choice(clean, half)])
-        at, filled = layout(codes, start[chosen], length[chosen])
+        at, filled = layout(coded.codes, start[chosen], length[chosen])
         used, at = np.unique(at, return_inverse=True)
         at = at.reshape(filled.shape)
         # Vector rows of the words in this batch.
@@ -252,7 +301,7 @@ def fit(column: pa.Array, labels: np.ndarray, share: float | None = None, seed:
     judged = ~shown if (labels[~shown] == 1).sum() >= 5 else shown | True
     mine = np.flatnonzero(judged[text])
     worst = np.full(len(column), -30.0)
-    np.maximum.at(worst, text[mine], net.window_logits(words, start[mine], length[mine]))
+    np.maximum.at(worst, text[mine], net.window_logits(coded, start[mine], length[mine]))
     # The threshold between the texts' worst windows: logistic regression in one dimension,
     # on texts that were not shown if there are enough, weighted to the share of toxic texts.
     worst, labels = np.maximum(worst[judged], -8), labels[judged]
@@ -269,12 +318,15 @@ def fit(column: pa.Array, labels: np.ndarray, share: float | None = None, seed:
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str = "doc_id",
           text: str = "text", sample: int = SAMPLE) -> Network:
     """Fit on at most ``sample`` labelled documents, and of longer ones on a stretch of words
-    that holds SAMPLE_WINDOWS windows, so what reaches the driver is bounded."""
+    that holds SAMPLE_WINDOWS windows, so what reaches the driver is bounded.
+
+    Words over LONGEST characters count as several there, and are joined again."""
     most = STEP * (SAMPLE_WINDOWS - 1) + WINDOW
-    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(texts.WORD), F.lit(0))
+    part = f"{texts.WORD[:-1]}{{1,{LONGEST}}}{texts.SPACE[:-1]}?"
+    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(part), F.lit(0))
     begin = F.pmod(F.xxhash64("text"), F.greatest(F.size("words") - most, F.lit(0)) + 1)
     found = labelled_sample(docs, labels, label, id_col, text, sample).withColumn("words", words) \
-        .select("label", F.array_join(F.slice("words", begin.cast("int") + 1, most), " ").alias("text")) \
+        .select("label", F.array_join(F.slice("words", begin.cast("int") + 1, most), "").alias("text")) \
         .orderBy("label", "text").toPandas()
     share = labels.where(F.col(label).isin(0, 1)).agg(F.avg(F.col(label).cast("int"))).first()[0]
     return fit(pa.array(found["text"], pa.string()), found["label"].to_numpy(np.int64), share)

@@ -47,6 +47,33 @@ def test_network_gradients_match_differences():
         assert (sums[0] - sums[1]) / 2e-2 == pytest.approx(float(grad[place]), rel=0.05, abs=1e-3)
 
 
+def test_toxic_word_late_in_a_text_without_spaces():
+    # Words of random characters; the one that marks toxic texts is made up, too.
+    draw = np.random.default_rng(4)
+    vocabulary = ["".join(map(chr, draw.integers(0x4E00, 0x5E00, n))) for n in draw.integers(1, 4, 60)]
+
+    def text(toxic):
+        words = list(draw.choice(vocabulary, 120))
+        return "".join([*words[:80], "龍龜龘" * toxic, *words[80:]])
+
+    labels = np.arange(300) % 2
+    network = toxicity.fit(pa.array([text(x) for x in labels]), labels)
+    found = network.score(pa.array([text(x) for x in labels])) >= 0.5
+    assert (found == labels).mean() > 0.95
+
+
+def test_long_words_are_cut_without_losing_an_ngram():
+    long = "".join(map(chr, range(0x4E00, 0x4E40)))
+    coded = toxicity.code_words(pa.array(["a b", f"c {long} d", None, "one-two,three\u00a0four\u3000five--six " + "-" * 30, "e"]))
+    words = [x.as_py() for x in coded.dictionary.take(pa.array(coded.codes[:-1]))]
+    by_text = [words[a:b] for a, b in zip(coded.first, coded.first[1:])]
+    assert by_text[0] == [b"a", b"b"] and by_text[2] == [] and by_text[4] == [b"e"]
+    assert by_text[3] == [b"one", b"two", b"three", b"four", b"five", b"six"]
+    assert by_text[1][0] == b"c" and by_text[1][-1] == b"d" and max(map(len, words)) <= toxicity.LONGEST
+    raw, grams = long.encode(), {p[i: i + 4] for p in by_text[1] for i in range(len(p) - 3)}
+    assert {raw[i: i + 4] for i in range(len(raw) - 3)} == grams
+
+
 def test_classifiers_take_odd_rows(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(i, i % 2) for i in range(14)] + [(None, 1), (2, None)], "doc_id long, mark int")
     forest = boosted_trees.train(odd_docs, labels, "mark")
