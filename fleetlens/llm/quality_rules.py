@@ -23,6 +23,8 @@ RULES = {
     "duplicate_lines": "n_dup_lines > 3 and 10 * n_dup_lines > 3 * n_lines",
     "word_length": "word_chars < 2 * n_words or word_chars > 20 * n_words",
 }
+#: Windows of a document whose hashes are sorted in packed form at most.
+PACKED = 1 << 16
 #: Policy version to the rules it applies.
 POLICIES = {
     "base": ("few_words", "repeated_words"),
@@ -42,13 +44,16 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     frame = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")) \
         .withColumn("words", F.regexp_extract_all(body, F.lit(WORD), F.lit(0))) \
         .withColumn("lines", F.filter(F.split(body, "\n"), lambda x: x.rlike(WORD)))
-    # Window hashes, then hash and position packed into one sortable long.
+    # Window hashes, then their positions in the order of the hashes.  Hash and position are packed into
+    # one sortable long, unless there are so many positions that the hash would lose bits that matter.
     frame = frame.withColumn("hashes", F.expr(
         "transform(sequence(0, greatest(size(words) - 3, 0)), i -> xxhash64(get(words, i), "
         "get(words, i + 1), get(words, i + 2)))")) \
         .withColumn("low", F.expr("shiftleft(1L, length(bin(size(hashes)))) - 1")) \
-        .withColumn("packed", F.expr("sort_array(transform(hashes, (h, i) -> (h & ~low) | i))")) \
-        .withColumn("places", F.expr("transform(packed, p -> int(p & low))"))
+        .withColumn("places", F.expr(
+            f"if(size(hashes) > {PACKED}, "
+            "transform(sort_array(transform(hashes, (h, i) -> named_struct('h', h, 'i', i))), p -> p.i), "
+            "transform(sort_array(transform(hashes, (h, i) -> (h & ~low) | i)), p -> int(p & low)))"))
     frame = frame.withColumn("found", F.expr(
         "sort_array(filter(places, (p, k) -> get(hashes, p) = get(hashes, get(places, k - 1))"
         " or get(hashes, p) = get(hashes, get(places, k + 1))))"))

@@ -106,6 +106,14 @@ def test_ledger_measures_like_brute_force(spark, data_dir, odd_docs, odd_rows, n
     assert quality_rules.ledger(no_docs).count() == 0
 
 
+def test_repeats_in_a_huge_document(spark):
+    # The hashes of these two windows differ in their last 20 bits only.
+    one, other = "46071 x y", "3016040 x y"
+    text = f"{one} a {other} b {one} c " + "word " * 600_000
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert quality_rules.ledger(docs).first().n_repeat_words == measures(text)[-1]
+
+
 def test_ablation_counts_what_each_rule_removes(odd_docs):
     rows = quality_rules.ledger(odd_docs).cache()
     got = {r.rule: (r.failed, r.failed_alone) for r in quality_rules.ablation(rows, "2").collect()}
