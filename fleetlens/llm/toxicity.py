@@ -231,13 +231,42 @@ class Network:
         return np.concatenate([np.empty(0, np.float32)] + [self.forward(vectors, *layout(
             coded.codes, start[i: i + size], length[i: i + size]))[0] for i in range(0, len(start), size)])
 
-    def score(self, column: pa.Array) -> np.ndarray:
-        """One score per text: the worst window decides; a text without words scores lowest."""
+    def worst(self, column: pa.Array) -> np.ndarray:
+        """The logit of each text's worst window; lowest for a text without words."""
         words = code_words(column)
         start, length, text = windows(words.first)
         worst = np.full(len(column), -30.0)
         np.maximum.at(worst, text, self.window_logits(words, start, length))
-        return _sigmoid(self.scale * worst + self.shift)
+        return worst
+
+    def score(self, column: pa.Array) -> np.ndarray:
+        """One score per text: the worst window decides; a text without words scores lowest."""
+        return _sigmoid(self.scale * self.worst(column) + self.shift)
+
+    def set_threshold(self, worst: np.ndarray, labels: np.ndarray, share: float | None = None) -> None:
+        """Put the threshold between the texts' worst windows: logistic regression in one
+        dimension, weighted to the share of toxic texts."""
+        worst, found = np.maximum(worst, -8), labels.mean()
+        weight = np.where(labels == 1, (share or found) / found, (1 - (share or found)) / (1 - found))
+        self.scale, self.shift = 1.0, 0.0
+        for _ in range(1000):
+            wrong = weight * (_sigmoid(self.scale * worst + self.shift) - labels)
+            self.scale -= 0.05 * float((wrong * worst).mean())
+            self.shift -= 0.3 * float(wrong.mean())
+
+
+def kept_back(labels: np.ndarray) -> np.ndarray:
+    """Every fifth text of a label, which isn't learned from but only helps to set the threshold."""
+    back = np.zeros(len(labels), bool)
+    for value in (0, 1):
+        back[np.flatnonzero(labels == value)[4::5]] = True
+    return back
+
+
+def judged(labels: np.ndarray) -> np.ndarray:
+    """The texts that set the threshold: those kept back if there are enough, else all."""
+    back = kept_back(labels)
+    return back if labels[back].sum() >= 5 else back | True
 
 
 def layout(codes: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -261,11 +290,7 @@ def fit(column: pa.Array, labels: np.ndarray, share: float | None = None, seed:
     start, length, text = windows(coded.first)
     rows, owner = word_codes(coded.dictionary)
     row_at = np.searchsorted(owner, np.arange(len(coded.dictionary) + 1))
-    # Every fifth text of a label only helps to set the threshold.
-    shown = np.ones(len(labels), bool)
-    for value in (0, 1):
-        mine = np.flatnonzero(labels == value)
-        shown[mine[4::5]] = False
+    shown = ~kept_back(labels)
     toxic, clean = (np.flatnonzero((labels == value)[text] & shown[text]) for value in (1, 0))
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in net.w.items()}
     for update in range(1, UPDATES + 1):
@@ -298,20 +323,8 @@ def fit(column: pa.Array, labels: np.ndarray, share: float | None = None, seed:
             if name == "vectors":
                 net.w[name] *= 1 - DECAY
             net.w[name] -= rate * (first / (1 - 0.9 ** update)) / (np.sqrt(second / (1 - 0.99 ** update)) + 1e-7)
-    judged = ~shown if (labels[~shown] == 1).sum() >= 5 else shown | True
-    mine = np.flatnonzero(judged[text])
-    worst = np.full(len(column), -30.0)
-    np.maximum.at(worst, text[mine], net.window_logits(coded, start[mine], length[mine]))
-    # The threshold between the texts' worst windows: logistic regression in one dimension,
-    # on texts that were not shown if there are enough, weighted to the share of toxic texts.
-    worst, labels = np.maximum(worst[judged], -8), labels[judged]
-    found = labels.mean()
-    weight = np.where(labels == 1, (share or found) / found, (1 - (share or found)) / (1 - found))
-    net.scale, net.shift = 1.0, 0.0
-    for _ in range(1000):
-        wrong = weight * (_sigmoid(net.scale * worst + net.shift) - labels)
-        net.scale -= 0.05 * float((wrong * worst).mean())
-        net.shift -= 0.3 * float(wrong.mean())
+    by = judged(labels)
+    net.set_threshold(net.worst(column.filter(pa.array(by))), labels[by], share)
     return net
 
 
@@ -320,25 +333,42 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str
     """Fit on at most ``sample`` labelled documents, and of longer ones on a stretch of words
     that holds SAMPLE_WINDOWS windows, so what reaches the driver is bounded.
 
-    Words over LONGEST characters count as several there, and are joined again."""
+    Words over LONGEST characters count as several there, and are joined again.  The
+    threshold is set by whole texts, as long ones have more windows to be the worst;
+    tasks score them, and only the results reach the driver."""
     most = STEP * (SAMPLE_WINDOWS - 1) + WINDOW
     part = f"{texts.WORD[:-1]}{{1,{LONGEST}}}{texts.SPACE[:-1]}?"
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(part), F.lit(0))
     begin = F.pmod(F.xxhash64("text"), F.greatest(F.size("words") - most, F.lit(0)) + 1)
-    found = labelled_sample(docs, labels, label, id_col, text, sample).withColumn("words", words) \
-        .select("label", F.array_join(F.slice("words", begin.cast("int") + 1, most), "").alias("text")) \
-        .orderBy("label", "text").toPandas()
+    drawn = labelled_sample(docs, labels, label, id_col, text, sample).withColumn("key", F.xxhash64("text"))
+    found = drawn.withColumn("words", words) \
+        .select("label", "key", F.array_join(F.slice("words", begin.cast("int") + 1, most), "").alias("text")) \
+        .orderBy("label", "text", "key").toPandas()
     share = labels.where(F.col(label).isin(0, 1)).agg(F.avg(F.col(label).cast("int"))).first()[0]
-    return fit(pa.array(found["text"], pa.string()), found["label"].to_numpy(np.int64), share)
+    marks = found["label"].to_numpy(np.int64)
+    net = fit(pa.array(found["text"], pa.string()), marks, share)
+    if 0 < marks.sum() < len(marks):
+        @F.arrow_udf("double")
+        def worst(column: pa.Array) -> pa.Array:
+            return pa.array(by_slices(net.worst, column), pa.float64())
+
+        whole = drawn.where(F.col("key").isin(found["key"][judged(marks)].tolist())) \
+            .select("label", worst("text").alias("worst")).orderBy("label", "worst").toPandas()
+        net.set_threshold(whole["worst"].to_numpy(), whole["label"].to_numpy(np.int64), share)
+    return net
+
+
+def by_slices(of, column: pa.Array) -> np.ndarray:
+    """Results of ``of`` for a column, a bounded part of it at a time."""
+    parts = [of(p.column(0)) for p in texts.slices(pa.RecordBatch.from_arrays([column], ["text"]), "text")]
+    return np.concatenate(parts) if parts else np.empty(0)
 
 
 def score(docs: DataFrame, network: Network, text: str = "text", score_col: str = "score") -> DataFrame:
     """Add ``score_col`` (0 to 1, replacing a column of that name); NULL counts as an empty text."""
     @F.arrow_udf("double")
     def run(column: pa.Array) -> pa.Array:
-        parts = [network.score(p.column(0))
-                 for p in texts.slices(pa.RecordBatch.from_arrays([column], ["text"]), "text")]
-        return pa.array(np.concatenate(parts) if parts else [], pa.float64())
+        return pa.array(by_slices(network.score, column), pa.float64())
 
     return docs.withColumn(score_col, run(F.col(text)))
 

@@ -62,6 +62,21 @@ def test_toxic_word_late_in_a_text_without_spaces():
     assert (found == labels).mean() > 0.95
 
 
+def test_threshold_is_set_by_whole_texts(spark):
+    # Made-up words.  Long clean texts hold the telling word once, mostly outside the stretch that is learned from.
+    draw = np.random.default_rng(6)
+
+    def text(toxic):
+        words = draw.choice(["lorem", "ipsum", "dolor", "amet", "elit"], 40 if toxic else 6000)
+        words[draw.integers(len(words))] = "grobb"
+        return " ".join(words)
+
+    rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    network = toxicity.train(docs.drop("toxic"), docs.drop("text"), "toxic")
+    assert toxicity.score(docs, network).where("toxic = 0 and score >= 0.5").count() < 15
+
+
 def test_long_words_are_cut_without_losing_an_ngram():
     long = "".join(map(chr, range(0x4E00, 0x4E40)))
     coded = toxicity.code_words(pa.array(["a b", f"c {long} d", None, "one-two,three\u00a0four\u3000five--six " + "-" * 30, "e"]))
