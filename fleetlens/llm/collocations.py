@@ -9,15 +9,17 @@ up to a given length come out with their counts, and no text is scanned per
 phrase.  Counts are summed across shards.
 
 Most phrases are rare, and shuffling their words would move more than the
-texts.  A first pass therefore adds up counts by a 64-bit hash alone.  What
-reaches the least count is marked in a bit table of fixed size, and the second
-pass sends words only for marked phrases.  Hashes or bits that collide let a rare
-phrase through, which its exact count then drops.
+texts.  A first pass therefore adds up the counts of word pairs by a 64-bit hash
+alone, and marks pairs that reach the least count in a bit table of fixed size.
+The second pass sends the words of marked pairs, and of longer phrases whose
+pairs are all marked, as no phrase is more frequent than its parts.  Hashes or
+bits that collide let a rare phrase through, which its exact count then drops.
 """
 
 from __future__ import annotations
 
 import posixpath
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -33,12 +35,20 @@ from fleetlens.llm.substring_dedup import runs_at
 ship_by_value(__name__)
 
 #: Bytes of text in one index; a longer text stays whole.
-SHARD_BYTES = 8 << 20
-#: Bits of the table that marks frequent phrases.
+SHARD_BYTES = 4 << 20
+#: Bits of the table that marks frequent pairs.
 MARKS = 1 << 26
 PHRASE = 3
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """Positions that sort integers from 0 on, equal ones in order; packed with their values where both fit."""
+    width = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + width > 63:
+        return np.argsort(values, kind="stable")
+    return np.sort(values.astype(np.int64) << width | np.arange(len(values))) & (1 << width) - 1
+
+
 class Intervals(NamedTuple):
     """Phrases of one length: where their rows begin in both orders, and how many they are."""
 
@@ -51,12 +61,24 @@ class WordIndex:
     """A bidirectional FM-index over word ids from 1 on, with 0 between pieces and at both ends."""
 
     def __init__(self, ids: np.ndarray, depth: int = PHRASE):
-        self.ids = ids
+        self.ids, self.depth = ids, depth
         self.starts = np.concatenate([[0], np.cumsum(np.bincount(ids))])
-        self.by_following, self.by_preceding = self._order(ids, depth, 1), self._order(ids, depth, -1)
-        # The word on the other side of each row, and the row of that word (the LF mapping).
-        self.left, self.right = np.roll(ids, 1)[self.by_following], np.roll(ids, -1)[self.by_preceding]
-        self.left_row, self.right_row = self._rows(self.left), self._rows(self.right)
+
+    @cached_property
+    def by_following(self) -> np.ndarray:
+        return self._order(self.ids, self.depth, 1)
+
+    @cached_property
+    def _left(self) -> tuple[np.ndarray, np.ndarray]:
+        """The word before each row, and the row of that word (the LF mapping)."""
+        symbols = np.roll(self.ids, 1)[self.by_following]
+        return symbols, self._rows(symbols)
+
+    @cached_property
+    def _right(self) -> tuple[np.ndarray, np.ndarray]:
+        """The same for the word behind, in the other order."""
+        symbols = np.roll(self.ids, -1)[self._order(self.ids, self.depth, -1)]
+        return symbols, self._rows(symbols)
 
     @staticmethod
     def _order(ids: np.ndarray, depth: int, step: int) -> np.ndarray:
@@ -73,7 +95,7 @@ class WordIndex:
     @staticmethod
     def _rows(symbols: np.ndarray) -> np.ndarray:
         rows = np.empty(len(symbols), np.int64)
-        rows[np.argsort(symbols, kind="stable")] = np.arange(len(symbols))
+        rows[stable_order(symbols)] = np.arange(len(symbols))
         return rows
 
     def words(self) -> Intervals:
@@ -85,8 +107,11 @@ class WordIndex:
         number = np.repeat(np.arange(len(start)), count)
         before = np.cumsum(count) - count
         at = np.arange(len(number)) + np.repeat(start - before, count)
-        found, first, size = np.unique(number * len(self.starts) + symbols[at], return_index=True, return_counts=True)
-        number, symbol = found // len(self.starts), found % len(self.starts)
+        pair = number * len(self.starts) + symbols[at]
+        order = stable_order(pair)
+        new = np.flatnonzero(np.append(True, np.diff(pair[order]) != 0)[: len(order)])
+        first, size = order[new], np.diff(np.append(new, len(order)))
+        number, symbol = np.divmod(pair[first], len(self.starts))
         # In the other order, a phrase's rows are sorted by exactly the word that was added.
         smaller = np.cumsum(size) - size - before[number]
         kept = symbol > 0
@@ -94,11 +119,11 @@ class WordIndex:
 
     def extend_left(self, phrases: Intervals) -> Intervals:
         """All phrases with one more word in front, sorted by the shorter phrase."""
-        return Intervals(*self._extend(phrases.following, phrases.preceding, phrases.count, self.left, self.left_row))
+        return Intervals(*self._extend(phrases.following, phrases.preceding, phrases.count, *self._left))
 
     def extend_right(self, phrases: Intervals) -> Intervals:
         """All phrases with one more word behind, sorted by the shorter phrase."""
-        back, ahead, count = self._extend(phrases.preceding, phrases.following, phrases.count, self.right, self.right_row)
+        back, ahead, count = self._extend(phrases.preceding, phrases.following, phrases.count, *self._right)
         return Intervals(ahead, back, count)
 
     def phrases(self, longest: int = PHRASE):
@@ -118,26 +143,29 @@ def split_pieces(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     kind[[*b".,;:!?", *range(10, 14)]] = 2
     kinds = kind[raw]
     inside = kinds == 0
-    begins = inside.copy()
+    begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
     heads = at[:-1][at[:-1] < at[1:]]
     begins[heads] = inside[heads]
+    ends[heads[1:] - 1] = inside[heads[1:] - 1]
     starts = np.flatnonzero(begins)
-    kept = np.concatenate([[0], np.cumsum(inside, dtype=np.int64)])
+    sizes = np.flatnonzero(ends) + 1 - starts
     letters = raw[inside]
-    letters = np.where((letters >= 65) & (letters <= 90), letters + 32, letters).astype(np.uint8)
-    piece = np.cumsum(kinds == 2)[starts]
+    letters = letters + ((letters - np.uint8(65)) < 26).view(np.uint8) * np.uint8(32)
+    piece = np.searchsorted(np.flatnonzero(kinds == 2), starts)
     text = np.searchsorted(at, starts, "right") - 1
     new = np.append(True, (piece[1:] != piece[:-1]) | (text[1:] != text[:-1]))[: len(starts)]
-    return texts.binary_array(np.append(kept[starts], kept[-1]), letters), text, new
+    return texts.binary_array(np.append(0, np.cumsum(sizes)), letters), text, new
 
 
 class Shard:
     """The index of one run of texts; words of different groups are different words."""
 
-    def __init__(self, column: pa.Array, groups: pa.Array):
+    def __init__(self, table: pa.Table, depth: int = PHRASE):
         import xxhash
 
+        column, groups = (pa.concat_arrays(table.column(c).chunks) for c in ("text", "group"))
         words, text, new = split_pieces(column)
         words, groups = words.dictionary_encode(), groups.dictionary_encode()
         self.spelled, self.groups = words.dictionary, groups.dictionary
@@ -147,16 +175,15 @@ class Shard:
         at = np.arange(len(text)) + np.cumsum(new)
         ids = np.zeros(int(at[-1]) + 2 if len(at) else 2, np.int32)
         ids[at] = coded.indices.to_numpy() + 1
-        self.index = WordIndex(ids)
+        self.index = WordIndex(ids, depth)
         hashes = np.array([xxhash.xxh64_intdigest(w) for w in self.spelled.to_pylist()], np.uint64)
         names = np.array([xxhash.xxh64_intdigest(g, 1) for g in self.groups.to_pylist()], np.uint64)
         group, word = np.divmod(self.pairs, max(len(hashes), 1))
         self.hashes = np.append(np.uint64(0), hashes[word] ^ names[group] if len(hashes) else hashes)[ids]
 
-    def counts(self):
-        """Hashes of all phrases and how often each occurs, length by length."""
-        for length, at, count in self.index.phrases():
-            yield length, at, count, runs_at(self.hashes, at, length)
+    def hashed(self, at: np.ndarray, length: int) -> np.ndarray:
+        """A hash of the phrases that begin at these positions, the same in every shard."""
+        return runs_at(self.hashes, at, length).view(np.int64)
 
     def spell(self, at: np.ndarray, length: int) -> tuple[pa.Array, pa.Array]:
         """Groups and space-joined words of the phrases that begin at these positions."""
@@ -179,10 +206,6 @@ def _shards(batches):
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _shard(table: pa.Table) -> Shard:
-    return Shard(*(pa.concat_arrays(table.column(c).chunks) for c in ("text", "group")))
-
-
 def phrase_counts(docs: DataFrame, text: str = "text", group: str = "lang", least: int = 10) -> DataFrame:
     """Counts of all phrases of one to three words that occur ``least`` times in their group.
 
@@ -191,13 +214,14 @@ def phrase_counts(docs: DataFrame, text: str = "text", group: str = "lang", leas
     """
     rows = docs.select(F.coalesce(text, F.lit("")).alias("text"), F.coalesce(group, F.lit("und")).alias("group"))
 
-    def hashed(batches):
+    def pairs(batches):
         for table in _shards(batches):
-            for _, _, count, hashes in _shard(table).counts():
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(count)], ["hash", "count"])
+            shard = Shard(table, 2)
+            *_, (_, at, count) = shard.index.phrases(2)
+            yield pa.RecordBatch.from_arrays([pa.array(shard.hashed(at, 2)), pa.array(count)], ["hash", "count"])
 
     slot = F.pmod("hash", F.lit(MARKS))
-    marks = rows.mapInArrow(hashed, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count")) \
+    marks = rows.mapInArrow(pairs, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count")) \
         .where(F.col("count") >= least).groupBy(F.shiftright(slot, 5).alias("word")) \
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), slot.bitwiseAND(31).cast("int"))).alias("bits")).toArrow()
     table = np.zeros(MARKS // 32, np.int32)
@@ -206,15 +230,17 @@ def phrase_counts(docs: DataFrame, text: str = "text", group: str = "lang", leas
 
     def spelled(batches):
         for table in _shards(batches):
-            shard = _shard(table)
-            for length, at, count, hashes in shard.counts():
+            shard = Shard(table)
+            for length, at, count in shard.index.phrases():
                 if length == 1:
-                    groups, _ = shard.spell(at, 1)
-                    total = pa.table([groups, pa.array(count)], ["group", "count"]).group_by("group").aggregate([("count", "sum")])
-                    yield from _rows(total.column("group"), [""] * len(total), 0, total.column("count_sum"))
-                place = (hashes.view(np.int64) % MARKS).astype(np.int64)
-                kept = np.flatnonzero(marked.value[place >> 5] >> (place & 31) & 1)
-                yield from _rows(*shard.spell(at[kept], length), length, count[kept])
+                    total = pa.table([shard.spell(at, 1)[0], pa.array(count)], ["group", "count"]) \
+                        .group_by("group").aggregate([("count", "sum")])
+                    yield from _rows(total["group"], pa.array([""] * len(total)), 0, total["count_sum"])
+                kept = np.ones(len(at), bool)
+                for k in range(length - 1):
+                    place = shard.hashed(at + k, 2) % MARKS
+                    kept &= (marked.value[place >> 5] >> (place & 31) & 1).astype(bool)
+                yield from _rows(*shard.spell(at[kept], length), length, pa.array(count[kept]))
 
     return rows.mapInArrow(spelled, "group string, phrase string, length int, count long") \
         .groupBy("group", "phrase", "length").agg(F.sum("count").alias("count")) \
@@ -222,9 +248,7 @@ def phrase_counts(docs: DataFrame, text: str = "text", group: str = "lang", leas
 
 
 def _rows(groups, phrases, length: int, counts):
-    columns = [pa.array(groups, pa.string()) if isinstance(groups, list) else groups, phrases,
-               pa.array(np.full(len(counts), length, np.int32)), counts]
-    yield from pa.table([c if isinstance(c, (pa.Array, pa.ChunkedArray)) else pa.array(c) for c in columns],
+    yield from pa.table([groups, phrases, pa.array(np.full(len(counts), length, np.int32)), counts],
                         ["group", "phrase", "length", "count"]).to_batches()
 
 
