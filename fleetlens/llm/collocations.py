@@ -221,7 +221,8 @@ def phrase_counts(docs: DataFrame, text: str = "text", group: str = "lang", leas
             yield pa.RecordBatch.from_arrays([pa.array(shard.hashed(at, 2)), pa.array(count)], ["hash", "count"])
 
     slot = F.pmod("hash", F.lit(MARKS))
-    marks = rows.mapInArrow(pairs, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count")) \
+    # Each shard has combined its counts already: combining them again before they move only takes memory.
+    marks = rows.mapInArrow(pairs, "hash long, count long").repartition("hash").groupBy("hash").agg(F.sum("count").alias("count")) \
         .where(F.col("count") >= least).groupBy(F.shiftright(slot, 5).alias("word")) \
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), slot.bitwiseAND(31).cast("int"))).alias("bits")).toArrow()
     table = np.zeros(MARKS // 32, np.int32)
@@ -243,7 +244,7 @@ def phrase_counts(docs: DataFrame, text: str = "text", group: str = "lang", leas
                 yield from _rows(*shard.spell(at[kept], length), length, pa.array(count[kept]))
 
     return rows.mapInArrow(spelled, "group string, phrase string, length int, count long") \
-        .groupBy("group", "phrase", "length").agg(F.sum("count").alias("count")) \
+        .repartition("group", "phrase", "length").groupBy("group", "phrase", "length").agg(F.sum("count").alias("count")) \
         .where((F.col("count") >= least) | (F.col("length") == 0))
 
 
