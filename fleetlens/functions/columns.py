@@ -99,6 +99,22 @@ def _name(ts) -> str:
     raise TypeError("pass a column name")
 
 
+def zoneless_seconds(ts: str) -> Column:
+    """Whole seconds of a zoneless time since 1970, whatever the session's time zone."""
+    c = _name(ts)
+    return F.expr(f"unix_date(CAST({c} AS DATE)) * 86400L + hour({c}) * 3600 + minute({c}) * 60 + second({c})")
+
+
+def as_utc(ts: str) -> Column:
+    """The instant at which a zoneless time is that time in UTC, whatever the session's time zone."""
+    return F.timestamp_seconds(zoneless_seconds(ts) + F.expr(f"extract(SECOND FROM {_name(ts)}) % 1"))
+
+
+def from_utc(ts: str) -> Column:
+    """The zoneless UTC time of an instant, the reverse of :func:`as_utc`."""
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({ts}), {_EPOCH_NTZ})")
+
+
 def trunc_minute(ts: str) -> Column:
     """Zoneless timestamp truncated to its minute (stays ``timestamp_ntz``)."""
     col = _name(ts)

@@ -50,7 +50,7 @@ def xml_schema(spec: dict) -> T.StructType:
 def parse_xml(col, spec: dict) -> Column:
     """Parse XML text against a spec; malformed text gives a struct of NULLs."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.from_xml(c, xml_schema(spec))
+    return F.from_xml(c, xml_schema(spec), {"ignoreSurroundingSpaces": "false"})
 
 
 def xfirst(parsed: Column, path: str) -> Column:

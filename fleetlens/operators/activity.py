@@ -28,6 +28,16 @@ def batch_texts(sql_texts: DataFrame) -> DataFrame:
     return sql_texts.select(*K, "sql_handle", "text").dropDuplicates([*K, "sql_handle"])
 
 
+def texts_of_handles(sql_texts: DataFrame, handles: DataFrame) -> DataFrame:
+    """One text per (server, handle) that ``handles`` names, whichever capture showed it first.
+
+    Only the wanted texts are compared, so the many others don't move.
+    """
+    key = ["server_name", "sql_handle"]
+    return sql_texts.join(handles.select(*key).distinct(), key, "left_semi").groupBy(*key).agg(
+        F.min(F.struct("captured_at", "text"))["text"].alias("text"))
+
+
 # Servers -------------------------------------------------------------------
 
 def server_uptime(servers: DataFrame) -> DataFrame:
@@ -583,11 +593,14 @@ def isolation_label(col: str) -> F.Column:
 
 
 def running_requests(requests: DataFrame, sessions: DataFrame, sql_texts: DataFrame,
-                     servers: DataFrame, memory_grants: DataFrame, tempdb: DataFrame) -> DataFrame:
+                     servers: DataFrame, memory_grants: DataFrame, tempdb: DataFrame,
+                     query_plans: DataFrame) -> DataFrame:
     """User requests other than the collector's own: batch and statement, progress, CPU, I/O,
-    wait, page kind, isolation, memory grant and tempdb use.
+    wait, page kind, isolation, memory grant, tempdb use and query plan.
 
-    ``tempdb`` is the result of :func:`tempdb_usage`.  Sorted by elapsed time, then
+    ``tempdb`` is the result of :func:`tempdb_usage`.  ``plan_cost`` adds up the
+    estimated costs of the plan's statements; plan and cost are NULL where no
+    plan was exported.  Sorted by elapsed time, then
     logical reads, both descending.
     """
     rows, of_user = users_own(requests, servers)
@@ -599,6 +612,7 @@ def running_requests(requests: DataFrame, sessions: DataFrame, sql_texts: DataFr
     out = rows.where(of_user).join(ses, list(SESSION), "left") \
         .join(batch_texts(sql_texts), [*K, "sql_handle"], "left") \
         .join(grants, list(REQUEST), "left").join(tempdb, list(SESSION), "left")
+    out = out.join(newest_plans(query_plans, rows), ["server_name", "plan_handle"], "left")
     iso = F.when(F.col("transaction_isolation_level") > 0, F.col("transaction_isolation_level")) \
         .otherwise(F.col("_s_iso"))
     page = F.trim(F.substring_index("wait_resource", ":", -1)).try_cast("bigint")
@@ -615,10 +629,20 @@ def running_requests(requests: DataFrame, sessions: DataFrame, sql_texts: DataFr
         "wait_type", "last_wait_type", "wait_time", "wait_resource",
         F.when(on_page, page_kind(page)).alias("page_kind"), "blocking_session_id",
         isolation_label("_iso").alias("isolation_level"), "requested_memory_kb", "granted_memory_kb",
-        "grant_wait_ms", "user_objects_mb", "internal_objects_mb").orderBy(
+        "grant_wait_ms", "user_objects_mb", "internal_objects_mb", "query_plan", "plan_cost").orderBy(
         F.col("elapsed_s").desc(), F.col("logical_reads").desc())
 
 
+def newest_plans(query_plans: DataFrame, handles: DataFrame) -> DataFrame:
+    """The newest exported plan per (server, handle) that ``handles`` names, with its estimated cost."""
+    key = ["server_name", "plan_handle"]
+    plans = query_plans.join(handles.select(*key).distinct(), key, "left_semi").groupBy(*key).agg(
+        F.max(F.struct("captured_at", "query_plan"))["query_plan"].alias("query_plan"))
+    costs = F.regexp_extract_all("query_plan", F.lit(r'<Stmt[^>]*\bStatementSubTreeCost="([^"]*)"'), F.lit(1))
+    total = F.aggregate(costs, F.lit(0.0), lambda held, cost: held + F.coalesce(cost.try_cast("double"), F.lit(0.0)))
+    return plans.withColumn("plan_cost", F.when(F.size(costs) > 0, total))
+
+
 def tempdb_usage(session_space: DataFrame, task_space: DataFrame) -> DataFrame:
     """Per session, tempdb MB held by user and internal objects (session plus task allocations).
 

@@ -16,7 +16,7 @@ from fleetlens.plans import logins
 from fleetlens.schemas import K
 from fleetlens.sources import traces
 from fleetlens.sources.exports import ACTIVITY, CATALOG, SETTINGS, latest_rows, list_rows
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.tables import read_table, table_path
 
 
 def _catalog(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -112,6 +112,40 @@ def hot_object_requests_from(spark: SparkSession, root: str) -> DataFrame:
     return locks.hot_object_requests(_locks(spark, root).where("rsc_objid is not null"), requests, sessions, texts)
 
 
+def _dated(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Entries of an activity list with the catalog capture in force at their time."""
+    return transactions.in_force(list_rows(spark, root, ACTIVITY, name),
+                                 spark.read.parquet(table_path(root, CATALOG)).select(*K))
+
+
+def lock_details_from(spark: SparkSession, root: str) -> DataFrame:
+    """Every lock of every capture with its object, mode, last SQL, login, host and transaction."""
+    names = [list_rows(spark, root, CATALOG, name) for name in ("partitions", "objects", "databases")]
+    return transactions.lock_details(
+        _dated(spark, root, "locks"), *names, list_rows(spark, root, ACTIVITY, "transactions"),
+        read_table(spark, root, "sessions"), list_rows(spark, root, ACTIVITY, "connections"),
+        read_table(spark, root, "sql_texts"))
+
+
+def active_transactions_from(spark: SparkSession, root: str) -> DataFrame:
+    """Open transactions of every capture per database, with owner, age and labels."""
+    return transactions.active_transactions(
+        _dated(spark, root, "transactions"), list_rows(spark, root, ACTIVITY, "database_transactions"),
+        read_table(spark, root, "sessions"), list_rows(spark, root, CATALOG, "databases"))
+
+
+def longest_task_waits_from(spark: SparkSession, root: str) -> DataFrame:
+    """The longest wait of every task that waits at a capture, parallel ones included."""
+    return transactions.longest_task_waits(list_rows(spark, root, ACTIVITY, "waiting_tasks"))
+
+
+def procedure_stats_from(spark: SparkSession, root: str) -> DataFrame:
+    """Averages and extremes of every procedure cached at each server's latest capture."""
+    return counters.procedure_stats(
+        latest_rows(spark, root, SETTINGS, "proc_stats"), read_table(spark, root, "sql_texts"),
+        list_rows(spark, root, SETTINGS, "query_plans"), *_catalog(spark, root, "objects", "databases"))
+
+
 def oldest_transactions_from(spark: SparkSession, root: str) -> DataFrame:
     """The oldest open transactions at each capture that aren't read-only."""
     return transactions.oldest_transactions(list_rows(spark, root, ACTIVITY, "transactions"))
@@ -163,9 +197,10 @@ def long_transactions_from(spark: SparkSession, root: str) -> DataFrame:
 
 
 def running_requests_from(spark: SparkSession, root: str) -> DataFrame:
-    """User requests of every capture with their text, progress, waits, memory grant and tempdb use."""
+    """User requests of every capture with their text, plan, progress, waits, memory grant and tempdb use."""
     return activity.running_requests(*_tables(spark, root, "requests", "sessions", "sql_texts", "servers"),
-                                     list_rows(spark, root, ACTIVITY, "memory_grants"), tempdb_usage_from(spark, root))
+                                     list_rows(spark, root, ACTIVITY, "memory_grants"), tempdb_usage_from(spark, root),
+                                     list_rows(spark, root, SETTINGS, "query_plans"))
 
 
 def log_file_space_from(spark: SparkSession, root: str) -> DataFrame:

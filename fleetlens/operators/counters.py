@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import idiv, top_n
-from fleetlens.operators.activity import statement_text
+from fleetlens.operators.activity import newest_plans, statement_text, texts_of_handles
 from fleetlens.schemas import K
 from fleetlens.sources.tables import read_table
 
@@ -74,75 +74,51 @@ def perf_counter_values(perf_counters: DataFrame, kinds: dict[int, str] | None =
         value.alias("value"))
 
 
-def procedure_stats(proc_stats: DataFrame, sql_texts: DataFrame, query_plans: DataFrame,
-                    objects: DataFrame | None = None) -> DataFrame:
-    """Per cached procedure: integer averages beside the stored last, min and max values.
+#: Characters of cached text that one procedure shows at most.
+TEXT_LIMIT = 1_000_000
+
 
-    Database 32767 is the resource database (no object name).  Texts of all
-    cache entries of one procedure are concatenated in handle order.
+def procedure_texts(proc_stats: DataFrame, sql_texts: DataFrame, limit: int = TEXT_LIMIT) -> DataFrame:
+    """The cached texts of each procedure joined in handle order, and how many exceed ``limit``.
+
+    One procedure can have very many cache entries: a running length picks the
+    texts that fit before any are gathered, so no value grows without bound.
     """
-    n = F.col("execution_count")
-    cols = ["elapsed_time", "worker_time", "logical_reads", "physical_reads", "logical_writes"]
-    out = proc_stats.join(query_plans.select(*K, "plan_handle", "query_plan"),
-                          [*K, "plan_handle"])
-    texts = sql_texts.select(*K, "sql_handle", "text").dropDuplicates([*K, "sql_handle"])
-    per_proc = proc_stats.select(*K, "database_id", "object_id", "sql_handle").distinct() \
-        .join(texts, [*K, "sql_handle"]).groupBy(*K, "database_id", "object_id").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(
-            F.hex("sql_handle").alias("h"), F.col("text").alias("t")))), lambda x: x["t"]), "")
-        .alias("procedure_text"))
-    out = out.join(per_proc, [*K, "database_id", "object_id"], "left")
-    if objects is not None:
-        out = out.join(objects.select(*K, "database_id", "object_id",
-                                      F.col("name").alias("object_name")),
-                       [*K, "database_id", "object_id"], "left")
-    else:
-        out = out.withColumn("object_name", F.lit(None).cast("string"))
-    out = out.withColumn("database_name", F.when(F.col("database_id") == 32767, "ResourceDB")) \
-        .withColumn("object_name", F.when(F.col("database_id") != 32767, F.col("object_name")))
-    avgs = [F.when(n > 0, idiv(F.col(f"total_{c}"), n)).alias(f"avg_{c}") for c in cols]
-    keep = [c for c in proc_stats.columns if c.startswith(("last_", "min_", "max_"))]
-    return out.select(*K, "database_id", "database_name", "object_id", "object_name", "type_desc",
-                      "cached_time", "last_execution_time", "execution_count", *avgs, *keep,
-                      "procedure_text", "query_plan")
-
-
-def observed_procedure_stats(requests: DataFrame, sql_texts: DataFrame) -> DataFrame:
-    """Per procedure seen running: executions, integer averages and totals of elapsed time,
-    CPU, reads, writes and logical reads, from the request snapshots.
-
-    A procedure is a batch text with an object id.  Request counters are
-    cumulative, so one execution (session, request, start time, batch) counts
-    with its latest sample.  Executions are summed per batch handle before the
-    texts are joined, so one very busy procedure reaches the join as one row
-    per handle instead of one row per execution.
+    procedure = ["server_name", "database_id", "object_id"]
+    entries = proc_stats.select(*procedure, "sql_handle").distinct()
+    texts = entries.join(texts_of_handles(sql_texts, entries), ["server_name", "sql_handle"])
+    length = F.sum(F.length("text").cast("long")).over(Window.partitionBy(*procedure).orderBy("sql_handle"))
+    fits = texts.withColumn("fits", length <= limit)
+    shown = F.array_sort(F.collect_list(F.when(F.col("fits"), F.struct("sql_handle", "text"))))
+    return fits.groupBy(*procedure).agg(
+        F.array_join(F.transform(shown, lambda t: t["text"]), "").alias("procedure_text"),
+        F.count(F.when(~F.col("fits"), 1)).alias("texts_left_out"))
+
+
+def procedure_stats(proc_stats: DataFrame, sql_texts: DataFrame, query_plans: DataFrame,
+                    objects: DataFrame, databases: DataFrame) -> DataFrame:
+    """Per cached procedure and plan: average elapsed time, CPU, reads and writes as integers
+    beside the last, smallest and largest values, with text, plan and plan cost.
+
+    Times are in microseconds.  Database 32767 holds the engine's own
+    procedures, whose names no catalog lists.  Averages are NULL for a
+    procedure that hasn't finished yet; a missing plan or text is NULL.
     """
-    cols = ["total_elapsed_time", "cpu_time", "reads", "writes", "logical_reads"]
-    execution = ["server_name", "session_id", "request_id", "start_time", "sql_handle"]
-    runs = requests.where(F.col("sql_handle").isNotNull()).groupBy(*execution).agg(
-        F.max("captured_at").alias("last_seen"), *[F.max(c).alias(c) for c in cols])
-    per_handle = runs.groupBy("server_name", "sql_handle").agg(
-        F.count(F.lit(1)).alias("executions"), F.max("last_seen").alias("last_seen"),
-        *[F.sum(c).alias(c) for c in cols])
-    procs = sql_texts.where(F.col("objectid").isNotNull()).groupBy("server_name", "sql_handle") \
-        .agg(F.min(F.struct("captured_at", "dbid", "objectid", "text")).alias("t")) \
-        .select("server_name", "sql_handle", F.col("t.dbid").alias("database_id"),
-                F.col("t.objectid").alias("object_id"), F.col("t.text").alias("batch_text"))
-    per_proc = per_handle.join(procs, ["server_name", "sql_handle"]).groupBy(
-        "server_name", "database_id", "object_id").agg(
-        F.sum("executions").alias("executions"), F.max("last_seen").alias("last_seen"),
-        F.count(F.lit(1)).alias("batch_handles"),
-        F.min(F.struct(F.hex("sql_handle"), "batch_text"))["batch_text"].alias("batch_text"),
-        *[F.sum(c).alias(c) for c in cols])
-    n = F.col("executions")
-    return per_proc.select(
-        "server_name", "database_id", "object_id", "executions", "batch_handles", "last_seen",
-        idiv("total_elapsed_time", n).alias("avg_elapsed_ms"),
-        idiv("cpu_time", n).alias("avg_cpu_ms"), idiv("reads", n).alias("avg_reads"),
-        idiv("writes", n).alias("avg_writes"), idiv("logical_reads", n).alias("avg_logical_reads"),
-        F.col("total_elapsed_time").alias("total_elapsed_ms"),
-        F.col("cpu_time").alias("total_cpu_ms"), F.col("reads").alias("total_reads"),
-        F.col("writes").alias("total_writes"), "batch_text")
+    n, procedure = F.col("execution_count"), ["server_name", "database_id", "object_id"]
+    measures = ["elapsed_time", "worker_time", "logical_reads", "physical_reads", "logical_writes"]
+    names = databases.select("server_name", "database_id", F.col("name").alias("database_name"))
+    objects = objects.select(*procedure, F.col("name").alias("object_name"))
+    out = proc_stats.join(names, ["server_name", "database_id"], "left").join(objects, procedure, "left") \
+        .join(newest_plans(query_plans, proc_stats), ["server_name", "plan_handle"], "left") \
+        .join(procedure_texts(proc_stats, sql_texts), procedure, "left")
+    own = F.col("database_id") == 32767
+    kept = [f"{kind}_{m}" for m in measures for kind in ("last", "min", "max") if f"{kind}_{m}" in proc_stats.columns]
+    return out.select(
+        "server_name", "database_id", F.when(own, "ResourceDB").otherwise(F.col("database_name")).alias("database_name"),
+        "object_id", F.when(~own, F.col("object_name")).alias("object_name"), "type_desc", "plan_handle", "cached_time",
+        "last_execution_time", "execution_count",
+        *[F.when(n > 0, idiv(f"total_{m}", n)).alias(f"avg_{m}") for m in measures], *kept,
+        "procedure_text", "texts_left_out", "query_plan", "plan_cost")
 
 
 STATEMENT = ("server_name", "sql_handle", "statement_start_offset", "statement_end_offset")
@@ -188,9 +164,3 @@ def top_statements(requests: DataFrame, sql_texts: DataFrame, n: int = 20) -> Da
 def top_statements_from(spark: SparkSession, root: str) -> DataFrame:
     """The top-CPU statements of each server from the request snapshots and batch texts."""
     return top_statements(read_table(spark, root, "requests"), read_table(spark, root, "sql_texts"))
-
-
-def procedure_stats_from(spark: SparkSession, root: str) -> DataFrame:
-    """Procedure statistics from the exported request snapshots and batch texts."""
-    return observed_procedure_stats(read_table(spark, root, "requests"),
-                                    read_table(spark, root, "sql_texts"))

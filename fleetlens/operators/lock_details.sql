@@ -1,32 +1,40 @@
--- Each lock request seen through a lock wait: resource, requested mode, waiter's batch text,
--- login, host, transaction and isolation level, beside the blocking session's login and host.
-WITH w AS (
-  SELECT server_name, captured_at, session_id AS request_session_id, request_id, transaction_id,
-         sql_handle, wait_time, wait_resource,
-         NULLIF(upper(regexp_extract(trim(wait_resource), '^([A-Za-z_]+):', 1)), '')
-           AS resource_type,
-         TRY_CAST(regexp_extract(trim(wait_resource), '^[A-Za-z_]+:\s*(\d+):(\d+)', 1) AS INTEGER)
-           AS resource_database_id,
-         TRY_CAST(regexp_extract(trim(wait_resource), '^[A-Za-z_]+:\s*(\d+):(\d+)', 2) AS BIGINT)
-           AS resource_entity_id,
-         substr(wait_type, 7, 32) AS request_mode,
-         CASE WHEN blocking_session_id > 0 THEN blocking_session_id END AS blocking_session_id,
-         CASE transaction_isolation_level WHEN 0 THEN 'Unspecified' WHEN 1 THEN 'ReadUncommitted'
-              WHEN 2 THEN 'ReadCommitted' WHEN 3 THEN 'RepeatableRead' WHEN 4 THEN 'Serializable'
-              WHEN 5 THEN 'Snapshot' END AS isolation_level
-  FROM requests WHERE starts_with(wait_type, 'LCK_M_')),
-txt AS (SELECT DISTINCT ON (server_name, captured_at, sql_handle) server_name, captured_at,
-               sql_handle, text FROM sql_texts),
-s AS (SELECT DISTINCT server_name, captured_at, session_id, login_name, host_name FROM sessions)
-SELECT w.server_name, w.captured_at, w.request_session_id, w.request_id, w.resource_database_id,
-       w.resource_entity_id, w.resource_type, w.request_mode, w.wait_resource, w.wait_time,
-       txt.text AS last_sql, ws.login_name, ws.host_name, w.transaction_id, w.isolation_level,
-       w.blocking_session_id, bs.login_name AS blocking_login_name,
-       bs.host_name AS blocking_host_name
-FROM w
-LEFT JOIN txt ON txt.server_name = w.server_name AND txt.captured_at = w.captured_at
-             AND txt.sql_handle = w.sql_handle
-LEFT JOIN s ws ON ws.server_name = w.server_name AND ws.captured_at = w.captured_at
-              AND ws.session_id = w.request_session_id
-LEFT JOIN s bs ON bs.server_name = w.server_name AND bs.captured_at = w.captured_at
-              AND bs.session_id = w.blocking_session_id
+WITH moments AS (
+  SELECT a.server_name, a.captured_at, coalesce(
+    max(c.captured_at) FILTER (c.captured_at <= a.captured_at), min(c.captured_at)) AS catalog_at
+  FROM activity_exports a LEFT JOIN catalog_exports c USING (server_name) GROUP BY ALL
+), l AS (
+  SELECT server_name, captured_at, UNNEST(locks, recursive := true) FROM activity_exports
+), t AS (
+  SELECT server_name, captured_at, UNNEST(transactions, recursive := true) FROM activity_exports
+), c AS (
+  SELECT server_name, captured_at, UNNEST(connections, recursive := true) FROM activity_exports
+), p AS (
+  SELECT server_name, captured_at AS catalog_at, UNNEST(partitions, recursive := true) FROM catalog_exports
+), o AS (
+  SELECT server_name, captured_at AS catalog_at, UNNEST(objects, recursive := true) FROM catalog_exports
+), b AS (
+  SELECT server_name, captured_at AS catalog_at, UNNEST(databases, recursive := true) FROM catalog_exports
+), first_open AS (
+  SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY server_name, captured_at, session_id
+                                             ORDER BY transaction_begin_time, transaction_id) = 1
+), texts AS (
+  SELECT server_name, sql_handle, min_by(text, captured_at) AS text FROM sql_texts GROUP BY ALL
+), named AS (
+  SELECT l.*, m.catalog_at, CASE resource_type WHEN 'OBJECT' THEN l.resource_associated_entity_id
+                                              WHEN 'DATABASE' THEN NULL ELSE p.object_id END AS object_id
+  FROM l JOIN moments m USING (server_name, captured_at)
+  LEFT JOIN p ON p.server_name = l.server_name AND p.catalog_at = m.catalog_at
+    AND p.database_id = l.resource_database_id AND p.hobt_id = l.resource_associated_entity_id
+)
+SELECT n.server_name, n.captured_at, n.request_session_id AS session_id, n.resource_database_id AS database_id,
+       b.name AS database_name, n.object_id, o.name AS object_name, n.resource_type, n.resource_description,
+       n.request_mode, n.request_status, texts.text AS last_sql, s.login_name, s.host_name, f.transaction_id,
+       f.name AS transaction_name, f.transaction_begin_time, f.is_user_transaction, c.auth_scheme
+FROM named n
+LEFT JOIN o ON o.server_name = n.server_name AND o.catalog_at = n.catalog_at
+  AND o.database_id = n.resource_database_id AND o.object_id = n.object_id
+LEFT JOIN b ON b.server_name = n.server_name AND b.catalog_at = n.catalog_at AND b.database_id = n.resource_database_id
+LEFT JOIN sessions s ON s.server_name = n.server_name AND s.captured_at = n.captured_at AND s.session_id = n.request_session_id
+LEFT JOIN first_open f ON f.server_name = n.server_name AND f.captured_at = n.captured_at AND f.session_id = n.request_session_id
+LEFT JOIN c ON c.server_name = n.server_name AND c.captured_at = n.captured_at AND c.session_id = n.request_session_id
+LEFT JOIN texts ON texts.server_name = n.server_name AND texts.sql_handle = c.most_recent_sql_handle

@@ -1,21 +1,14 @@
--- The longest wait of every waiting request over all captures it was seen waiting in
--- (ties: lower blocker, later capture, then wait type and resource).
-WITH t AS (
-  SELECT server_name, captured_at, session_id, request_id, start_time,
-         wait_time AS wait_duration_ms, wait_type,
-         CASE WHEN blocking_session_id > 0 THEN blocking_session_id END AS blocking_session_id,
-         wait_resource AS resource_description
-  FROM requests WHERE wait_type IS NOT NULL),
-r AS (
-  SELECT *, ROW_NUMBER() OVER (
-           PARTITION BY server_name, session_id, request_id, start_time
-           ORDER BY wait_duration_ms DESC NULLS LAST, blocking_session_id ASC NULLS LAST,
-                    captured_at DESC NULLS LAST, wait_type NULLS FIRST,
-                    resource_description NULLS FIRST) AS rn
-  FROM t)
-SELECT server_name, captured_at,
-       CAST(session_id AS VARCHAR) || ':' || CAST(request_id AS VARCHAR) || ':'
-         || strftime(start_time, '%Y%m%d%H%M%S%f') AS waiting_task_address,
-       session_id, request_id, start_time, wait_duration_ms, wait_type, blocking_session_id,
-       resource_description
-FROM r WHERE rn = 1
+WITH tasks AS (
+  SELECT server_name, captured_at, UNNEST(waiting_tasks, recursive := true) FROM activity_exports
+)
+SELECT server_name, captured_at, waiting_task_address, session_id, exec_context_id, wait_type, wait_duration_ms,
+       blocking_session_id, resource_description,
+       TRY_CAST(CASE WHEN wait_type LIKE 'PAGE%' THEN regexp_extract(resource_description, '^\d+:\d+:(\d+)', 1)
+                     WHEN wait_type LIKE 'LCK%' THEN regexp_extract(resource_description, 'pageid=(\d+)', 1) END AS BIGINT) AS page_id,
+       TRY_CAST(CASE WHEN wait_type LIKE 'LCK%'
+                     THEN regexp_extract(resource_description, 'associatedObjectId=(\d+)', 1) END AS BIGINT) AS object_id,
+       count(*) OVER task AS waits
+FROM tasks
+WINDOW task AS (PARTITION BY server_name, captured_at, waiting_task_address, session_id, exec_context_id)
+QUALIFY row_number() OVER (PARTITION BY server_name, captured_at, waiting_task_address, session_id, exec_context_id
+  ORDER BY wait_duration_ms DESC, blocking_session_id NULLS LAST, wait_type, resource_description NULLS FIRST) = 1

@@ -1,26 +1,35 @@
--- Per procedure seen running: executions (each at its latest sample), integer averages and totals
--- of its request counters, and the text of its lowest batch handle.
-WITH runs AS (
-  SELECT server_name, session_id, request_id, start_time, sql_handle,
-         MAX(captured_at) AS last_seen, MAX(total_elapsed_time) AS elapsed, MAX(cpu_time) AS cpu,
-         MAX(reads) AS rd, MAX(writes) AS wr, MAX(logical_reads) AS lr
-  FROM requests WHERE sql_handle IS NOT NULL
-  GROUP BY server_name, session_id, request_id, start_time, sql_handle),
-texts AS (
-  SELECT server_name, sql_handle, dbid AS database_id, objectid AS object_id, text
-  FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY server_name, sql_handle
-                                     ORDER BY captured_at, dbid, objectid, text) AS rn
-        FROM sql_texts WHERE objectid IS NOT NULL) WHERE rn = 1),
-p AS (
-  SELECT t.server_name, t.database_id, t.object_id, COUNT(*) AS executions,
-         COUNT(DISTINCT r.sql_handle) AS batch_handles, MAX(r.last_seen) AS last_seen,
-         SUM(elapsed) AS el, SUM(cpu) AS cpu, SUM(rd) AS rd, SUM(wr) AS wr, SUM(lr) AS lr,
-         arg_min(t.text, hex(t.sql_handle)) AS batch_text
-  FROM runs r JOIN texts t ON r.server_name = t.server_name AND r.sql_handle = t.sql_handle
-  GROUP BY t.server_name, t.database_id, t.object_id)
-SELECT server_name, database_id, object_id, executions, batch_handles, last_seen,
-       el // executions AS avg_elapsed_ms, cpu // executions AS avg_cpu_ms,
-       rd // executions AS avg_reads, wr // executions AS avg_writes,
-       lr // executions AS avg_logical_reads, el AS total_elapsed_ms, cpu AS total_cpu_ms,
-       rd AS total_reads, wr AS total_writes, batch_text
-FROM p
+WITH latest AS (
+  SELECT * FROM settings_exports QUALIFY captured_at = max(captured_at) OVER (PARTITION BY server_name)
+), p AS (
+  SELECT server_name, UNNEST(proc_stats, recursive := true) FROM latest
+), plans AS (
+  SELECT server_name, captured_at, UNNEST(query_plans, recursive := true) FROM settings_exports
+), plan AS (
+  SELECT server_name, plan_handle, max_by(query_plan, captured_at) AS query_plan FROM plans GROUP BY ALL
+), catalog AS (
+  SELECT * FROM catalog_exports QUALIFY captured_at = max(captured_at) OVER (PARTITION BY server_name)
+), o AS (
+  SELECT server_name, UNNEST(objects, recursive := true) FROM catalog
+), b AS (
+  SELECT server_name, UNNEST(databases, recursive := true) FROM catalog
+), handles AS (
+  SELECT server_name, sql_handle, min_by(text, captured_at) AS text FROM sql_texts GROUP BY ALL
+), texts AS (
+  SELECT server_name, database_id, object_id, string_agg(text, '' ORDER BY sql_handle) AS procedure_text, 0 AS texts_left_out
+  FROM (SELECT DISTINCT server_name, database_id, object_id, sql_handle FROM p) JOIN handles USING (server_name, sql_handle)
+  GROUP BY ALL
+)
+SELECT p.server_name, p.database_id, CASE WHEN p.database_id = 32767 THEN 'ResourceDB' ELSE b.name END AS database_name,
+       p.object_id, CASE WHEN p.database_id <> 32767 THEN o.name END AS object_name, p.type_desc, p.plan_handle, p.cached_time,
+       p.last_execution_time, p.execution_count,
+       total_elapsed_time // execution_count AS avg_elapsed_time, total_worker_time // execution_count AS avg_worker_time,
+       total_logical_reads // execution_count AS avg_logical_reads, total_physical_reads // execution_count AS avg_physical_reads,
+       total_logical_writes // execution_count AS avg_logical_writes,
+       last_elapsed_time, last_worker_time, min_worker_time, max_worker_time, last_logical_reads, min_logical_reads,
+       max_logical_reads, last_physical_reads, min_physical_reads, max_physical_reads, last_logical_writes,
+       min_logical_writes, max_logical_writes, procedure_text, texts_left_out, query_plan,
+       list_sum(list_transform(regexp_extract_all(query_plan, 'StatementSubTreeCost="([^"]*)"', 1), lambda x: x::DOUBLE)) AS plan_cost
+FROM p LEFT JOIN o ON o.server_name = p.server_name AND o.database_id = p.database_id AND o.object_id = p.object_id
+LEFT JOIN b ON b.server_name = p.server_name AND b.database_id = p.database_id
+LEFT JOIN plan ON plan.server_name = p.server_name AND plan.plan_handle = p.plan_handle
+LEFT JOIN texts ON texts.server_name = p.server_name AND texts.database_id = p.database_id AND texts.object_id = p.object_id

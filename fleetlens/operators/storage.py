@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import div0, div_half_up, epoch_micros, trunc_minute
+from fleetlens.functions.columns import div0, div_half_up, epoch_micros, trunc_minute, zoneless_seconds
 from fleetlens.sources.tables import read_table, work_dir
 
 FILE = ("server_name", "database_id", "file_id")
@@ -100,7 +100,7 @@ def file_io_deltas(file_stats: DataFrame, master_files: DataFrame) -> DataFrame:
         trunc_minute("_prev_at").alias("prev_minute"),
         *[(F.col(c) - F.col(f"_p_{c}")).alias(out) for c, out in COUNTERS])
     deltas = deltas.withColumn(
-        "interval_s", F.expr("timestampdiff(SECOND, prev_minute, minute)"))
+        "interval_s", zoneless_seconds("minute") - zoneless_seconds("prev_minute"))
     return deltas.select(*DELTA_COLUMNS)
 
 

@@ -1,14 +1,13 @@
-"""Transactions, locks and task waits from exported transaction and lock views."""
+"""Open transactions, locks and task waits at every capture."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import minutes_between, top_n
-from fleetlens.operators.activity import batch_texts, isolation_label
+from fleetlens.operators.activity import texts_of_handles
 from fleetlens.schemas import K
-from fleetlens.sources.tables import read_table
 
 # Labels of transaction type and state codes.
 TRANSACTION_TYPES = {1: "Read/write", 2: "Read-only", 3: "System", 4: "Distributed"}
@@ -24,32 +23,49 @@ def _label(col: str, labels: dict) -> F.Column:
     return out
 
 
+def in_force(rows: DataFrame, catalogs: DataFrame) -> DataFrame:
+    """Add ``catalog_at``: the newest catalog capture of the server at or before each row.
+
+    Catalogs are captured less often than activity.  Rows older than a server's
+    first catalog get that one; rows of a server without any have NULL.
+    ``catalogs`` holds (server_name, captured_at).
+    """
+    taken = catalogs.select("server_name", F.col("captured_at").alias("catalog_at")).distinct()
+    moments = rows.select(*K).distinct().withColumn("wanted", F.lit(True))
+    line = moments.unionByName(taken.withColumn("captured_at", F.col("catalog_at")), allowMissingColumns=True)
+    server = Window.partitionBy("server_name")
+    found = F.coalesce(F.max("catalog_at").over(server.orderBy("captured_at")), F.min("catalog_at").over(server))
+    return rows.join(line.select(*K, "wanted", found.alias("catalog_at")).where("wanted").drop("wanted"), list(K))
+
+
+def _of_catalog(table: DataFrame, **columns: str) -> DataFrame:
+    """Catalog rows under the name of their capture, with columns renamed (new=old)."""
+    return table.select("server_name", F.col("captured_at").alias("catalog_at"),
+                        *[F.col(old).alias(new) for new, old in columns.items()])
+
+
 def active_transactions(transactions: DataFrame, database_transactions: DataFrame,
-                        session_transactions: DataFrame, sessions: DataFrame,
-                        databases: DataFrame | None = None) -> DataFrame:
-    """One row per transaction and database with owner, age in minutes and labels, oldest first.
+                        sessions: DataFrame, databases: DataFrame) -> DataFrame:
+    """One row per open transaction and database it touches, with owner, age in minutes and
+    labels, oldest first.
 
-    The owner is found through ``session_transactions`` (transaction to session).
+    ``transactions`` has ``catalog_at`` (see :func:`in_force`), which finds the
+    database's name.  Transactions of system work have no session and no owner;
+    codes without a label give NULL.
     """
-    t = transactions.join(database_transactions.select(*K, "transaction_id", "database_id"),
-                          [*K, "transaction_id"])
-    owner = session_transactions.select(*K, "transaction_id", "session_id")
-    ses = sessions.select(*K, "session_id", "login_name", "host_name", "program_name").distinct()
-    t = t.join(owner, [*K, "transaction_id"], "left").join(ses, [*K, "session_id"], "left")
-    if databases is not None:
-        t = t.join(databases.select(*K, "database_id", F.col("name").alias("database_name")),
-                   [*K, "database_id"], "left")
-    else:
-        t = t.withColumn("database_name", F.lit(None).cast("string"))
-    return t.select(
-        *K, "transaction_id", "database_id", "database_name", "session_id", "login_name",
-        "host_name", "program_name", F.col("name").alias("transaction_name"),
-        "transaction_begin_time",
-        minutes_between("transaction_begin_time", "captured_at").cast("long")
-        .alias("duration_minutes"),
-        _label("transaction_type", TRANSACTION_TYPES).alias("transaction_type"),
-        _label("transaction_state", TRANSACTION_STATES).alias("transaction_state"),
-        "transaction_uow").orderBy("transaction_begin_time")
+    touched = transactions.join(database_transactions.select(*K, "transaction_id", "database_id"),
+                                [*K, "transaction_id"])
+    owners = sessions.select(*K, "session_id", "login_name", "host_name", "program_name").distinct()
+    names = _of_catalog(databases, database_id="database_id", database_name="name")
+    return touched.join(owners, [*K, "session_id"], "left") \
+        .join(names, ["server_name", "catalog_at", "database_id"], "left").select(
+            *K, "transaction_id", "database_id", "database_name", "session_id", "login_name",
+            "host_name", "program_name", F.col("name").alias("transaction_name"),
+            "transaction_begin_time",
+            minutes_between("transaction_begin_time", "captured_at").cast("long").alias("duration_minutes"),
+            _label("transaction_type", TRANSACTION_TYPES).alias("transaction_type"),
+            _label("transaction_state", TRANSACTION_STATES).alias("transaction_state"),
+            "is_user_transaction").orderBy("transaction_begin_time")
 
 
 def oldest_transactions(transactions: DataFrame, n: int = 30) -> DataFrame:
@@ -58,158 +74,62 @@ def oldest_transactions(transactions: DataFrame, n: int = 30) -> DataFrame:
     return top_n(rows, list(K), [F.col("transaction_begin_time"), F.col("transaction_id")], n)
 
 
-def longest_task_waits(waiting_tasks: DataFrame, per_capture: bool = True) -> DataFrame:
-    """The longest wait of each waiting task (ties: lower blocker id).
+def longest_task_waits(waiting_tasks: DataFrame) -> DataFrame:
+    """The longest wait of each waiting task per capture, with the page or object it waits for.
 
-    With ``per_capture`` a task is its address within one capture, as the
-    server reports it; otherwise the task is followed over every capture it
-    was seen waiting in, which needs an address that is stable over time.
-    Aggregating to one row per task before any join keeps later joins small.
-    """
-    keys = [*K] if per_capture else ["server_name"]
-    w = Window.partitionBy(*keys, "waiting_task_address").orderBy(
-        F.col("wait_duration_ms").desc(), F.col("blocking_session_id").asc_nulls_last(),
-        F.col("captured_at").desc(), F.col("wait_type"), F.col("resource_description"))
-    return waiting_tasks.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
-def lock_details(locks: DataFrame, partitions: DataFrame, sessions: DataFrame,
-                 session_transactions: DataFrame, transactions: DataFrame,
-                 connections: DataFrame, sql_texts: DataFrame, objects: DataFrame | None = None,
-                 database_id: int | None = None) -> DataFrame:
-    """Each lock with its object, resource type, mode, last SQL, login, host and transaction.
-
-    Locks matching no partition, or whose session has no transaction, drop out
-    (inner joins); partitions and objects are matched within their database.
-    """
-    lk = locks if database_id is None else locks.where(F.col("resource_database_id") == database_id)
-    parts = partitions.select(*K, F.col("database_id").alias("resource_database_id"),
-                              F.col("hobt_id").alias("resource_associated_entity_id"), "object_id")
-    out = lk.join(parts, [*K, "resource_database_id", "resource_associated_entity_id"])
-    if objects is not None:
-        out = out.join(objects.select(*K, F.col("database_id").alias("resource_database_id"),
-                                      "object_id", F.col("name").alias("object_name")),
-                       [*K, "resource_database_id", "object_id"], "left")
-    else:
-        out = out.withColumn("object_name", F.lit(None).cast("string"))
-    st = session_transactions.select(*K, F.col("session_id").alias("request_session_id"),
-                                     "transaction_id")
-    tr = transactions.select(*K, "transaction_id", F.col("name").alias("transaction_name"),
-                             "transaction_begin_time")
-    ses = sessions.select(*K, F.col("session_id").alias("request_session_id"), "login_name",
-                          "host_name")
-    con = connections.select(*K, F.col("session_id").alias("request_session_id"), "auth_scheme",
-                             F.col("most_recent_sql_handle").alias("sql_handle"))
-    txt = sql_texts.select(*K, "sql_handle", F.col("text").alias("last_sql")) \
-        .dropDuplicates([*K, "sql_handle"])
-    out = out.join(st, [*K, "request_session_id"]).join(tr, [*K, "transaction_id"]) \
-        .join(ses, [*K, "request_session_id"]).join(con, [*K, "request_session_id"]) \
-        .join(txt, [*K, "sql_handle"], "left")
-    return out.select(*K, "request_session_id", "resource_database_id", "object_id",
-                      "object_name", "resource_type", "request_mode", "last_sql", "login_name",
-                      "host_name", "transaction_id", "transaction_name", "transaction_begin_time",
-                      "auth_scheme")
-
-
-# Views derived from request snapshots, for exports without the transaction,
-# lock or waiting-task views.  Every derived row is a fact the request rows
-# state; what they cannot state is NULL.
-
-def waiting_tasks_from_requests(requests: DataFrame) -> DataFrame:
-    """Waiting tasks seen through requests: each request with a current wait is one task.
-
-    The task address is the request's identity (session, request id and start
-    time), so it is stable over captures; a blocker id of 0 or less is no blocker.
-    """
-    address = F.concat_ws(":", F.col("session_id").cast("string"),
-                          F.col("request_id").cast("string"),
-                          F.date_format("start_time", "yyyyMMddHHmmssSSSSSS"))
-    return requests.where(F.col("wait_type").isNotNull()).select(
-        *K, address.alias("waiting_task_address"), "session_id", "request_id", "start_time",
-        F.col("wait_time").alias("wait_duration_ms"), "wait_type",
-        F.when(F.col("blocking_session_id") > 0, F.col("blocking_session_id"))
-        .alias("blocking_session_id"),
-        F.col("wait_resource").alias("resource_description"))
-
-
-def transactions_from_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Transaction, database-transaction and session-transaction views seen through requests.
-
-    A transaction with a running request is active (state 2); its begin time
-    is taken as the earliest start of its requests in that capture, a lower
-    bound of its age.  Its name and type are not in the request rows.  Each
-    view is a column-pruned aggregation of the requests that combines map-side.
+    A task can wait for several others at once; ``waits`` counts these.  Equal
+    waits go to the lower blocker id.  ``page_id`` is the page of a latch or
+    page lock, ``object_id`` the entity that a lock names.
     """
-    rows = requests.where(F.col("transaction_id").isNotNull() & (F.col("transaction_id") > 0))
-    transactions = rows.groupBy(*K, "transaction_id").agg(
-        F.min("start_time").alias("transaction_begin_time")).select(
-        *K, "transaction_id", F.lit(None).cast("string").alias("name"),
-        "transaction_begin_time", F.lit(None).cast("int").alias("transaction_type"),
-        F.lit(2).alias("transaction_state"), F.lit(None).cast("string").alias("transaction_uow"))
-    per_db = rows.select(*K, "transaction_id", "database_id").distinct()
-    owners = rows.select(*K, "transaction_id", "session_id").distinct()
-    return transactions, per_db, owners
-
-
-def lock_wait_details(requests: DataFrame, sessions: DataFrame, sql_texts: DataFrame) -> DataFrame:
-    """Each lock request seen through lock waits, with its object, mode, SQL, login, host and
-    transaction, beside the session holding the lock.
-
-    The waiter asks for the mode in its wait type (``LCK_M_<mode>``) on the
-    resource it names (``KEY: db:hobt``, ``OBJECT: db:object``,
-    ``PAGE``/``RID: db:file:...``); the entity is the second number.
+    longest = F.min(F.struct((-F.col("wait_duration_ms")).alias("_order"), F.col("blocking_session_id").isNull(),
+                             "blocking_session_id", "wait_type", "resource_description"))
+    tasks = waiting_tasks.groupBy(*K, "waiting_task_address", "session_id", "exec_context_id").agg(
+        longest.alias("w"), F.count(F.lit(1)).alias("waits"))
+    resource = F.col("w.resource_description")
+    page = F.when(F.col("w.wait_type").startswith("PAGE"), F.regexp_extract(resource, r"^\d+:\d+:(\d+)", 1)) \
+        .when(F.col("w.wait_type").startswith("LCK"), F.regexp_extract(resource, r"\bpageid=(\d+)", 1))
+    entity = F.when(F.col("w.wait_type").startswith("LCK"), F.regexp_extract(resource, r"\bassociatedObjectId=(\d+)", 1))
+    return tasks.select(*K, "waiting_task_address", "session_id", "exec_context_id", "w.wait_type",
+                        (-F.col("w._order")).alias("wait_duration_ms"), "w.blocking_session_id",
+                        "w.resource_description", page.try_cast("bigint").alias("page_id"),
+                        entity.try_cast("bigint").alias("object_id"), "waits")
+
+
+def lock_details(locks: DataFrame, partitions: DataFrame, objects: DataFrame, databases: DataFrame,
+                 transactions: DataFrame, sessions: DataFrame, connections: DataFrame,
+                 sql_texts: DataFrame) -> DataFrame:
+    """Every lock with its object, mode, the session's last SQL, login, host and transaction.
+
+    ``locks`` has ``catalog_at`` (see :func:`in_force`): names come from the
+    catalog in force at the lock's capture.  Key, page and row locks name a
+    partition, which leads to its object; database locks have none.  What isn't
+    known is NULL, and no lock is left out.  A session with several open
+    transactions shows its oldest.
     """
-    res = F.trim("wait_resource")
-    body = F.regexp_extract(res, r"^[A-Za-z_]+:\s*(\d+):(\d+)", 0)
-    waits = requests.where(F.col("wait_type").startswith("LCK_M_")).select(
-        *K, F.col("session_id").alias("request_session_id"), "request_id", "transaction_id",
-        "sql_handle", "wait_time", "wait_resource",
-        F.nullif(F.upper(F.regexp_extract(res, r"^([A-Za-z_]+):", 1)), F.lit(""))
-        .alias("resource_type"),
-        F.regexp_extract(body, r"(\d+):(\d+)", 1).try_cast("int").alias("resource_database_id"),
-        F.regexp_extract(body, r"(\d+):(\d+)", 2).try_cast("bigint")
-        .alias("resource_entity_id"),
-        F.substring("wait_type", 7, 32).alias("request_mode"),
-        F.when(F.col("blocking_session_id") > 0, F.col("blocking_session_id"))
-        .alias("blocking_session_id"),
-        isolation_label("transaction_isolation_level").alias("isolation_level"))
-    # Only sessions and texts that some lock wait names are joined: the key sets
-    # come from the (few) lock waits, so the large tables are filtered by a
-    # semi join, which adaptive execution can broadcast, before they are joined.
-    wanted = waits.select(*K, F.col("request_session_id").alias("session_id")).unionByName(
-        waits.select(*K, F.col("blocking_session_id").alias("session_id"))).distinct()
-    ses = sessions.select(*K, "session_id", "login_name", "host_name") \
-        .join(wanted, [*K, "session_id"], "left_semi").distinct()
-    texts = batch_texts(sql_texts).join(waits.select(*K, "sql_handle").distinct(),
-                                        [*K, "sql_handle"], "left_semi")
-    waiter = ses.select(*K, F.col("session_id").alias("request_session_id"), "login_name",
-                        "host_name")
-    holder = ses.select(*K, F.col("session_id").alias("blocking_session_id"),
-                        F.col("login_name").alias("blocking_login_name"),
-                        F.col("host_name").alias("blocking_host_name"))
-    out = waits.join(texts, [*K, "sql_handle"], "left") \
-        .join(waiter, [*K, "request_session_id"], "left") \
-        .join(holder, [*K, "blocking_session_id"], "left")
-    return out.select(*K, "request_session_id", "request_id", "resource_database_id",
-                      "resource_entity_id", "resource_type", "request_mode", "wait_resource",
-                      "wait_time", F.col("text").alias("last_sql"), "login_name", "host_name",
-                      "transaction_id", "isolation_level", "blocking_session_id",
-                      "blocking_login_name", "blocking_host_name")
-
-
-def longest_task_waits_from(spark: SparkSession, root: str) -> DataFrame:
-    """The longest wait of every request-level task over all captures it was seen waiting in."""
-    tasks = waiting_tasks_from_requests(read_table(spark, root, "requests"))
-    return longest_task_waits(tasks, per_capture=False)
-
-
-def active_transactions_from(spark: SparkSession, root: str) -> DataFrame:
-    """Active transactions per capture and database, with their owners, from request snapshots."""
-    t, per_db, owners = transactions_from_requests(read_table(spark, root, "requests"))
-    return active_transactions(t, per_db, owners, read_table(spark, root, "sessions"))
-
-
-def lock_details_from(spark: SparkSession, root: str) -> DataFrame:
-    """Lock requests seen through lock waits, with holder, login, host and last SQL."""
-    return lock_wait_details(*[read_table(spark, root, n)
-                               for n in ("requests", "sessions", "sql_texts")])
+    catalog = ["server_name", "catalog_at", "database_id"]
+    rows = locks.select(
+        *K, "catalog_at", F.col("request_session_id").alias("session_id"),
+        F.col("resource_database_id").alias("database_id"), F.col("resource_associated_entity_id").alias("entity"),
+        "resource_type", "resource_description", "request_mode", "request_status")
+    rows = rows.join(_of_catalog(partitions, database_id="database_id", entity="hobt_id", partition_object="object_id"),
+                     [*catalog, "entity"], "left") \
+        .withColumn("object_id", F.when(F.col("resource_type") == "OBJECT", F.col("entity"))
+                    .when(F.col("resource_type") != "DATABASE", F.col("partition_object"))) \
+        .join(_of_catalog(objects, database_id="database_id", object_id="object_id", object_name="name"),
+              [*catalog, "object_id"], "left") \
+        .join(_of_catalog(databases, database_id="database_id", database_name="name"), catalog, "left")
+    # What belongs to a session is gathered once per session, not once per lock.
+    session = [*K, "session_id"]
+    holders = rows.select(*session).distinct()
+    oldest = transactions.groupBy(*session).agg(F.min(F.struct(
+        "transaction_begin_time", "transaction_id", F.col("name").alias("transaction_name"), "is_user_transaction")).alias("t"))
+    last = connections.select(*session, "auth_scheme", F.col("most_recent_sql_handle").alias("sql_handle")) \
+        .join(holders, session, "left_semi")
+    texts = texts_of_handles(sql_texts, last).withColumnRenamed("text", "last_sql")
+    holders = holders.join(sessions.select(*session, "login_name", "host_name").distinct(), session, "left") \
+        .join(oldest, session, "left").join(last, session, "left").join(texts, ["server_name", "sql_handle"], "left") \
+        .select(*session, "login_name", "host_name", "last_sql", "auth_scheme", "t.*")
+    return rows.join(holders, session, "left").select(
+        *session, "database_id", "database_name", "object_id", "object_name", "resource_type", "resource_description",
+        "request_mode", "request_status", "last_sql", "login_name", "host_name", "transaction_id", "transaction_name",
+        "transaction_begin_time", "is_user_transaction", "auth_scheme")

@@ -19,6 +19,7 @@ from fleetlens.functions.xml import (
     event_entry_sql, event_nested_sql, event_spec, event_text_sql, event_value_sql, parse_xml,
     sql_literal, typed, typed_sql, xml_time,
 )
+from fleetlens.sources.named_files import file_name, write_named_files
 from fleetlens.sources.tables import new_run_path, read_table, stable_name, work_dir
 
 EVENT_KEY = ("server_name", "file_name", "file_offset")
@@ -66,8 +67,11 @@ def load_xe_events(xe_events: DataFrame, packages=None) -> DataFrame:
 
 
 def write_event_table(events: DataFrame, path: str, time_col: str = "timestamp_utc") -> None:
-    """Write an event table partitioned by event date to a new folder."""
-    events.withColumn("event_date", F.to_date(time_col)) \
+    """Write an event table partitioned by event date to a new folder.
+
+    Rows are dealt by date first, so a date has few files; a large date is split.
+    """
+    events.withColumn("event_date", F.to_date(time_col)).hint("rebalance", "event_date") \
         .write.partitionBy("event_date").parquet(path)
 
 
@@ -96,8 +100,10 @@ def xe_typed(xe_events: DataFrame, object_name: str, fields: list[tuple[str, obj
     nested = value_spec is not None
     parsed = events.select(*EVENT_KEY, "event_data", *extra,
                            parse_xml("event_data", event_spec(value_spec)).alias("_p"))
-    exprs = [f"try_cast(regexp_replace(`_p`.`_timestamp`, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', '') "
-             f"AS timestamp_ntz) AS event_timestamp_utc"]
+    at = "`_p`.`_timestamp`"
+    exprs = [f"CASE WHEN {at} RLIKE '[+-][0-9]{{2}}:[0-9]{{2}}$' THEN timestampadd(MICROSECOND, "
+             f"unix_micros(try_cast({at} AS TIMESTAMP)), TIMESTAMP_NTZ'1970-01-01 00:00:00') "
+             f"ELSE try_cast(regexp_replace({at}, 'Z$', '') AS timestamp_ntz) END AS event_timestamp_utc"]
     for name, src, dtype in fields:
         if callable(src):
             v = src("_p")
@@ -537,23 +543,18 @@ def shred_xe_events(xe_events: DataFrame, out_root: str) -> DataFrame:
 
 
 def deadlock_graph_files(xe_events: DataFrame, out_root: str) -> DataFrame:
-    """Write each deadlock graph to a file of its own, for a desktop deadlock viewer.
+    """Write each deadlock graph to a file of its own, which a desktop deadlock viewer opens.
 
-    Files land below a new ``out_root/run=<time>-<id>/graph=<server>_<file>_<offset>/``
-    folder; the result lists every written file with the event it came from.
+    Files are called ``<server>_<event file>_<offset>.xdl`` and land below a new
+    ``out_root/run=<time>-<id>`` folder; the result lists them with the event
+    each came from and its length in characters.
     """
-    out_root = new_run_path(out_root)
-    graphs = deadlock_reports(xe_events).where(F.col("deadlock_xml").isNotNull())
-    graph_id = F.regexp_replace(
-        F.concat_ws("_", "server_name", "file_name", F.col("file_offset").cast("string")),
-        r"[^A-Za-z0-9_.-]", "_")
-    graphs = graphs.withColumn("graph", graph_id)
-    graphs.select("graph", "deadlock_xml").write.partitionBy("graph").text(out_root)
-    spark = xe_events.sparkSession
-    written = spark.read.text(out_root).select(
-        "graph", F.col("_metadata.file_path").alias("graph_file"),
-        F.length("value").alias("chars"))
-    return graphs.select(*EVENT_KEY, "event_time", "graph").join(written, "graph")
+    folder = new_run_path(out_root)
+    graphs = deadlock_reports(xe_events).where(F.col("deadlock_xml").isNotNull()) \
+        .withColumn("file", file_name("server_name", "file_name", "file_offset", ending=".xdl"))
+    write_named_files(graphs.withColumnRenamed("deadlock_xml", "text"), folder)
+    return graphs.select(*EVENT_KEY, "event_time", F.concat(F.lit(folder + "/"), "file").alias("graph_file"),
+                         F.length("deadlock_xml").alias("chars"))
 
 
 # Saved server-diagnostics results -------------------------------------------------

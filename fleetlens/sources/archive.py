@@ -28,7 +28,8 @@ def archive_snapshot(rows: DataFrame, archive: str, keys: Sequence[str]) -> Data
         dates = [r[0] for r in new.select("capture_date").distinct().collect()]
         seen = existing.where(F.col("capture_date").isin(dates)).select(*keys)
         new = new.join(seen, list(keys), "left_anti")
-    new.write.mode("append").partitionBy("capture_date").parquet(archive)
+    # Dealt by date first, so each run adds few files to a date; a large date is split.
+    new.hint("rebalance", "capture_date").write.mode("append").partitionBy("capture_date").parquet(archive)
     return spark.read.parquet(archive)
 
 

@@ -8,11 +8,13 @@ occur, so each line is one row.  Timed lines carry ``::yyyy/MM/dd-HH:mm:ss.SSS``
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.sources.tables import table_path
+from fleetlens.sources.named_files import file_name, write_named_files
+from fleetlens.sources.tables import new_run_path, stable_name, table_path, work_dir
 
 _TIME = r"::(\d{4})/(\d{2})/(\d{2})-(\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)"
 
@@ -62,10 +64,19 @@ def cluster_log_matches(lines: DataFrame, pattern: str) -> DataFrame:
     return lines.where(F.col("line").rlike("(?i)" + pattern))
 
 
-def write_log_extracts(lines: DataFrame, root: str) -> None:
-    """One UTF-8 text output per input log, sorted by time, under ``root/node=<node>/``.
+def write_log_extracts(lines: DataFrame, folder: str, log: Sequence[str] = ("server_name", "file_name")) -> DataFrame:
+    """Write one UTF-8 file per input log below a new folder, its lines sorted by time.
 
-    ``root`` must not exist yet; the job never deletes anything.
+    Lines at one time keep their order in the log where ``line_number`` tells it.  Returns one row per log: its
+    columns, the ``extract`` written, and its ``lines``, ``first_time`` and ``last_time``.
     """
-    lines.repartition("node").sortWithinPartitions("node", "time") \
-        .select("node", "line").write.partitionBy("node").text(root)
+    named = lines.withColumn("file", file_name(*log, ending=".txt"))
+    order = ["time", *(c for c in ["line_number"] if c in lines.columns)]
+    write_named_files(named.withColumnRenamed("line", "text"), folder, *order)
+    return named.groupBy(*log, F.concat(F.lit(folder.rstrip("/") + "/"), "file").alias("extract")).agg(
+        F.count(F.lit(1)).alias("lines"), F.min("time").alias("first_time"), F.max("time").alias("last_time"))
+
+
+def write_log_extracts_from(spark: SparkSession, root: str) -> DataFrame:
+    """Write the last day of every exported cluster log to a file of its own and list the files."""
+    return write_log_extracts(cluster_log_window_from(spark, root), new_run_path(work_dir(spark, stable_name("log_extracts", root))))

@@ -1,7 +1,7 @@
 """Ring-buffer records deduplicated across overlapping captures, as a stream.
 
 A record (server, buffer type, tick, text) is buffered in state from its first
-appearance; repeats within the lateness bound add to its capture count.  Once
+appearance with the set of captures that hold it, so a row delivered twice counts once.  Once
 the watermark passes first appearance + lateness the record is emitted once
 and its state dropped, so state holds only records younger than the bound.
 """
@@ -10,18 +10,17 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from fleetlens.functions.columns import as_utc
 from fleetlens.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
 RECORD_KEY = ("server_name", "ring_buffer_type", "timestamp", "record")
 STATE = T.StructType([T.StructField("first_us", T.LongType()),
-                      T.StructField("first_ms", T.LongType()),
-                      T.StructField("captures", T.LongType())])
+                      T.StructField("captures", T.ArrayType(T.LongType()))])
 OUT = T.StructType([T.StructField("server_name", T.StringType()),
                     T.StructField("ring_buffer_type", T.StringType()),
                     T.StructField("timestamp", T.LongType()),
@@ -39,20 +38,17 @@ def _lateness_ms(lateness: str) -> int:
 def _make_dedupe(late_ms: int):
     def dedupe(key, pdfs, state):
         if state.hasTimedOut:
-            first_us, _, n = state.get
+            first_us, captures = state.get
             state.remove()
-            yield pd.DataFrame([(*key, pd.Timestamp(first_us, unit="us"), n)],
+            yield pd.DataFrame([(*key, pd.Timestamp(first_us, unit="us"), len(captures))],
                                columns=[f.name for f in OUT.fields])
             return
-        first_us, first_ms, n = state.get if state.exists else (None, None, 0)
+        captures = set(state.get[1] if state.exists else ())
         for pdf in pdfs:
-            at = pdf["captured_at"].astype("datetime64[us]").astype("int64")
-            i = int(at.values.argmin())
-            if first_us is None or int(at.iat[i]) < first_us:
-                first_us, first_ms = int(at.iat[i]), int(pdf["_event_ms"].iat[i])
-            n += len(pdf)
-        state.update((first_us, first_ms, n))
-        state.setTimeoutTimestamp(max(first_ms + late_ms, state.getCurrentWatermarkMs()) + 1)
+            captures.update(pdf["captured_at"].astype("datetime64[us]").astype("int64").tolist())
+        first_us = min(captures)
+        state.update((first_us, sorted(captures)))
+        state.setTimeoutTimestamp(max(first_us // 1000 + late_ms, state.getCurrentWatermarkMs()) + 1)
     return dedupe
 
 
@@ -63,9 +59,7 @@ def dedupe_captures_stream(stream: DataFrame, lateness: str = "2 hours") -> Data
     ``lateness`` of its first appearance; a later repeat reappears as a new row.
     """
     timed = stream.select(*RECORD_KEY, "captured_at") \
-        .withColumn("_event", F.col("captured_at").cast("timestamp")) \
-        .withColumn("_event_ms", F.unix_millis("_event")) \
-        .withWatermark("_event", lateness)
+        .withColumn("_event", as_utc("captured_at")).withWatermark("_event", lateness)
     return timed.groupBy(*RECORD_KEY).applyInPandasWithState(
         _make_dedupe(_lateness_ms(lateness)), OUT, STATE, "append",
         GroupStateTimeout.EventTimeTimeout)

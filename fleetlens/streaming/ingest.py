@@ -56,7 +56,7 @@ def append_batch(batch: DataFrame, batch_id: int, history: str, quarantine: str)
         dates = [r[0] for r in rows.select("capture_date").distinct().collect()]
         seen = existing.where(F.col("capture_date").isin(dates)).select(*SAMPLE_KEY)
         rows = rows.join(seen, list(SAMPLE_KEY), "left_anti")
-    rows.write.mode("append").partitionBy("capture_date").parquet(history)
+    rows.hint("rebalance", "capture_date").write.mode("append").partitionBy("capture_date").parquet(history)
 
 
 def ingest_file_stats(stream: DataFrame, history: str, quarantine: str, checkpoint: str,

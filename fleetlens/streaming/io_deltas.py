@@ -1,12 +1,15 @@
 """File I/O deltas and drive minute figures as two chained streaming queries.
 
-Stage one turns the counter stream into per-file deltas with
-``applyInPandasWithState``: per file it keeps the last emitted sample and the
-samples the watermark has not yet passed (so state is bounded by the lateness).
-A sample is final once the watermark passes it, because every later accepted
-row is at or after the watermark; out-of-order samples within the bound take
-their place in the sequence before any delta is emitted.  Stage two reads the
-delta table as a stream and aggregates one-minute tumbling windows per drive.
+Stage one turns the counter stream into per-file deltas with a stateful
+processor.  Samples that the watermark hasn't passed wait in a map from
+stretches of time to their samples, so neither a long backlog nor a file with
+very many samples has to fit in memory: a stretch is read, sorted and worked
+off at a time.  A sample is final once the watermark passes it, because every
+later accepted row is at or after the watermark; out-of-order samples within the
+bound take their place in the sequence before any delta is emitted.  Stage two
+reads the delta table as a stream and aggregates one-minute tumbling windows per drive.
+
+Times carry no zone.  They are read as UTC, so no clock change merges or splits hours.
 """
 
 from __future__ import annotations
@@ -16,77 +19,91 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
-from fleetlens.functions.columns import div0, div_half_up, trunc_minute
-from fleetlens.operators.storage import COUNTERS, DELTA_COLUMNS, FILE, MB, latest_files
+from fleetlens.functions.columns import as_utc, div0, div_half_up, from_utc, trunc_minute, zoneless_seconds
 from fleetlens.functions.shipping import ship_by_value
+from fleetlens.operators.storage import COUNTERS, DELTA_COLUMNS, FILE, MB, latest_files
+from fleetlens.streaming.state import state_on_disk
 
 ship_by_value(__name__)
 
 _CNT = [c for c, _ in COUNTERS]
 _OUT = [o for _, o in COUNTERS]
 
-DELTA_STATE = T.StructType(
-    [T.StructField("has_last", T.BooleanType()), T.StructField("last_us", T.LongType())]
-    + [T.StructField(f"last_{i}", T.LongType()) for i in range(len(_CNT))]
-    + [T.StructField("pending", T.BinaryType())])
-
 RAW_DELTA = T.StructType(
     [T.StructField("server_name", T.StringType()), T.StructField("database_id", T.IntegerType()),
      T.StructField("file_id", T.IntegerType()), T.StructField("captured_at", T.TimestampNTZType()),
      T.StructField("prev_at", T.TimestampNTZType())]
     + [T.StructField(o, T.LongType()) for o in _OUT])
 
-# A pending sample is one int64 row: event ms, sample time in µs, then the counters.
-_WIDTH = 2 + len(_CNT)
-
-
-def _advance(key, pdfs, state):
-    """Per file: buffer samples, emit deltas for those the watermark has passed."""
-    wm = state.getCurrentWatermarkMs()
-    if state.exists:
-        st = state.get
-        has_last, last_us = bool(st[0]), st[1]
-        last = np.array(st[2:2 + len(_CNT)], dtype=np.int64)
-        pending = np.frombuffer(st[-1], dtype=np.int64).reshape(-1, _WIDTH)
-    else:
-        has_last, last_us = False, None
-        last = np.zeros(len(_CNT), dtype=np.int64)
-        pending = np.empty((0, _WIDTH), dtype=np.int64)
-    parts = [pending]
-    for pdf in pdfs:
-        block = np.column_stack([
-            pdf["_event_ms"].to_numpy(dtype=np.int64),
-            pdf["captured_at"].to_numpy(dtype="datetime64[us]").astype(np.int64),
-            *[pdf[c].to_numpy(dtype=np.int64) for c in _CNT]])
-        parts.append(block[block[:, 0] >= wm])
-    rows = np.concatenate(parts)
-    _, first = np.unique(rows[:, 1], return_index=True)
-    rows = rows[first]
-    final, rest = rows[rows[:, 0] < wm], rows[rows[:, 0] >= wm]
-    if has_last:
-        final = final[final[:, 1] != last_us]
-    out = None
-    if len(final):
-        counters = final[:, 2:]
-        prev = np.vstack([last[None, :], counters[:-1]])
-        prev_at = np.concatenate([[last_us if has_last else 0], final[:-1, 1]])
-        keep = np.all(counters >= prev, axis=1)
-        if not has_last:
-            keep[0] = False
-        if keep.any():
-            d = (counters - prev)[keep]
-            out = pd.DataFrame({"server_name": key[0], "database_id": key[1], "file_id": key[2],
-                                "captured_at": pd.to_datetime(final[keep, 1], unit="us"),
-                                "prev_at": pd.to_datetime(prev_at[keep], unit="us"),
-                                **{o: d[:, i] for i, o in enumerate(_OUT)}})
-        has_last, last_us, last = True, int(final[-1, 1]), counters[-1]
-    state.update((has_last, last_us, *[int(v) for v in last], rest.tobytes()))
-    if len(rest):
-        state.setTimeoutTimestamp(int(rest[:, 0].min()) + 1)
-    if out is not None:
-        yield out
+#: Milliseconds of samples that one entry of the state holds.
+STRETCH_MS = 6 * 3_600_000
+#: A waiting sample is one row of integers: its time in microseconds, then the counters.
+_WIDTH = 1 + len(_CNT)
+
+
+class FileDeltas(StatefulProcessor):
+    """Deltas between a file's consecutive samples, in order of time."""
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.waiting = handle.getMapState("waiting", "stretch long", "samples binary")
+        self.last = handle.getValueState("last", "sample binary")
+
+    def _samples(self, stretch: int) -> np.ndarray:
+        held = self.waiting.getValue((stretch,))
+        return np.frombuffer(held[0] if held else b"", np.int64).reshape(-1, _WIDTH)
+
+    def _wake_at(self, samples: np.ndarray) -> None:
+        """Come back once the watermark has passed the earliest of these samples."""
+        self.handle.registerTimer(int(samples[:, 0].min()) // 1000 + 1)
+
+    def handleInputRows(self, key, rows, timerValues):
+        watermark = timerValues.getCurrentWatermarkInMs()
+        for pdf in rows:
+            new = np.column_stack([pdf["captured_at"].to_numpy(dtype="datetime64[us]").astype(np.int64),
+                                   *[pdf[c].to_numpy(dtype=np.int64) for c in _CNT]])
+            new = new[new[:, 0] // 1000 >= watermark]
+            stretches = new[:, 0] // 1000 // STRETCH_MS
+            for stretch in np.unique(stretches).tolist():
+                both = np.concatenate([self._samples(stretch), new[stretches == stretch]])
+                _, first = np.unique(both[:, 0], return_index=True)
+                self.waiting.updateValue((stretch,), (both[first].tobytes(),))
+            if len(new):
+                self._wake_at(new)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        watermark = timerValues.getCurrentWatermarkInMs()
+        for stretch in sorted(k[0] for k in self.waiting.keys()):
+            samples = self._samples(stretch)
+            final = samples[:, 0] // 1000 < watermark
+            if final.all():
+                self.waiting.removeKey((stretch,))
+            elif final.any():
+                self.waiting.updateValue((stretch,), (samples[~final].tobytes(),))
+            if final.any():
+                yield from self._deltas(key, samples[final])
+            if not final.all():
+                self._wake_at(samples[~final])
+                break
+
+    def _deltas(self, key, samples: np.ndarray):
+        last = self.last.get()
+        if last:
+            before = np.frombuffer(last[0], np.int64).reshape(1, _WIDTH)
+            samples = np.concatenate([before, samples[samples[:, 0] != before[0, 0]]])
+        self.last.update((samples[-1].tobytes(),))
+        now, before = samples[1:], samples[:-1]
+        # A counter that fell was reset by a restart: no delta across it.
+        kept = (now[:, 1:] >= before[:, 1:]).all(1)
+        if kept.any():
+            change = (now - before)[kept, 1:]
+            yield pd.DataFrame({"server_name": key[0], "database_id": key[1], "file_id": key[2],
+                                "captured_at": pd.to_datetime(now[kept, 0], unit="us"),
+                                "prev_at": pd.to_datetime(before[kept, 0], unit="us"),
+                                **{o: change[:, i] for i, o in enumerate(_OUT)}})
 
 
 def stream_io_deltas(stream: DataFrame, master_files: DataFrame,
@@ -94,14 +111,11 @@ def stream_io_deltas(stream: DataFrame, master_files: DataFrame,
     """The per-file counter deltas of :func:`fleetlens.operators.storage.file_io_deltas`,
     computed incrementally from a counter stream with a lateness bound."""
     timed = stream.select(*FILE, "captured_at", *_CNT) \
-        .withColumn("_event", F.col("captured_at").cast("timestamp")) \
-        .withColumn("_event_ms", F.unix_millis("_event")) \
-        .withWatermark("_event", lateness)
-    raw = timed.groupBy(*FILE).applyInPandasWithState(
-        _advance, RAW_DELTA, DELTA_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        .withColumn("_event", as_utc("captured_at")).withWatermark("_event", lateness)
+    raw = timed.groupBy(*FILE).transformWithStateInPandas(FileDeltas(), RAW_DELTA, "Append", "EventTime")
     deltas = raw.withColumn("minute", trunc_minute("captured_at")) \
         .withColumn("prev_minute", trunc_minute("prev_at")) \
-        .withColumn("interval_s", F.expr("timestampdiff(SECOND, prev_minute, minute)"))
+        .withColumn("interval_s", zoneless_seconds("minute") - zoneless_seconds("prev_minute"))
     drives = latest_files(master_files).select(*FILE, "drive")
     return deltas.join(drives, list(FILE), "left").select(*DELTA_COLUMNS)
 
@@ -113,7 +127,7 @@ def stream_drive_io(delta_stream: DataFrame, lateness: str = "10 minutes") -> Da
     those of :func:`fleetlens.operators.storage.drive_io_history`.
     """
     timed = delta_stream.where(F.col("drive").isNotNull()) \
-        .withColumn("_minute", F.col("minute").cast("timestamp")) \
+        .withColumn("_minute", as_utc("minute")) \
         .withWatermark("_minute", lateness)
     agg = timed.groupBy(F.window("_minute", "1 minute").alias("w"), "server_name", "drive").agg(
         F.max("interval_s").alias("interval_s"),
@@ -122,7 +136,7 @@ def stream_drive_io(delta_stream: DataFrame, lateness: str = "10 minutes") -> Da
         F.sum("stall_read_ms").alias("_sr"), F.sum("stall_write_ms").alias("_sw"),
         F.sum("stall_ms").alias("_s"))
     return agg.select(
-        "server_name", "drive", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+        "server_name", "drive", from_utc("w.start").alias("window_start"),
         "interval_s", "reads", "writes",
         div_half_up("_br", str(MB), 2, 12).alias("read_mb"),
         div_half_up("_bw", str(MB), 2, 12).alias("write_mb"),
@@ -140,4 +154,5 @@ def run_to_table(df: DataFrame, path: str, checkpoint: str, available_now: bool
         .option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=interval)
-    return writer.start()
+    with state_on_disk(df.sparkSession):
+        return writer.start()

@@ -6,7 +6,7 @@ All names, accounts, SIDs and log lines below are made up for the test.
 import datetime as dt
 import os
 
-from fleetlens.operators import activity, catalogs, counters, transactions, xevents
+from fleetlens.operators import activity, catalogs, counters, xevents
 from fleetlens.sources import logs, traces
 
 C = dt.datetime(2026, 3, 2, 10, 0)
@@ -90,35 +90,6 @@ def test_tempdb_usage_null_without_tasks(spark):
     assert got == {51: (3, 1), 52: (None, None)}
 
 
-def test_transaction_labels_and_age(spark):
-    tr = spark.createDataFrame([("s1", C, 7, 1, 2, C - dt.timedelta(minutes=5, seconds=1), "t", "u")],
-                               "server_name string, captured_at timestamp_ntz, transaction_id long,"
-                               " transaction_type int, transaction_state int,"
-                               " transaction_begin_time timestamp_ntz, name string,"
-                               " transaction_uow string")
-    dtr = spark.createDataFrame([("s1", C, 7, 5)], "server_name string, captured_at timestamp_ntz,"
-                                " transaction_id long, database_id int")
-    st = spark.createDataFrame([("s1", C, 7, 51)], "server_name string, captured_at timestamp_ntz,"
-                               " transaction_id long, session_id int")
-    ses = spark.createDataFrame([("s1", C, 51, "app", "h", "p")],
-                                "server_name string, captured_at timestamp_ntz, session_id int,"
-                                " login_name string, host_name string, program_name string")
-    r = transactions.active_transactions(tr, dtr, st, ses).first()
-    assert (r.transaction_type, r.transaction_state, r.duration_minutes, r.login_name) == \
-        ("Read/write", "Active", 6, "app")
-    assert transactions.oldest_transactions(tr).count() == 1
-
-
-def test_longest_task_wait(spark):
-    w = spark.createDataFrame([("s1", C, b"\x01", 51, 60, 10, "LCK_M_X", "r"),
-                               ("s1", C, b"\x01", 51, 61, 30, "LCK_M_X", "r")],
-                              "server_name string, captured_at timestamp_ntz,"
-                              " waiting_task_address binary, session_id int,"
-                              " blocking_session_id int, wait_duration_ms long, wait_type string,"
-                              " resource_description string")
-    assert [r.blocking_session_id for r in transactions.longest_task_waits(w).collect()] == [61]
-
-
 def test_counter_labels_and_rates(spark):
     rows = [("s1", C, "SQLServer:SQL Statistics   ", "Batch Requests/sec  ", "", 272696320, 100),
             ("s1", C + dt.timedelta(seconds=10), "SQLServer:SQL Statistics   ",
@@ -156,11 +127,9 @@ def test_cluster_log_utf16_window_and_extract(spark, tmp_path):
     assert [r.line[:9] for r in got] == ["0000.0001", "0000.0002"]
     assert got[0].node == "node1"
     out = str(tmp_path / "extracts")
-    logs.write_log_extracts(win, out)
-    written = open(os.path.join(out, "node=node1",
-                                [f for f in os.listdir(os.path.join(out, "node=node1"))
-                                 if f.startswith("part-")][0]), encoding="utf-8").read()
-    assert written.splitlines()[0].startswith("0000.0001")
+    assert [r.lines for r in logs.write_log_extracts(win, out, ["node"]).collect()] == [2]
+    assert os.listdir(out) == ["node1.txt"]
+    assert open(os.path.join(out, "node1.txt"), encoding="utf-8").read().startswith("0000.0001")
 
 
 def test_target_catalog_and_buffer_events(spark):

@@ -42,7 +42,7 @@ def test_long_transactions_keep_writers_and_maintenance(spark):
 
 
 def test_running_requests_show_text_progress_grant_and_page(spark):
-    requests = made_up_requests(spark, {"session_id": 51, "wait_type": "PAGELATCH_EX", "wait_resource": "2:1:8088"},
+    requests = made_up_requests(spark, {"session_id": 51, "wait_type": "PAGELATCH_EX", "wait_resource": "2:1:8088", "plan_handle": b"p"},
                                 {"session_id": 60})
     grants = spark.createDataFrame(
         [("s", AT, 51, 0, 10, 5, AT, AT + dt.timedelta(seconds=2), None)],
@@ -51,7 +51,11 @@ def test_running_requests_show_text_progress_grant_and_page(spark):
     tempdb = spark.createDataFrame([("s", AT, 51, 3, 4)], "server_name string, captured_at timestamp_ntz, session_id long, "
                                    "user_objects_mb long, internal_objects_mb long")
     sessions = rows(spark, SESSIONS, {**KEY, "session_id": 51, "login_name": "ann", "transaction_isolation_level": 2})
-    [r] = activity.running_requests(requests, sessions, texts(spark), rows(spark, SERVERS, SERVER), grants, tempdb).collect()
+    plan = '<ShowPlanXML><StmtSimple StatementSubTreeCost="0.25"/></ShowPlanXML>'
+    plans = spark.createDataFrame([("s", AT, b"p", plan)], "server_name string, captured_at timestamp_ntz, "
+                                  "plan_handle binary, query_plan string")
+    [r] = activity.running_requests(requests, sessions, texts(spark), rows(spark, SERVERS, SERVER), grants, tempdb, plans).collect()
+    assert (r.query_plan, r.plan_cost) == (plan, 0.25)
     assert (r.batch_text, r.statement, r.page_kind, r.isolation_level) == ("a?b", "b", "PFS", "ReadCommitted")
     assert (r.cpu_s, r.io_mb, r.grant_wait_ms, r.user_objects_mb) == (1.5, 1.0, 2000, 3)
     assert r.expected_finish == AT + dt.timedelta(minutes=1)

@@ -1,11 +1,11 @@
-"""Task waits, transactions, lock requests and procedure figures seen through request snapshots.
+"""Statements ranked from request snapshots.
 
 All rows are small made-up snapshots built here.
 """
 
 import datetime as dt
 
-from fleetlens.operators import counters, transactions
+from fleetlens.operators import counters
 from fleetlens.schemas import REQUESTS, SESSIONS, SQL_TEXTS
 
 C1 = dt.datetime(2026, 3, 2, 10, 0)
@@ -25,91 +25,6 @@ def ses(sid, cap=C1, login="app", host="h1"):
             True, 2, 2, C1, 1)
 
 
-def test_longest_wait_follows_a_request_over_captures(spark):
-    rows = [req(60, C1, wait_type="PAGEIOLATCH_SH", wait=500, resource="5:1:10"),
-            req(60, C2, wait_type="WRITELOG", wait=900),
-            req(60, C2, wait_type="WRITELOG", wait=900),        # exact repeat counts once
-            req(61, C1, wait_type="LCK_M_X", wait=300, blocker=60),
-            req(61, C2, wait_type="LCK_M_X", wait=300, blocker=-2),
-            req(62, C1)]                                         # not waiting
-    tasks = transactions.waiting_tasks_from_requests(spark.createDataFrame(rows, REQUESTS))
-    out = {r.session_id: r for r in
-           transactions.longest_task_waits(tasks, per_capture=False).collect()}
-    assert set(out) == {60, 61}
-    assert (out[60].wait_type, out[60].wait_duration_ms, out[60].captured_at) == \
-        ("WRITELOG", 900, C2)
-    # Equal waits: the one with a real blocker wins over "no blocker" (-2 becomes NULL).
-    assert (out[61].blocking_session_id, out[61].captured_at) == (60, C1)
-    per_capture = transactions.longest_task_waits(tasks).count()
-    assert per_capture == 4
-
-
-def test_active_transactions_one_row_per_database_with_owner(spark):
-    rows = [req(70, tran=11, db=5, start=START),
-            req(71, tran=11, db=6, start=START - dt.timedelta(minutes=3)),
-            req(72, tran=0), req(73, tran=12, db=5)]
-    sessions = [ses(70, login="alice"), ses(70, login="alice"), ses(71, login="bob")]
-    t, per_db, owners = transactions.transactions_from_requests(
-        spark.createDataFrame(rows, REQUESTS))
-    out = transactions.active_transactions(t, per_db, owners,
-                                           spark.createDataFrame(sessions, SESSIONS)).collect()
-    got = sorted((r.transaction_id, r.database_id, r.session_id, r.login_name,
-                  r.duration_minutes, r.transaction_state) for r in out)
-    # Transaction 11 spans two databases and two owning sessions; it began with the
-    # earlier request (09:47:30), 13 minute boundaries before the capture.
-    assert got == [(11, 5, 70, "alice", 13, "Active"), (11, 5, 71, "bob", 13, "Active"),
-                   (11, 6, 70, "alice", 13, "Active"), (11, 6, 71, "bob", 13, "Active"),
-                   (12, 5, 73, None, 10, "Active")]
-
-
-def test_lock_requests_name_resource_mode_and_holder(spark):
-    h = b"\x02"
-    rows = [req(80, wait_type="LCK_M_IX", blocker=81, resource="OBJECT: 7:123456:0 ", tran=5,
-                handle=h, iso=4),
-            req(82, wait_type="LCK_M_S", blocker=81, resource="KEY: 7:72057594 (ab12cd)"),
-            req(83, wait_type="LCK_M_U", blocker=0, resource="garbled"),
-            req(84, wait_type="PAGELATCH_EX", resource="2:1:1")]
-    texts = [("s1", C1, h, 7, None, "UPDATE t SET x = 1"), ("s1", C1, h, 7, None,
-                                                          "UPDATE t SET x = 1")]
-    sessions = [ses(80, login="waiter"), ses(81, login="holder", host="h9")]
-    out = {r.request_session_id: r for r in transactions.lock_wait_details(
-        spark.createDataFrame(rows, REQUESTS), spark.createDataFrame(sessions, SESSIONS),
-        spark.createDataFrame(texts, SQL_TEXTS)).collect()}
-    assert set(out) == {80, 82, 83}
-    a = out[80]
-    assert (a.resource_type, a.resource_database_id, a.resource_entity_id, a.request_mode) == \
-        ("OBJECT", 7, 123456, "IX")
-    assert (a.last_sql, a.login_name, a.transaction_id, a.isolation_level) == \
-        ("UPDATE t SET x = 1", "waiter", 5, "Serializable")
-    assert (a.blocking_session_id, a.blocking_login_name, a.blocking_host_name) == \
-        (81, "holder", "h9")
-    assert (out[82].resource_type, out[82].resource_entity_id, out[82].request_mode) == \
-        ("KEY", 72057594, "S")
-    assert (out[83].resource_type, out[83].resource_database_id, out[83].blocking_session_id) == \
-        (None, None, None)
-
-
-def test_procedure_figures_count_each_execution_once(spark):
-    p, q, adhoc = b"\x10", b"\x11", b"\x12"
-    rows = [req(90, C1, handle=p, cpu=100, elapsed=200, reads=10, writes=1),
-            req(90, C2, handle=p, cpu=300, elapsed=700, reads=30, writes=3),   # same run, later
-            req(91, C2, handle=p, start=START + dt.timedelta(seconds=5), cpu=101, elapsed=100,
-                reads=0, writes=0),
-            req(92, C2, handle=q, cpu=50, elapsed=50, reads=5, writes=5),
-            req(93, C2, handle=adhoc, cpu=9, elapsed=9),
-            req(94, C2, handle=None, cpu=9, elapsed=9)]
-    texts = [("s1", C1, p, 7, 555, "EXEC dbo.p"), ("s1", C2, p, 7, 555, "EXEC dbo.p"),
-             ("s1", C2, q, 7, 555, "EXEC dbo.p @x = 1"), ("s1", C2, adhoc, 7, None, "SELECT 1")]
-    out = counters.observed_procedure_stats(spark.createDataFrame(rows, REQUESTS),
-                                            spark.createDataFrame(texts, SQL_TEXTS)).collect()
-    assert len(out) == 1
-    r = out[0]
-    assert (r.database_id, r.object_id, r.executions, r.batch_handles) == (7, 555, 3, 2)
-    assert (r.total_cpu_ms, r.avg_cpu_ms) == (451, 150)
-    assert (r.total_elapsed_ms, r.avg_elapsed_ms) == (850, 283)
-    assert (r.avg_reads, r.avg_writes, r.batch_text) == (11, 2, "EXEC dbo.p")
-
-
 def test_top_statements_rank_cpu_per_server_and_cut_the_statement(spark):
     h, g = b"\x21", b"\x22"
     batch = "\U0001F600;SELECT 1;SELECT 2"      # the emoji is two UTF-16 units

@@ -7,7 +7,7 @@ import pytest
 
 import fleetlens
 from fleetlens.operators import (
-    access, activity, backups, counters, incidents, security, storage, transactions, waits, xevents,
+    access, activity, backups, catalog_reports, incidents, security, storage, waits, xevents,
 )
 from fleetlens.plans import logins
 from fleetlens.sources import archive
@@ -69,10 +69,10 @@ QUERIES = {
     "trim_history": storage.trim_history_from,
     "archive_snapshot": archive.archive_snapshot_from,
     "ingest_file_stats": ingest.ingest_file_stats_from,
-    "procedure_stats": counters.procedure_stats_from,
-    "longest_task_waits": transactions.longest_task_waits_from,
-    "active_transactions": transactions.active_transactions_from,
-    "lock_details": transactions.lock_details_from,
+    "procedure_stats": catalog_reports.procedure_stats_from,
+    "longest_task_waits": catalog_reports.longest_task_waits_from,
+    "active_transactions": catalog_reports.active_transactions_from,
+    "lock_details": catalog_reports.lock_details_from,
 }
 
 SQL_FILES = {os.path.basename(p)[:-4]: p for p in glob.glob(

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -51,6 +52,29 @@ def test_stream_deltas_equal_batch_across_restart(spark, tmp_path):
     assert {r.drive for r in got.collect()} == {"E"}
 
 
+def test_a_backlog_is_worked_off_in_stretches(spark, tmp_path, monkeypatch):
+    """Days of one file's samples in no order, in a zone whose clocks change on the way."""
+    monkeypatch.setattr(io_deltas, "STRETCH_MS", 600_000)
+    minutes = list(range(0, 30 * 1440, 7))
+    rows = [sample(m, m % 5000, file_id=1) for m in minutes]
+    random.Random(1).shuffle(rows)
+    write_batch(spark, str(tmp_path / "src"), "b1", rows + rows[:50])
+    write_batch(spark, str(tmp_path / "src"), "b2", [sample(60 * 1440 + k, 1, file_id=2) for k in (0,)])
+    master = spark.createDataFrame([("s1", T0, 5, 1, 0, "a", "E:\\a.mdf", 1, 1, 1, False)], MASTER_FILES)
+    want = storage.file_io_deltas(spark.createDataFrame(rows, FILE_STATS), master)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        stream = spark.readStream.schema(FILE_STATS).option("recursiveFileLookup", "true").parquet(str(tmp_path / "src"))
+        io_deltas.run_to_table(io_deltas.stream_io_deltas(stream, master), str(tmp_path / "o"), str(tmp_path / "ck")) \
+            .awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    got = spark.read.parquet(str(tmp_path / "o"))
+    assert got.count() == want.count() > 6000
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
 def test_stream_drive_windows_equal_batch(spark, tmp_path):
     master = spark.createDataFrame([("s1", T0, 5, f, 0, "a", "E:\\a", 1, 1, 1, False)
                                     for f in (1, 2)], MASTER_FILES)
@@ -103,15 +127,16 @@ def test_dedupe_stream_equals_batch(spark, tmp_path):
     rows = [("s1", c[0], "T", 1, "<Record id='1'/>"), ("s1", c[1], "T", 1, "<Record id='1'/>"),
             ("s1", c[1], "T", 2, "<Record id='2'/>"), ("s1", c[2], "T", 2, "<Record id='2'/>"),
             ("s1", c[2], "T", 3, "<Record id='3'/>")]
+    rows += [rows[1], rows[3]]  # delivered twice
     src = str(tmp_path / "rb")
     df = spark.createDataFrame(rows, RING_BUFFERS)
-    df.write.parquet(src)
-    spark.createDataFrame([("end", T0 + dt.timedelta(days=2), "T", 0, "x")], RING_BUFFERS) \
-        .write.mode("append").parquet(src)
-    stream = spark.readStream.schema(RING_BUFFERS).parquet(src)
-    q = io_deltas.run_to_table(dedupe.dedupe_captures_stream(stream), str(tmp_path / "o"),
-                               str(tmp_path / "ck"))
-    q.awaitTermination()
+    # A restart from the checkpoint between the two halves, and repeats of the first in the second.
+    for part in (rows[:3], rows[1:], [("end", T0 + dt.timedelta(days=2), "T", 0, "x")]):
+        spark.createDataFrame(part, RING_BUFFERS).coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(RING_BUFFERS).parquet(src)
+        q = io_deltas.run_to_table(dedupe.dedupe_captures_stream(stream), str(tmp_path / "o"),
+                                   str(tmp_path / "ck"))
+        q.awaitTermination()
     got = spark.read.parquet(str(tmp_path / "o"))
     want = ring.dedupe_captures(df)
     assert got.count() == want.count() == 3
