@@ -19,3 +19,7 @@ def ship_by_value(module_name: str) -> None:
         cloudpickle.register_pickle_by_value(module)
     except ValueError:
         pass
+
+
+# Modules that register themselves hold this function, so it travels with them.
+ship_by_value(__name__)
