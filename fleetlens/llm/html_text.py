@@ -8,6 +8,9 @@ end, such as a heading, belong to it if they stand in the same section of the
 page.  An article is one section, however it is divided, and an element around
 a single block is none.
 
+A menu, form or side part that holds the article itself, as where the whole page
+is one form or a menu is never closed, isn't left out.
+
 Text outside the articles of a page counts if it is longer than they are, as
 beside a teaser.  An article named like a side part of the page, such as
 "related", is left out beside a longer text.
@@ -43,9 +46,15 @@ HOLDERS = frozenset("article aside blockquote body button center details dialog
                     "form head header html main menu nav ol search section select table td ul".split())
 ARTICLE = frozenset(("article", "main"))
 OUTSIDE = frozenset("aside button dialog footer form head menu nav search select".split())
-#: Words in a class, id or role that mark a part of the page as not the article.
+#: Elements, and words in a class, id or role, whose text is never the article.
+NEVER = frozenset("button dialog head search select".split())
+NEVER_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo(?:tion)?s?|cookies?|consent|gdpr|notices?|"
+    r"alerts?|newsletter|subscribe|subscription|comments?|respond|disqus|popup|modal|login|signup)(?:$|[\s_-])", re.I)
+#: Words in a class, id or role that mark a part of the page as not the article.  "no-sidebar" and the
+#: like say how the page is laid out around its article.
 OUTSIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo(?:tion)?s?|banner|sidebar|menu|nav|navbar|"
+    r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo(?:tion)?s?|banner|sidebar|menu|nav|navbar|"
     r"navigation|breadcrumbs?|footer|masthead|contentinfo|complementary|cookies?|consent|gdpr|notices?|alerts?|"
     r"newsletter|subscribe|subscription|social|share|sharing|comments?|respond|disqus|related|recommended|"
     r"popup|modal|search|login|signup|pagination|widget)(?:$|[\s_-])", re.I)
@@ -58,37 +67,74 @@ WINDOW = 3
 LONG = 200
 #: A window counts as text from this share of the fullest window on.
 SURGE = 0.2
+#: Lines from this length on are sentences rather than menu entries.
+SENTENCE = 50
+#: A part that is left out comes back if it holds this many times the sentences of the rest, and this many characters.
+MOSTLY, WHOLE = 5, 200
 
 
 def _said(attrs: str) -> str:
     return " ".join(a or b or c for a, b, c in NAMES.findall(attrs)) if attrs else ""
 
 
-def _outside(name: str, attrs: str, in_article: bool) -> bool:
-    if name in OUTSIDE or name == "header" and not in_article:
-        return True
-    said = _said(attrs)
-    return bool(said) and name not in ("html", "body", *ARTICLE) and bool(
-        OUTSIDE_NAMES.search(said) or not in_article and HEADER_NAMES.search(said))
+def _outside(name: str, attrs: str, in_article: bool) -> int:
+    """Whether an element is left out: 0 no, 1 unless it holds the article, 2 always."""
+    if name in NEVER:
+        return 2
+    said = "" if name in ("html", "body", *ARTICLE) else _said(attrs)
+    if name in OUTSIDE or name == "header" and not in_article or said and (
+            OUTSIDE_NAMES.search(said) or not in_article and HEADER_NAMES.search(said)):
+        return 2 if said and NEVER_NAMES.search(said) else 1
+    return 0
 
 
 class Line(NamedTuple):
     """A text block, the section it stands in, whether that is in an article or the main part, whether
-    it stands alone in the page's body, and the number of the side article around it (0: none)."""
+    it stands alone in the page's body, the number of the side article around it (0: none), and that
+    of the part around it that may be left out (0: none)."""
 
     text: str
     section: int
     in_article: bool
     loose: bool
     side: int
+    part: int
+
+
+def _without_parts(lines: list[Line], parents: list[int]) -> list[Line]:
+    """The lines outside all parts, and those of parts that turn out to hold the article.
+
+    ``parents`` says in which part each part lies.
+    """
+    own = np.zeros((len(parents), 2), np.int64)  # characters in sentences, and of those in an article
+    for line in lines:
+        if len(line.text) >= SENTENCE:
+            own[line.part] += len(line.text), len(line.text) * line.in_article
+    held, within = own.copy(), [[] for _ in parents]
+    for part in range(len(parents) - 1, 0, -1):
+        held[parents[part]] += held[part]
+        within[parents[part]].append(part)
+    free, (kept, article), left_out = {0}, own[0], within[0]
+    while left_out and not article:
+        part = max(left_out, key=lambda p: held[p].tolist())
+        sentences, of_article = held[part]
+        if sentences <= kept or not of_article and (sentences < WHOLE or sentences < MOSTLY * kept):
+            break
+        free.add(part)
+        left_out.remove(part)
+        left_out += within[part]
+        kept, article = own[part] + (kept, article)
+    return [line for line in lines if line.part in free]
 
 
 def page_lines(page: str) -> list[Line]:
     """Text blocks in page order."""
     lines: list[Line] = []
     block: list[str] = []
-    # Open elements: name, section number, left out, in an article or the main part, in an article, side article.
-    open_, holders, at = [("", 0, False, False, False, 0)], [0], 0  # holders: the section around each section
+    # Open elements: name, section number, part (-1: always left out), in an article or the main part, in an
+    # article, side article.
+    open_, parents = [("", 0, 0, False, False, 0)], [0]
+    holders, at = [0], 0  # holders: the section around each section
     sides = 0
 
     def close_block():
@@ -96,11 +142,11 @@ def page_lines(page: str) -> list[Line]:
             text = " ".join(html.unescape("".join(block)).split())
             block.clear()
             if text:
-                _, section, _, in_article, _, side = open_[-1]
-                lines.append(Line(text, section, in_article, section == 0, side))
+                _, section, part, in_article, _, side = open_[-1]
+                lines.append(Line(text, section, in_article, section == 0, side, part))
 
     for tag in MARKUP.finditer(page):
-        if tag.start() > at and not open_[-1][2]:
+        if tag.start() > at and open_[-1][2] >= 0:
             block.append(page[at: tag.start()])
         at = tag.end()
         name = (tag["name"] or "").lower()
@@ -110,7 +156,7 @@ def page_lines(page: str) -> list[Line]:
         if name not in HOLDERS:
             continue
         if not tag["end"]:
-            _, section, outside, in_article, whole, side = open_[-1]
+            _, section, part, in_article, whole, side = open_[-1]
             if name in ("article", "main", "section", "div", "td") and not whole:
                 holders.append(section)
                 section = len(holders) - 1
@@ -120,14 +166,20 @@ def page_lines(page: str) -> list[Line]:
                 sides += 1
                 side = sides
             if not attrs.endswith("/"):
-                open_.append((name, section, outside or _outside(name, attrs, in_article),
+                outside = _outside(name, attrs, in_article) if part >= 0 else 0
+                if outside == 1:
+                    parents.append(part)
+                    part = len(parents) - 1
+                open_.append((name, section, -1 if outside == 2 else part,
                               in_article or name in ARTICLE, whole or name == "article", side))
         elif any(o[0] == name for o in open_):
             while open_.pop()[0] != name:
                 pass
-    if not open_[-1][2]:
+    if open_[-1][2] >= 0:
         block.append(page[at:])
     close_block()
+    if len(parents) > 1:
+        lines = _without_parts(lines, parents)
     held = np.bincount([line.section for line in lines] or [0], minlength=len(holders)).tolist()
     for section in range(len(holders) - 1, 0, -1):
         held[holders[section]] += held[section]
