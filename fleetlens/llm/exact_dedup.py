@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import contextlib
 import posixpath
+import uuid
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,10 +58,11 @@ def store(docs: DataFrame, path: str, text: str = "text",
     """Append documents to the table at ``path`` that the stream watches.
 
     Each row holds the whole document as one struct, so its columns can have
-    any name, with a row number of its own and the digest of its text.
+    any name, with the digest of its text.  ``load`` names this call and ``row``
+    numbers its rows, so the two tell all rows of the table apart.
     """
     docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
-                F.monotonically_increasing_id().alias("row"),
+                F.lit(uuid.uuid4().hex).alias("load"), F.monotonically_increasing_id().alias("row"),
                 digest(normalised(text)).alias("digest")).write.mode("append").parquet(path)
 
 
@@ -77,7 +79,7 @@ def update_index(spark: SparkSession, table: str, index: str, id_col: str = "doc
     stream = spark.readStream.schema(stored.schema).option("maxBytesPerTrigger", batch_bytes) \
         .parquet(table).select("digest", F.struct(
             F.col(f"doc.`{id_col}`").isNull().alias("unnamed"), F.col(f"doc.`{id_col}`").alias("id"),
-            "row", F.input_file_name().alias("file")).alias("keep"))
+            "load", "row", F.input_file_name().alias("file")).alias("keep"))
     state = stream.groupBy("digest").agg(F.min("keep").alias("keep"), F.count("*").alias("size"))
 
     def write(changed: DataFrame, batch: int) -> None:
@@ -92,16 +94,20 @@ def update_index(spark: SparkSession, table: str, index: str, id_col: str = "doc
         .agg(F.min("keep").alias("keep"), F.max("size").alias("size"))
 
 
+def _kept() -> Column:
+    """Whether a row is the one that its content's entry keeps."""
+    return (F.col("row") == F.col("keep.row")) & (F.col("load") == F.col("keep.load"))
+
+
 def confirmed(stored: DataFrame, entries: DataFrame, id_col: str, text: str,
               digest: Callable[[Column], Column]) -> DataFrame:
     """Every stored row with the entry of its content: compares full texts where a digest repeats."""
     own = F.struct(F.col(f"doc.`{id_col}`").isNull().alias("unnamed"),
-                   F.col(f"doc.`{id_col}`").alias("id"), "row", F.lit("").alias("file"))
-    hits = stored.join(entries.where("size > 1").select("digest", F.col("keep.row").alias("kept_row")),
-                       "digest")
+                   F.col(f"doc.`{id_col}`").alias("id"), "load", "row", F.lit("").alias("file"))
+    hits = stored.join(entries.where("size > 1").select("digest", "keep"), "digest")
     # Equal texts are merged before rows move, so a large group of copies stays small.
     contents = hits.groupBy(normalised(F.col(f"doc.`{text}`")).alias("content")) \
-        .agg(F.max(F.col("row") == F.col("kept_row")).alias("retained"))
+        .agg(F.max(_kept()).alias("retained"))
     others = contents.where("not retained").select(digest(F.col("content")).alias("digest")) \
         .distinct().checkpoint()
     rows = stored.join(entries, "digest")
@@ -129,7 +135,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     entries = update_index(spark, table, index, id_col)
     rows = confirmed(spark.read.parquet(table), entries, id_col, text, digest)
     return rows.select("doc", F.col("keep.id").alias("keep_id"), F.col("size").alias("group_size"),
-                       (F.col("row") == F.col("keep.row")).alias("kept"), "digest")
+                       _kept().alias("kept"), "digest")
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:

@@ -69,6 +69,16 @@ def test_index_goes_on_from_its_state(spark, odd_docs, tmp_path):
     assert {k: v for k, v in after.items() if k in first and k != key} == {k: v for k, v in first.items() if k != key}
 
 
+def test_one_row_stays_of_documents_stored_at_two_times(spark, tmp_path):
+    table, index = f"file://{tmp_path}/docs", f"file://{tmp_path}/index"
+    for doc in (2, 1, 3):
+        exact_dedup.store(spark.createDataFrame([(doc, "a b"), (10 * doc, f"own {doc}")], "doc_id long, text string").coalesce(1), table)
+        entries = exact_dedup.update_index(spark, table, index)
+    rows = exact_dedup.confirmed(spark.read.parquet(table), entries, "doc_id", "text", exact_dedup.sha256)
+    kept = rows.where((F.col("row") == F.col("keep.row")) & (F.col("load") == F.col("keep.load"))).select("doc.doc_id").collect()
+    assert sorted(r[0] for r in kept) == [1, 10, 20, 30]
+
+
 def fingerprint(text, n=3):
     said = [re.sub(rb"[A-Z]", lambda m: m[0].lower(), w.encode()) for w in words(text)]
     runs = [b" ".join(said[i: i + n]) for i in range(max(1, len(said) - n + 1))] if said else []
