@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.texts import WORD
 
+#: Sources whose rows travel to the documents; beyond that, Spark chooses how to join.
+FEW_SOURCES = 100_000
+#: Words of a document whose default odds are even.
+TYPICAL = 300
 #: Ranges of the rank histogram of each source.
 RANGES = 4096
 
@@ -65,15 +69,16 @@ def copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text", source:
     """Every document (struct ``doc``) with how often the mix takes it: ``copies``.
 
     Also returns ``size`` (words; 0 for a NULL or empty text), ``source_size``
-    and ``target``.  ``odds`` is an optional positive column that raises a
-    document's odds within its source.  The draw depends on the seed, the id
+    and ``target``.  ``odds`` is a positive column with a document's odds within its
+    source; by default they fall with the root of its size, so that the mix holds
+    more different documents.  The draw depends on the seed, the id
     and the text alone, so reruns agree; rows that repeat both are taken alike.
     """
     words = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(source).alias("source"),
         words.alias("size"), F.xxhash64(F.lit(seed), F.col(id_col), F.col(text)).alias("draw"),
-        (F.lit(1.0) if odds is None else odds).alias("odds"))
+        (F.sqrt(TYPICAL / (1 + words)) if odds is None else odds).alias("odds"))
     # The narrow columns are read three times, the texts once for them.
     narrow = rows.select("source", "size", "draw", "odds").checkpoint()
     targets = source_targets(narrow.groupBy("source").agg(F.sum("size").alias("source_size")),
@@ -83,8 +88,11 @@ def copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text", source:
         .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")) \
         .withColumn("part", F.try_divide("rest", "source_size")).checkpoint()
 
+    # Documents stay where they are: the few rows of the sources go to them.
+    few = targets.limit(FEW_SOURCES + 1).count() <= FEW_SOURCES
+
     def ranked(frame: DataFrame, sources: DataFrame) -> DataFrame:
-        joined = frame.join(sources.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+        joined = frame.join((F.broadcast(sources) if few else sources).withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
         return joined.withColumn("rank", _rank(F.col("odds") * F.try_divide(F.col("part"), 1 - F.col("part")))) \
             .withColumn("range", F.floor(F.col("rank") * RANGES)).drop("of")
 

@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pyspark.sql import functions as F
+
 from fleetlens.llm import boosted_trees, html_text, mixing, quality_rules, toxicity
 
 
@@ -197,3 +199,40 @@ def test_page_text_beside_short_or_side_articles():
     assert html_text.main_text(f"<body>{short}<div>{text}</div></body>") == f"News In brief. {want}"
     assert html_text.main_text(f"<body>{short}<div><p>{'text ' * 900}</p></div></body>").count("text") == 900
     assert html_text.main_text(f'<body><article class="post comments-open">{text}</article><div>Us</div></body>') == want
+
+
+def test_page_text_in_wrappers_named_like_side_parts():
+    text = "".join(f"<p>{i} {'text ' * 60}</p>" for i in range(4))
+    want = " ".join(re.sub("<.*?>", " ", text).split())
+    around = ("<header>Site</header><ul class='menu'><li>Home<li>News</ul>", "<div id='comments'><p>" + "Me too. " * 400
+              + "</p></div><footer>Us</footer>")
+    for main in (text, f"<article>{text}</article>"):
+        for name in ("content no-sidebar", "page with-sidebar", "has-share-links", "widget-area", "main-search"):
+            assert html_text.main_text(f"<body>{around[0]}<div class='{name}'>{main}</div>{around[1]}</body>") == want
+        assert html_text.main_text(f"<body><form id='aspnetForm'>{around[0]}<div>{main}</div>{around[1]}</form></body>") == want
+        for name in ("nav", "aside"):
+            assert want in html_text.main_text(f"<body><{name}><a>Home</a><div>{main}</div>{around[1]}</body>")
+    # Nothing but side parts: there is no main text.
+    for name in ("cookie-notice", "newsletter", "comments"):
+        assert html_text.main_text(f"<nav>Home</nav><div class='{name}'>{text}</div>") == ""
+    assert html_text.main_text(f"<aside><p>{'Other story. ' * 40}</p></aside><article>{text[:400]}</article>").startswith("0 text")
+
+
+def test_documents_are_drawn_by_their_odds(spark):
+    """Of two kinds of documents, one with nine times the odds; the sizes differ so that their order matters."""
+    docs = spark.range(12_000).select(
+        F.col("id").alias("doc_id"), F.lit("s").alias("source"), (F.col("id") % 2).alias("kind"),
+        F.repeat(F.lit("w "), (1 + F.col("id") % 7).cast("int")).alias("text"))
+    got = mixing.copies(docs, weights=[1], share=0.5, odds=F.when(F.col("kind") == 1, 9.0).otherwise(1.0)) \
+        .groupBy("doc.kind").agg(F.avg("copies").alias("share"), F.sum(F.col("copies") * F.col("size")).alias("taken"),
+                                 F.max("copies").alias("most"), F.first("target").alias("target")).collect()
+    share = {r.kind: r.share for r in got}
+    odds = share[1] / (1 - share[1]) / (share[0] / (1 - share[0]))
+    assert 7 < odds < 11.5 and max(r.most for r in got) == 1
+    assert abs(sum(r.taken for r in got) - got[0].target) <= 7
+
+
+def test_source_figures_move_no_texts(odd_docs):
+    """The join of documents with their source's figures broadcasts the figures."""
+    plan = mixing.copies(odd_docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
