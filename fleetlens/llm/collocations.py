@@ -9,9 +9,9 @@ up to a given length come out with their counts, and no text is scanned per
 phrase.  Counts are summed across shards.
 
 Most phrases are rare, and shuffling their words would move more than the
-texts.  A first pass therefore adds up the counts of word pairs by a 64-bit hash
-alone, and marks pairs that reach the least count in a bit table of fixed size.
-The second pass sends the words of marked pairs, and of longer phrases whose
+texts.  A first pass therefore adds up the counts of words and pairs by a 64-bit
+hash alone, and marks what reaches the least count in a bit table of fixed size.
+The second pass spells out marked words and pairs, and longer phrases whose
 pairs are all marked, as no phrase is more frequent than its parts.  Hashes or
 bits that collide let a rare phrase through, which its exact count then drops.
 """
@@ -35,8 +35,8 @@ from fleetlens.llm.substring_dedup import runs_at
 ship_by_value(__name__)
 
 #: Bytes of text in one index; a longer text stays whole.
-SHARD_BYTES = 4 << 20
-#: Bits of the table that marks frequent pairs.
+SHARD_BYTES = 2 << 20
+#: Bits of the table that marks frequent words and pairs.
 MARKS = 1 << 26
 PHRASE = 3
 
@@ -214,15 +214,17 @@ def phrase_counts(docs: DataFrame, text: str = "text", group: str = "lang", leas
     """
     rows = docs.select(F.coalesce(text, F.lit("")).alias("text"), F.coalesce(group, F.lit("und")).alias("group"))
 
-    def pairs(batches):
+    def hashes(batches):
         for table in _shards(batches):
             shard = Shard(table, 2)
-            *_, (_, at, count) = shard.index.phrases(2)
-            yield pa.RecordBatch.from_arrays([pa.array(shard.hashed(at, 2)), pa.array(count)], ["hash", "count"])
+            for length, at, count in shard.index.phrases(2):
+                yield pa.RecordBatch.from_arrays([pa.array(shard.hashed(at, length)), pa.array(count)], ["hash", "count"])
+            del shard
+            pa.default_memory_pool().release_unused()
 
     slot = F.pmod("hash", F.lit(MARKS))
     # Each shard has combined its counts already: combining them again before they move only takes memory.
-    marks = rows.mapInArrow(pairs, "hash long, count long").repartition("hash").groupBy("hash").agg(F.sum("count").alias("count")) \
+    marks = rows.mapInArrow(hashes, "hash long, count long").repartition("hash").groupBy("hash").agg(F.sum("count").alias("count")) \
         .where(F.col("count") >= least).groupBy(F.shiftright(slot, 5).alias("word")) \
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), slot.bitwiseAND(31).cast("int"))).alias("bits")).toArrow()
     table = np.zeros(MARKS // 32, np.int32)
@@ -238,10 +240,12 @@ def phrase_counts(docs: DataFrame, text: str = "text", group: str = "lang", leas
                         .group_by("group").aggregate([("count", "sum")])
                     yield from _rows(total["group"], pa.array([""] * len(total)), 0, total["count_sum"])
                 kept = np.ones(len(at), bool)
-                for k in range(length - 1):
-                    place = shard.hashed(at + k, 2) % MARKS
+                for k in range(max(length - 1, 1)):
+                    place = shard.hashed(at + k, min(length, 2)) % MARKS
                     kept &= (marked.value[place >> 5] >> (place & 31) & 1).astype(bool)
                 yield from _rows(*shard.spell(at[kept], length), length, pa.array(count[kept]))
+            del shard
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(spelled, "group string, phrase string, length int, count long") \
         .repartition("group", "phrase", "length").groupBy("group", "phrase", "length").agg(F.sum("count").alias("count")) \
