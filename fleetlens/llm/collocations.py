@@ -35,7 +35,7 @@ from fleetlens.llm.substring_dedup import runs_at
 ship_by_value(__name__)
 
 #: Bytes of text in one index; a longer text stays whole.
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 3 << 20
 #: Bits of the table that marks frequent words and pairs.
 MARKS = 1 << 26
 PHRASE = 3
