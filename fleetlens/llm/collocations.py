@@ -35,7 +35,7 @@ from fleetlens.llm.substring_dedup import runs_at
 ship_by_value(__name__)
 
 #: Bytes of text in one index; a longer text stays whole.
-SHARD_BYTES = 3 << 20
+SHARD_BYTES = 2 << 20
 #: Bits of the table that marks frequent words and pairs.
 MARKS = 1 << 26
 PHRASE = 3
@@ -238,23 +238,26 @@ def phrase_counts(docs: DataFrame, text: str = "text", group: str = "lang", leas
                 if length == 1:
                     total = pa.table([shard.spell(at, 1)[0], pa.array(count)], ["group", "count"]) \
                         .group_by("group").aggregate([("count", "sum")])
-                    yield from _rows(total["group"], pa.array([""] * len(total)), 0, total["count_sum"])
+                    yield from _rows(total["group"].combine_chunks(), pa.array([""] * len(total)), total["count_sum"])
                 kept = np.ones(len(at), bool)
                 for k in range(max(length - 1, 1)):
                     place = shard.hashed(at + k, min(length, 2)) % MARKS
                     kept &= (marked.value[place >> 5] >> (place & 31) & 1).astype(bool)
-                yield from _rows(*shard.spell(at[kept], length), length, pa.array(count[kept]))
+                yield from _rows(*shard.spell(at[kept], length), pa.array(count[kept]))
             del shard
             pa.default_memory_pool().release_unused()
 
-    return rows.mapInArrow(spelled, "group string, phrase string, length int, count long") \
-        .repartition("group", "phrase", "length").groupBy("group", "phrase", "length").agg(F.sum("count").alias("count")) \
-        .where((F.col("count") >= least) | (F.col("length") == 0))
+    phrase = F.substring_index("key", "\n", -1)
+    return rows.mapInArrow(spelled, "key string, count long").repartition("key").groupBy("key").agg(F.sum("count").alias("count")) \
+        .where((F.col("count") >= least) | F.endswith("key", F.lit("\n"))).select(
+            F.expr("left(key, length(key) - length(substring_index(key, '\\n', -1)) - 1)").alias("group"), phrase.alias("phrase"),
+            F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " "))).alias("length"), "count")
 
 
-def _rows(groups, phrases, length: int, counts):
-    yield from pa.table([groups, phrases, pa.array(np.full(len(counts), length, np.int32)), counts],
-                        ["group", "phrase", "length", "count"]).to_batches()
+def _rows(groups: pa.Array, phrases: pa.Array, counts):
+    """Phrases under one key with their group; no phrase holds the line break between the two."""
+    keys = pc.binary_join_element_wise(groups.cast(pa.string()), phrases, "\n")
+    yield from pa.table([keys, counts], ["key", "count"]).to_batches()
 
 
 def collocations(docs: DataFrame, text: str = "text", group: str = "lang", least: int = 10, inside: int = 50,
