@@ -9,11 +9,11 @@ up to a given length come out with their counts, and no text is scanned per
 phrase.  Counts are summed across shards.
 
 Most phrases are rare, and shuffling their words would move more than the
-texts.  A first pass therefore adds up the counts of words and pairs by a 64-bit
-hash alone, and marks what reaches the least count in a bit table of fixed size.
-The second pass spells out marked words and pairs, and longer phrases whose
-pairs are all marked, as no phrase is more frequent than its parts.  Hashes or
-bits that collide let a rare phrase through, which its exact count then drops.
+texts.  A first pass therefore adds up the counts of all phrases by a 40-bit hash
+alone, and marks what reaches the least count in a bit table of fixed size.  The
+second pass spells out marked phrases only.  Hashes or bits that collide let a
+rare phrase through, which its exact count then drops.  Hash and count travel in
+one number, sorted, which compresses to about half.
 """
 
 from __future__ import annotations
@@ -36,8 +36,10 @@ ship_by_value(__name__)
 
 #: Bytes of text in one index; a longer text stays whole.
 SHARD_BYTES = 2 << 20
-#: Bits of the table that marks frequent words and pairs.
+#: Bits of the table that marks frequent phrases.
 MARKS = 1 << 26
+#: Bits of a number that hold the count of a phrase in one shard; those above hold its hash.
+COUNT_BITS = 24
 PHRASE = 3
 
 
@@ -162,7 +164,7 @@ def split_pieces(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 class Shard:
     """The index of one run of texts; words of different groups are different words."""
 
-    def __init__(self, table: pa.Table, depth: int = PHRASE):
+    def __init__(self, table: pa.Table):
         import xxhash
 
         column, groups = (pa.concat_arrays(table.column(c).chunks) for c in ("text", "group"))
@@ -175,7 +177,7 @@ class Shard:
         at = np.arange(len(text)) + np.cumsum(new)
         ids = np.zeros(int(at[-1]) + 2 if len(at) else 2, np.int32)
         ids[at] = coded.indices.to_numpy() + 1
-        self.index = WordIndex(ids, depth)
+        self.index = WordIndex(ids)
         hashes = np.array([xxhash.xxh64_intdigest(w) for w in self.spelled.to_pylist()], np.uint64)
         names = np.array([xxhash.xxh64_intdigest(g, 1) for g in self.groups.to_pylist()], np.uint64)
         group, word = np.divmod(self.pairs, max(len(hashes), 1))
@@ -214,18 +216,23 @@ def phrase_counts(docs: DataFrame, text: str = "text", group: str = "lang", leas
     """
     rows = docs.select(F.coalesce(text, F.lit("")).alias("text"), F.coalesce(group, F.lit("und")).alias("group"))
 
+    most = (1 << COUNT_BITS) - 1
+
     def hashes(batches):
         for table in _shards(batches):
-            shard = Shard(table, 2)
-            for length, at, count in shard.index.phrases(2):
-                yield pa.RecordBatch.from_arrays([pa.array(shard.hashed(at, length)), pa.array(count)], ["hash", "count"])
+            shard = Shard(table)
+            for length, at, count in shard.index.phrases():
+                coded = shard.hashed(at, length) & ~most | np.minimum(count, most)
+                yield pa.RecordBatch.from_arrays([pa.array(np.sort(coded))], ["coded"])
             del shard
             pa.default_memory_pool().release_unused()
 
-    slot = F.pmod("hash", F.lit(MARKS))
+    of = F.shiftright("coded", COUNT_BITS)
+    slot = F.col("of").bitwiseAND(MARKS - 1)
     # Each shard has combined its counts already: combining them again before they move only takes memory.
-    marks = rows.mapInArrow(hashes, "hash long, count long").repartition("hash").groupBy("hash").agg(F.sum("count").alias("count")) \
-        .where(F.col("count") >= least).groupBy(F.shiftright(slot, 5).alias("word")) \
+    marks = rows.mapInArrow(hashes, "coded long").repartition(of) \
+        .groupBy(of.alias("of")).agg(F.sum(F.col("coded").bitwiseAND(most)).alias("count")) \
+        .where(F.col("count") >= min(least, most)).groupBy(F.shiftright(slot, 5).alias("word")) \
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), slot.bitwiseAND(31).cast("int"))).alias("bits")).toArrow()
     table = np.zeros(MARKS // 32, np.int32)
     table[marks.column("word").to_numpy()] = marks.column("bits").to_numpy()
@@ -239,10 +246,8 @@ def phrase_counts(docs: DataFrame, text: str = "text", group: str = "lang", leas
                     total = pa.table([shard.spell(at, 1)[0], pa.array(count)], ["group", "count"]) \
                         .group_by("group").aggregate([("count", "sum")])
                     yield from _rows(total["group"].combine_chunks(), pa.array([""] * len(total)), total["count_sum"])
-                kept = np.ones(len(at), bool)
-                for k in range(max(length - 1, 1)):
-                    place = shard.hashed(at + k, min(length, 2)) % MARKS
-                    kept &= (marked.value[place >> 5] >> (place & 31) & 1).astype(bool)
+                place = shard.hashed(at, length) >> COUNT_BITS & MARKS - 1
+                kept = (marked.value[place >> 5] >> (place & 31) & 1).astype(bool)
                 yield from _rows(*shard.spell(at[kept], length), pa.array(count[kept]))
             del shard
             pa.default_memory_pool().release_unused()
