@@ -117,6 +117,17 @@ class WaveletMatrix:
             position = low
         return position
 
+    def places(self, token: int) -> np.ndarray:
+        """The positions of all occurrences of ``token``, in order."""
+        if token >> len(self.bits):
+            return np.zeros(0, np.int64)
+        at = np.arange(*self._range(token, self.size))
+        for level in reversed(range(len(self.bits))):
+            one = token >> len(self.bits) - 1 - level & 1
+            bits = np.unpackbits(self.bits[level], count=self.size, bitorder="little")
+            at = np.flatnonzero(bits == one)[at - self.zeros[level] if one else at]
+        return at
+
     def tokens(self) -> np.ndarray:
         """All ids in order: undo the planes from the last to the first."""
         kind = np.uint16 if len(self.bits) <= 16 else np.uint32
