@@ -23,9 +23,19 @@ SESSION = (*K, "session_id")
 REQUEST = (*K, "session_id", "request_id")
 
 
+def in_merge_join(rows: DataFrame) -> DataFrame:
+    """``rows``, to be joined by a sort-merge join instead of a broadcast.
+
+    Whether Spark broadcasts a table depends on its size on disk.  Exports repeat
+    themselves and compress to a small part of their size in memory, so a few MB
+    on disk can fill the driver and every executor.
+    """
+    return rows.hint("merge")
+
+
 def batch_texts(sql_texts: DataFrame) -> DataFrame:
     """One batch text per (server, capture, handle); repeated export rows count once."""
-    return sql_texts.select(*K, "sql_handle", "text").dropDuplicates([*K, "sql_handle"])
+    return in_merge_join(sql_texts.select(*K, "sql_handle", "text").dropDuplicates([*K, "sql_handle"]))
 
 
 def texts_of_handles(sql_texts: DataFrame, handles: DataFrame) -> DataFrame:
@@ -111,7 +121,7 @@ def user_requests(requests: DataFrame, sessions: DataFrame, sql_texts: DataFrame
 
     Requests without a batch text or without a session row are dropped.  CR
     and LF are removed from the text; login and start times are rounded to the
-    nearest minute.
+    nearest minute.  Texts are joined last, so that they move as little as possible.
     """
     req = requests.where(F.col("session_id") >= min_session_id).select(
         *REQUEST, "database_id", "blocking_session_id", "wait_type", "total_elapsed_time",
@@ -121,7 +131,7 @@ def user_requests(requests: DataFrame, sessions: DataFrame, sql_texts: DataFrame
     ses = sessions.select(*SESSION, F.col("original_login_name").alias("login"), "host_name",
                           "client_interface_name", F.col("status").alias("session_status"),
                           "login_time", "program_name")
-    out = req.join(batch_texts(sql_texts), [*K, "sql_handle"]).join(ses, list(SESSION))
+    out = req.join(in_merge_join(ses), list(SESSION)).join(batch_texts(sql_texts), [*K, "sql_handle"])
     out = out.withColumn("request_text", F.translate("text", "\r\n", "")) \
         .withColumn("login_time_min", round_to_minute("login_time")) \
         .withColumn("start_time_min", round_to_minute("start_time"))
@@ -187,8 +197,8 @@ def completion_forecast(requests: DataFrame) -> DataFrame:
 def request_status(requests: DataFrame, sessions: DataFrame, sql_texts: DataFrame) -> DataFrame:
     """Every request with its blocker, batch text, session origin, timings and I/O."""
     ses = sessions.select(*SESSION, "host_name", "program_name", "login_name")
-    out = requests.join(batch_texts(sql_texts), [*K, "sql_handle"], "left") \
-        .join(ses, list(SESSION), "left")
+    out = requests.join(in_merge_join(ses), list(SESSION), "left") \
+        .join(batch_texts(sql_texts), [*K, "sql_handle"], "left")
     return out.select(
         *REQUEST, "blocking_session_id", (F.col("blocking_session_id") != 0).alias("blocked"),
         "status", "command", "database_id", "text", "host_name", "program_name", "login_name",
@@ -306,7 +316,7 @@ def session_overview(sessions: DataFrame, requests: DataFrame, sql_texts: DataFr
         F.struct("request_id", "command", F.col("status").alias("request_status"),
                  "blocking_session_id", "sql_handle"), "request_id").alias("_r")) \
         .select(*SESSION, "_r.*")
-    out = ses.join(newest, list(SESSION), "left") \
+    out = ses.join(in_merge_join(newest), list(SESSION), "left") \
         .join(batch_texts(sql_texts), [*K, "sql_handle"], "left")
     return out.select(*SESSION, "login_name", "host_name", "program_name", "status", "login_time",
                       "is_user_process", "request_id", "command", "request_status",
@@ -609,7 +619,7 @@ def running_requests(requests: DataFrame, sessions: DataFrame, sql_texts: DataFr
     grants = memory_grants.select(
         *REQUEST, "requested_memory_kb", "granted_memory_kb", F.coalesce("wait_time_ms", F.expr(
             "timestampdiff(MILLISECOND, request_time, grant_time)")).alias("grant_wait_ms"))
-    out = rows.where(of_user).join(ses, list(SESSION), "left") \
+    out = rows.where(of_user).join(in_merge_join(ses), list(SESSION), "left") \
         .join(batch_texts(sql_texts), [*K, "sql_handle"], "left") \
         .join(grants, list(REQUEST), "left").join(tempdb, list(SESSION), "left")
     out = out.join(newest_plans(query_plans, rows), ["server_name", "plan_handle"], "left")

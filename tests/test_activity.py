@@ -91,6 +91,31 @@ def test_user_requests_rounding_and_text(spark):
     assert out[1].login_time_min == C + dt.timedelta(minutes=1)
 
 
+def stored(spark, folder, rows, schema):
+    """Rows read from a small file, which Spark would broadcast in a join."""
+    path = str(folder / f"{len(schema)}.parquet")
+    spark.createDataFrame(rows, schema).write.parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def plan_that_ran(df):
+    """The rows, and the plan as adaptive execution left it."""
+    rows = df.collect()
+    return rows, df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_and_sessions_of_requests_are_not_broadcast(spark, tmp_path):
+    h = b"\x02"
+    texts = stored(spark, tmp_path, [("s1", C, h, 5, 0, "a")], SQL_TEXTS)
+    reqs = stored(spark, tmp_path, [req(51, handle=h, cpu=5), req(52, handle=h, cpu=9)], REQUESTS)
+    sessions = stored(spark, tmp_path, [ses(51), ses(52)], SESSIONS)
+    for report in (activity.user_requests(reqs, sessions, texts), activity.request_status(reqs, sessions, texts),
+                   activity.session_overview(sessions, reqs, texts), activity.request_statements(reqs, texts)):
+        rows, plan = plan_that_ran(report)
+        assert sorted(r.session_id for r in rows) == [51, 52]
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_top_blockers_ties_and_ranks(spark):
     rows = [req(60, blocker=55), req(61, blocker=55), req(62, blocker=52), req(63, blocker=53),
             req(64, blocker=40)]
