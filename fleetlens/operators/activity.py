@@ -116,9 +116,11 @@ USER_REQUEST_COLUMNS = (
 
 
 def user_requests(requests: DataFrame, sessions: DataFrame, sql_texts: DataFrame,
-                  min_session_id: int = 51) -> DataFrame:
+                  min_session_id: int = 51, more: tuple[str, ...] = ()) -> DataFrame:
     """Every user request beside its session and batch text, highest CPU first.
 
+    ``more`` names further columns of ``requests`` to return after the others.
+
     Requests without a batch text or without a session row are dropped.  CR
     and LF are removed from the text; login and start times are rounded to the
     nearest minute.  Texts are joined last, so that they move as little as possible.
@@ -127,7 +129,7 @@ def user_requests(requests: DataFrame, sessions: DataFrame, sql_texts: DataFrame
         *REQUEST, "database_id", "blocking_session_id", "wait_type", "total_elapsed_time",
         F.col("status").alias("request_status"), "start_time", "wait_time", "cpu_time",
         "wait_resource", "user_id", "open_transaction_count", "percent_complete", "command",
-        "sql_handle")
+        "sql_handle", *more)
     ses = sessions.select(*SESSION, F.col("original_login_name").alias("login"), "host_name",
                           "client_interface_name", F.col("status").alias("session_status"),
                           "login_time", "program_name")
@@ -135,7 +137,7 @@ def user_requests(requests: DataFrame, sessions: DataFrame, sql_texts: DataFrame
     out = out.withColumn("request_text", F.translate("text", "\r\n", "")) \
         .withColumn("login_time_min", round_to_minute("login_time")) \
         .withColumn("start_time_min", round_to_minute("start_time"))
-    return out.select(*USER_REQUEST_COLUMNS).orderBy(F.col("cpu_time").desc())
+    return out.select(*USER_REQUEST_COLUMNS, *more).orderBy(F.col("cpu_time").desc())
 
 
 def client_programs(sessions: DataFrame) -> DataFrame:
@@ -298,10 +300,8 @@ def server_restarts(servers: DataFrame) -> DataFrame:
 def top_blocker_requests(requests: DataFrame, sessions: DataFrame, sql_texts: DataFrame,
                          n: int = 10) -> DataFrame:
     """The user-request detail of the requests run by each capture's top blocking sessions."""
-    tops = top_blockers(requests, n)
-    chosen = requests.join(tops, list(SESSION), "left_semi")
-    detail = user_requests(chosen, sessions, sql_texts)
-    return detail.join(tops, list(SESSION)).select(*USER_REQUEST_COLUMNS, "rank", "blocked_count")
+    chosen = requests.join(in_merge_join(top_blockers(requests, n)), list(SESSION))
+    return user_requests(chosen, sessions, sql_texts, more=("rank", "blocked_count"))
 
 
 def session_overview(sessions: DataFrame, requests: DataFrame, sql_texts: DataFrame,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import top_n
-from fleetlens.operators.activity import SESSION, USER_REQUEST_COLUMNS, user_requests
+from fleetlens.operators.activity import SESSION, in_merge_join, user_requests
 from fleetlens.schemas import K
 
 OBJECT = ("rsc_dbid", "rsc_objid", "rsc_type")
@@ -43,13 +43,9 @@ def hot_object_requests(lock_info: DataFrame, requests: DataFrame, sessions: Dat
     on_hot = locks.join(objs, [*K, *OBJECT], "left_semi")
     sess = top_lock_sessions(on_hot, n).select(*K, "session_id", F.col("rank").alias("lock_rank"),
                                                "locks")
+    chosen = requests.join(in_merge_join(sess), list(SESSION))
     if sql_texts is not None:
-        chosen = requests.join(sess, list(SESSION), "left_semi")
-        detail = user_requests(chosen, sessions, sql_texts)
-        cols = list(USER_REQUEST_COLUMNS)
-    else:
-        detail = requests.join(sessions.select(*SESSION, "login_name", "host_name"),
-                               list(SESSION))
-        cols = [*SESSION, "request_id", "command", "status", "wait_type", "wait_resource",
-                "cpu_time", "login_name", "host_name"]
-    return detail.join(sess, list(SESSION)).select(*cols, "lock_rank", "locks")
+        return user_requests(chosen, sessions, sql_texts, more=("lock_rank", "locks"))
+    return chosen.join(in_merge_join(sessions.select(*SESSION, "login_name", "host_name")), list(SESSION)).select(
+        *SESSION, "request_id", "command", "status", "wait_type", "wait_resource", "cpu_time", "login_name",
+        "host_name", "lock_rank", "locks")

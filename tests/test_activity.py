@@ -116,6 +116,17 @@ def test_texts_and_sessions_of_requests_are_not_broadcast(spark, tmp_path):
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_top_blocker_requests_are_ranked_without_a_broadcast(spark, tmp_path):
+    h = b"\x02"
+    texts = stored(spark, tmp_path, [("s1", C, h, 5, 0, "a")], SQL_TEXTS)
+    reqs = stored(spark, tmp_path, [req(51, handle=h, cpu=5), req(52, blocker=51, handle=h, cpu=9),
+                                    req(53, blocker=52, handle=h, cpu=7), req(54, blocker=52, handle=h)], REQUESTS)
+    sessions = stored(spark, tmp_path, [ses(s) for s in (51, 52, 53, 54)], SESSIONS)
+    rows, plan = plan_that_ran(activity.top_blocker_requests(reqs, sessions, texts))
+    assert [(r.session_id, r.rank, r.blocked_count) for r in rows] == [(52, 1, 2), (51, 2, 1)]
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_top_blockers_ties_and_ranks(spark):
     rows = [req(60, blocker=55), req(61, blocker=55), req(62, blocker=52), req(63, blocker=53),
             req(64, blocker=40)]
